@@ -160,8 +160,13 @@ def upsert_nodes(
         if existed_flag:
             merged = merged.withColumn(EXISTED, F.lit(False))
         return g.with_nodes(label, merged)
-    incoming = best.select(*keys, *[F.col(c).alias(f"_b_{c}") for c in props]).withColumn("_hit", F.lit(True))
-    joined = old.join(incoming, [old[k] == incoming[k] for k in keys], "left").drop(*[incoming[k] for k in keys])
+    incoming = best.select(
+        *[F.col(k).alias(f"_bk_{k}") for k in keys], *[F.col(c).alias(f"_b_{c}") for c in props]
+    ).withColumn("_hit", F.lit(True))
+    on = F.lit(True)
+    for k in keys:
+        on = on & (F.col(k) == F.col(f"_bk_{k}"))
+    joined = old.join(incoming, on, "left").drop(*[f"_bk_{k}" for k in keys])
     cols = []
     for c in dict.fromkeys(old.columns + props):
         if c in props:

@@ -152,11 +152,15 @@ class Warehouse:
         return rows.where(F.col("table_name") == name).select("version", "row_count", "committed_at")
 
     def list_tables(self, namespace: str) -> DataFrame:
-        """The stored tables of a namespace as `table_name`; temporary views and history excluded."""
+        """The tables this warehouse stores in a namespace, as `table_name`.
+
+        Temporary views, the history and names other warehouses registered in the
+        same session namespace are left out.
+        """
+        own = [t.lower() for t in self.stored_tables(namespace)]
         shown = self.spark.sql(f"SHOW TABLES IN {_quote(namespace)}")
-        return shown.where(~F.col("isTemporary") & (F.col("namespace") == namespace)).select(
-            F.col("tableName").alias("table_name")
-        )
+        registered = ~F.col("isTemporary") & (F.col("namespace") == namespace)
+        return shown.where(registered & F.col("tableName").isin(own)).select(F.col("tableName").alias("table_name"))
 
     def table_files(self, namespace: str, name: str) -> DataFrame:
         """One row per data file of the current version: file_name, file_size, row_count."""

@@ -1,6 +1,6 @@
-WITH log AS (SELECT change_id, any_value(tx_id) AS tx_id, any_value(committed_at) AS committed_at, any_value(op) AS op,
-  any_value(kind) AS kind, any_value(label) AS label, min(received_at) AS first_received_at, count(*) AS deliveries
-  FROM graph_changes GROUP BY change_id)
+WITH firsts AS (SELECT *, row_number() OVER (PARTITION BY change_id ORDER BY received_at, committed_at, tx_id, op, kind, label) AS k,
+  count(*) OVER (PARTITION BY change_id) AS deliveries FROM graph_changes),
+log AS (SELECT change_id, tx_id, committed_at, op, kind, label, received_at AS first_received_at, deliveries FROM firsts WHERE k = 1)
 SELECT to_timestamp(CAST(floor(epoch_us(committed_at) / 3600000000) AS BIGINT) * 3600) AS window_start, label, op, count(*) AS n
 FROM log WHERE epoch_us(first_received_at) - epoch_us(committed_at) <= 3600000000
 GROUP BY 1, 2, 3

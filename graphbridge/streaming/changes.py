@@ -53,35 +53,65 @@ def _has_table(wh: Warehouse, namespace: str, name: str) -> bool:
 
 
 # -- the deduplicated change log ------------------------------------------
-def sync_change_log(
-    spark: SparkSession, feed: DataFrame, wh: Warehouse, namespace: str, checkpoint: str, redelivery: str = "30 days"
-) -> DataFrame:
-    """Maintain `change_log`: one row per change_id with its first arrival and number of deliveries.
-
-    A streaming aggregation per change keeps its state only until the watermark
-    on `committed_at` passes `redelivery`, the longest a copy is expected to
-    trail its commit; copies of one change share `committed_at`. Returns the log.
+_COPY_FIELDS = ["received_at", "committed_at", "tx_id", "op", "kind", "label", "node_id", "rel_id", "start_id", "end_id", "props"]
+LOG_COLUMNS = ["change_id", "tx_id", "committed_at", "op", "kind", "label", "node_id", "rel_id", "start_id", "end_id",
+               "props", "first_received_at", "deliveries"]
+
+
+def merge_change_log(wh: Warehouse, namespace: str, batch: DataFrame, epoch: int) -> DataFrame | None:
+    """Fold a micro-batch of the feed into `change_log`; return the changes whose first copy moved.
+
+    A change is its first-received copy (ties broken by the other columns,
+    smallest first); `deliveries` counts every copy. The log records the last
+    batch it absorbed, so a batch replayed after a failure is skipped instead of
+    counted twice. Returns rows `change_id`, `new` and `old` (first copies as
+    structs, `old` null for a change first seen now), or None for a replay.
     """
-    per_change = (
-        feed.withWatermark("committed_at", redelivery)
-        .groupBy("change_id", "committed_at")
-        .agg(
-            F.max(F.struct("tx_id", "op", "kind", "label", "node_id", "rel_id", "start_id", "end_id", "props")).alias("c"),
-            F.min("received_at").alias("first_received_at"),
-            F.count(F.lit(1)).alias("deliveries"),
-        )
-        .select("change_id", "committed_at", "c.*", "first_received_at", "deliveries")
+    fresh = batch.groupBy("change_id").agg(
+        F.min(F.struct(*_COPY_FIELDS)).alias("first"), F.count(F.lit(1)).alias("deliveries")
+    )
+    if not _has_table(wh, namespace, "change_log"):
+        stored = wh.replace_table(namespace, "change_log", fresh.withColumn("_epoch", F.lit(epoch)))
+        none = F.lit(None).cast(stored.schema["first"].dataType)
+        return stored.select("change_id", F.col("first").alias("new"), none.alias("old"))
+    old = wh.table(namespace, "change_log")
+    done = old.agg(F.max("_epoch")).first()[0]
+    if done is not None and done >= epoch:
+        return None
+    joined = old.select("change_id", F.col("first").alias("old"), F.col("deliveries").alias("_d")).join(
+        fresh.select("change_id", F.col("first").alias("new"), F.col("deliveries").alias("_n")), "change_id", "full_outer"
+    )
+    moved = F.col("new").isNotNull() & (F.col("old").isNull() | (F.col("new") < F.col("old")))
+    merged = joined.select(
+        "change_id",
+        F.when(moved, F.col("new")).otherwise(F.col("old")).alias("first"),
+        (F.coalesce("_d", F.lit(0)) + F.coalesce("_n", F.lit(0))).alias("deliveries"),
+        F.lit(epoch).alias("_epoch"),
+        moved.alias("_moved"),
+        F.when(moved, F.col("old")).alias("_was"),
+    )
+    stored = wh.replace_table(namespace, "change_log", merged)
+    return stored.where("_moved").select("change_id", F.col("first").alias("new"), F.col("_was").alias("old"))
+
+
+def change_log(wh: Warehouse, namespace: str) -> DataFrame:
+    """The stored log, one row per change: its first copy's columns, first arrival and deliveries."""
+    log = wh.table(namespace, "change_log")
+    return log.select(
+        "change_id", *[F.col(f"first.{c}").alias(c) for c in _COPY_FIELDS if c != "received_at"],
+        F.col("first.received_at").alias("first_received_at"), "deliveries",
     )
 
-    def merge(batch: DataFrame, epoch: int) -> None:
-        if _has_table(wh, namespace, "change_log"):
-            old = wh.table(namespace, "change_log")
-            batch = old.join(batch.select("change_id"), "change_id", "left_anti").unionByName(batch)
-        wh.replace_table(namespace, "change_log", batch)
 
+def sync_change_log(spark: SparkSession, feed: DataFrame, wh: Warehouse, namespace: str, checkpoint: str) -> DataFrame:
+    """Maintain `change_log` from the feed stream and return it (see `merge_change_log`).
+
+    The log is the only state: it must remember every change to count
+    redeliveries exactly, however late they come.
+    """
     wh.create_namespace(namespace)
-    run_available(per_change, merge, checkpoint, mode="update")
-    return wh.table(namespace, "change_log")
+    run_available(feed, lambda batch, epoch: merge_change_log(wh, namespace, batch, epoch), checkpoint)
+    return change_log(wh, namespace)
 
 
 def late_changes(log: DataFrame, limit_seconds: int = 3600) -> DataFrame:
@@ -117,21 +147,22 @@ NODE_COLUMNS = ["node_id", "label", "name", "born", "title", "released", "taglin
 REL_COLUMNS = ["rel_id", "person_id", "movie_id", "roles"]
 
 
-def _winners(changes: DataFrame, key: str, fields: list[str]) -> DataFrame:
-    return changes.groupBy(key).agg(F.max(F.struct(*_ORDER, *fields)).alias("w"))
+def _recompute(wh: Warehouse, namespace: str, moved: DataFrame, kind_filter, key: str, fields: list[str]) -> DataFrame:
+    """Winners for the ids touched by moved changes, from all first copies of those ids.
 
-
-def _merge_winners(wh: Warehouse, namespace: str, name: str, batch_w: DataFrame, key: str) -> DataFrame:
-    """Store the greater of the stored and batch winner per key; return the winners that changed."""
-    if not _has_table(wh, namespace, name):
-        stored = wh.replace_table(namespace, name, batch_w.withColumn("_changed", F.lit(True)))
-    else:
-        old = wh.table(namespace, name).drop("_changed").withColumnRenamed("w", "_old")
-        joined = old.join(batch_w, key, "full_outer")
-        wins = F.col("_old").isNull() | (F.col("w").isNotNull() & (F.col("w") > F.col("_old")))
-        merged = joined.select(key, F.when(wins, F.col("w")).otherwise(F.col("_old")).alias("w"), wins.alias("_changed"))
-        stored = wh.replace_table(namespace, name, merged)
-    return stored.where("_changed").drop("_changed")
+    Returns one row per touched id: `key` and `w` (null when no change names it any more).
+    """
+    touched = (
+        moved.where(kind_filter("new")).select(F.col(f"new.{key}").alias(key))
+        .unionByName(moved.where(F.col("old").isNotNull() & kind_filter("old")).select(F.col(f"old.{key}").alias(key)))
+        .distinct()
+    )
+    log = wh.table(namespace, "change_log").select("change_id", "first")
+    mine = log.where(kind_filter("first")).select(F.col(f"first.{key}").alias(key), "change_id", "first")
+    winners = mine.join(touched, key, "left_semi").groupBy(key).agg(
+        F.max(F.struct("first.committed_at", "change_id", *[f"first.{f}" for f in fields])).alias("w")
+    )
+    return touched.join(winners, key, "left")
 
 
 def _node_rows(winners: DataFrame) -> DataFrame:
@@ -156,10 +187,23 @@ def _rel_rows(winners: DataFrame) -> DataFrame:
     )
 
 
-def _apply(wh: Warehouse, namespace: str, table: str, key: str, changed: DataFrame, rows: DataFrame) -> None:
+def _apply(wh: Warehouse, namespace: str, table: str, key: str, touched: DataFrame, rows: DataFrame) -> None:
+    """Replace the rows of touched ids: a winner's row, or the base row when no change names the id."""
+    base = wh.table(namespace, f"base_{table}")
     current = wh.table(namespace, table)
-    kept = current.join(changed.select(key), key, "left_anti")
-    wh.replace_table(namespace, table, kept.unionByName(rows))
+    kept = current.join(touched.select(key), key, "left_anti")
+    reverted = base.join(touched.where(F.col("w").isNull()).select(key), key, "left_semi")
+    wh.replace_table(namespace, table, kept.unionByName(rows).unionByName(reverted))
+
+
+def _is(kind: str, key: str, label: str | None = None):
+    """Changes of a kind (and label) that name an id; a change without an id names nothing to apply."""
+
+    def test(col: str):
+        cond = (F.col(f"{col}.kind") == kind) & F.col(f"{col}.{key}").isNotNull()
+        return cond & (F.col(f"{col}.label") == label) if label else cond
+
+    return test
 
 
 def sync_graph(
@@ -176,45 +220,49 @@ def sync_graph(
     """Keep `nodes` (and, with `base_rels`, `rels` of `rel_label`) current from the feed.
 
     `nodes` has columns node_id, label, name, born, title, released, tagline;
-    `rels` has rel_id, person_id, movie_id, roles. Each micro-batch reduces its
-    changes to one winner per id, merges them into the stored winners, and
-    rewrites only the ids whose winner changed. A delete removes the row; a
-    create or update sets it from the change's full state. With `export`, the
-    table `acted_in_export` (rel_id, person, movie, roles) is kept equal to an
-    export of the current graph by recomputing only the rows of relationships
-    that changed or whose person or movie changed.
+    `rels` has rel_id, person_id, movie_id, roles. Each micro-batch is folded
+    into the change log; only ids named by changes whose first copy moved are
+    recomputed, from all first copies naming them: the greatest (committed_at,
+    change_id) decides, a delete removes the row, a create or update sets it
+    from the change's full state. With `export`, the table `acted_in_export`
+    (rel_id, person, movie, roles) is kept equal to an export of the current
+    graph by recomputing only the rows of relationships that changed or whose
+    person or movie changed.
     """
     wh.create_namespace(namespace)
     if not _has_table(wh, namespace, "nodes"):
-        wh.replace_table(namespace, "nodes", base_nodes.select(*NODE_COLUMNS))
+        wh.replace_table(namespace, "base_nodes", base_nodes.select(*NODE_COLUMNS))
+        wh.replace_table(namespace, "nodes", wh.table(namespace, "base_nodes"))
     if base_rels is not None and not _has_table(wh, namespace, "rels"):
-        wh.replace_table(namespace, "rels", base_rels.select(*REL_COLUMNS))
+        wh.replace_table(namespace, "base_rels", base_rels.select(*REL_COLUMNS))
+        wh.replace_table(namespace, "rels", wh.table(namespace, "base_rels"))
+    if export and base_rels is not None and not _has_table(wh, namespace, "acted_in_export"):
+        nodes, rels = wh.table(namespace, "nodes"), wh.table(namespace, "rels")
+        wh.replace_table(namespace, "acted_in_export", acted_in_export(nodes, rels, keep_id=True))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        node_w = _winners(batch.where(F.col("kind") == "node"), "node_id", ["op", "label", "props"])
-        changed = _merge_winners(wh, namespace, "node_winners", node_w, "node_id")
-        _apply(wh, namespace, "nodes", "node_id", changed, _node_rows(changed))
+        moved = merge_change_log(wh, namespace, batch, epoch)
+        if moved is None:
+            return
+        nodes_w = _recompute(wh, namespace, moved, _is("node", "node_id"), "node_id", ["op", "label", "props"])
+        nodes_w = wh.replace_table(namespace, "_touched_nodes", nodes_w)
+        _apply(wh, namespace, "nodes", "node_id", nodes_w, _node_rows(nodes_w.where(F.col("w").isNotNull())))
         if base_rels is not None:
-            rels = batch.where((F.col("kind") == "relationship") & (F.col("label") == rel_label))
-            rel_w = _winners(rels, "rel_id", ["op", "start_id", "end_id", "props"])
-            changed_r = _merge_winners(wh, namespace, "rel_winners", rel_w, "rel_id")
-            _apply(wh, namespace, "rels", "rel_id", changed_r, _rel_rows(changed_r))
+            rels_w = _recompute(wh, namespace, moved, _is("relationship", "rel_id", rel_label), "rel_id",
+                                ["op", "start_id", "end_id", "props"])
+            rels_w = wh.replace_table(namespace, "_touched_rels", rels_w)
+            _apply(wh, namespace, "rels", "rel_id", rels_w, _rel_rows(rels_w.where(F.col("w").isNotNull())))
             if export:
-                _refresh_export(wh, namespace, changed.select("node_id"), changed_r.select("rel_id"))
+                _refresh_export(wh, namespace, nodes_w.select("node_id"), rels_w.select("rel_id"))
 
-    if export and base_rels is not None and not _has_table(wh, namespace, "acted_in_export"):
-        nodes, rels = wh.table(namespace, "nodes"), wh.table(namespace, "rels")
-        wh.replace_table(namespace, "acted_in_export", acted_in_export(nodes, rels, keep_id=True))
     run_available(feed, handle, checkpoint)
 
 
 def _refresh_export(wh: Warehouse, namespace: str, changed_nodes: DataFrame, changed_rels: DataFrame) -> None:
     nodes, rels = wh.table(namespace, "nodes"), wh.table(namespace, "rels")
-    touched = (
-        changed_rels.unionByName(rels.join(changed_nodes.withColumnRenamed("node_id", "person_id"), "person_id", "left_semi").select("rel_id"))
-        .unionByName(rels.join(changed_nodes.withColumnRenamed("node_id", "movie_id"), "movie_id", "left_semi").select("rel_id"))
-        .distinct()
-    )
+    by_person = rels.join(changed_nodes.withColumnRenamed("node_id", "person_id"), "person_id", "left_semi")
+    by_movie = rels.join(changed_nodes.withColumnRenamed("node_id", "movie_id"), "movie_id", "left_semi")
+    touched = changed_rels.unionByName(by_person.select("rel_id")).unionByName(by_movie.select("rel_id")).distinct()
     fresh = acted_in_export(nodes, rels.join(touched, "rel_id", "left_semi"), keep_id=True)
     kept = wh.table(namespace, "acted_in_export").join(touched, "rel_id", "left_anti")
     wh.replace_table(namespace, "acted_in_export", kept.unionByName(fresh))

@@ -17,3 +17,12 @@ def test_job_matches_sql(spark, sf_medium, name):
     want = duck(sf_medium, expected_sql()[name])
     a, b = bag(spark_rows(got)), bag(want)
     assert a == b, f"{name}: {len(got.columns)} columns\n" + diff(a, b)
+
+
+@pytest.mark.parametrize("name", CASES)
+def test_job_matches_sql_on_odd_rows(spark, data_root, name):
+    folder = f"{data_root}/odd"
+    got = getattr(jobs, name)(spark, folder)
+    want = duck(folder, expected_sql()[name])
+    a, b = bag(spark_rows(got)), bag(want)
+    assert a == b, f"{name}\n" + diff(a, b)
