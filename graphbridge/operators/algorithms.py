@@ -10,11 +10,11 @@ recomputes at most a few rounds. The driver only sees one number per round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from graphbridge.model import DST, ID, SRC
-from graphbridge.session import shared_root
+from graphbridge.session import fresh_path, shared_root
 
 
 def _save(df: DataFrame) -> DataFrame:
@@ -26,24 +26,37 @@ def bipartite_distances(edges: DataFrame, start, max_rounds: int | None = None)
     """Fewest hops from `start` to every reachable source node, hopping through shared targets.
 
     Breadth-first search over the bipartite graph: each target is expanded once
-    and each source is reached once, so the total work is one pass over the
-    edges per round. Columns `_src`, `distance`. `start` is present (at 0) only if
-    it has an edge. With `max_rounds` None the search runs until nothing new is reached.
+    and each source is reached once. Every depth's new sources and targets are
+    written as a `depth=` partition of a folder in the shared folder, so "seen so
+    far" is a read of that folder and nothing already found is rewritten. Columns
+    `_src`, `distance`. `start` is present (at 0) only if it has an edge. With
+    `max_rounds` None the search runs until nothing new is reached.
     """
+    spark = edges.sparkSession
+    folder = fresh_path(spark, "bfs")
     pairs = _save(edges.select(SRC, DST).distinct())
-    frontier = _save(pairs.where(F.col(SRC) == F.lit(start)).select(SRC).distinct())
-    reached = frontier.withColumn("distance", F.lit(0).cast("bigint"))
-    seen_targets = pairs.limit(0).select(DST)
-    depth = 0
-    while not frontier.isEmpty() and (max_rounds is None or depth < max_rounds):
-        targets = pairs.join(frontier, SRC, "left_semi").select(DST).distinct().join(seen_targets, DST, "left_anti")
-        targets = _save(targets)
-        seen_targets = _save(seen_targets.unionByName(targets))
+    first = Observation()
+    pairs.where(F.col(SRC) == F.lit(start)).select(SRC).distinct().observe(first, F.count(F.lit(1)).alias("n")) \
+        .write.parquet(f"{folder}/sources/depth=0")
+    found, depth = first.get["n"], 0
+    while found and (max_rounds is None or depth < max_rounds):
+        frontier = spark.read.parquet(f"{folder}/sources/depth={depth}")
+        targets = pairs.join(frontier, SRC, "left_semi").select(DST).distinct()
+        if depth > 0:
+            targets = targets.join(spark.read.parquet(f"{folder}/targets").select(DST), DST, "left_anti")
+        targets.write.parquet(f"{folder}/targets/depth={depth}")
         depth += 1
-        fresh = pairs.join(targets, DST, "left_semi").select(SRC).distinct().join(reached.select(SRC), SRC, "left_anti")
-        frontier = _save(fresh)
-        reached = _save(reached.unionByName(frontier.withColumn("distance", F.lit(depth).cast("bigint"))))
-    return reached
+        fresh = (
+            pairs.join(spark.read.parquet(f"{folder}/targets/depth={depth - 1}"), DST, "left_semi")
+            .select(SRC)
+            .distinct()
+            .join(spark.read.parquet(f"{folder}/sources").select(SRC), SRC, "left_anti")
+        )
+        seen = Observation()
+        fresh.observe(seen, F.count(F.lit(1)).alias("n")).write.parquet(f"{folder}/sources/depth={depth}")
+        found = seen.get["n"]
+    reached = spark.read.parquet(f"{folder}/sources")
+    return reached.select(SRC, F.col("depth").cast("bigint").alias("distance"))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
@@ -52,29 +65,30 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     Min-label propagation with pointer jumping: each round every node takes the
     smallest label among itself and its neighbours, then the label of its label.
     Labels only decrease and always name a node of the same component, so the
-    fixed point gives each component its smallest id. Pointer jumping halves
-    long chains, so rounds grow with the logarithm of the diameter rather than
-    with it. Columns `_id`, `component`.
+    fixed point gives each component its smallest id. Pointer jumping shortens
+    long chains, so rounds grow far slower than the diameter. Each round is one
+    job: the labels are written to the shared folder while an observation counts
+    the nodes whose label moved. Columns `_id`, `component`.
     """
+    spark = nodes.sparkSession
+    folder = fresh_path(spark, "components")
     links = edges.select(F.col(SRC).alias("u"), F.col(DST).alias("v"))
     links = _save(links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v"))).where("u <> v").distinct())
-    labels = _save(nodes.select(ID, F.col(ID).alias("component")))
-    for _ in range(max_rounds):
+    nodes.select(ID, F.col(ID).alias("component")).write.parquet(f"{folder}/0")
+    labels = spark.read.parquet(f"{folder}/0")
+    for round_no in range(1, max_rounds + 1):
         sent = links.join(labels, links["u"] == labels[ID]).select(F.col("v").alias(ID), "component")
         best = labels.unionByName(sent).groupBy(ID).agg(F.min("component").alias("component"))
         hop = best.select(F.col(ID).alias("_via"), F.col("component").alias("_hop"))
         jumped = best.join(hop, best["component"] == hop["_via"], "left").select(
             ID, F.least("component", F.coalesce("_hop", "component")).alias("component")
         )
-        jumped = _save(jumped.join(nodes.select(ID), ID, "left_semi"))
-        changed = (
-            jumped.join(labels.withColumnRenamed("component", "_old"), ID)
-            .where(F.col("component") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
+        jumped = jumped.join(labels.withColumnRenamed("component", "_old"), ID)
+        moved = Observation()
+        jumped.observe(moved, F.count(F.when(F.col("component") != F.col("_old"), 1)).alias("n")).drop("_old") \
+            .write.parquet(f"{folder}/{round_no}")
+        labels = spark.read.parquet(f"{folder}/{round_no}")
+        if moved.get["n"] == 0:
             break
     return labels
 
@@ -85,25 +99,41 @@ def pagerank(
     damping: float = 0.85,
     tolerance: float = 2e-5,
     max_rounds: int = 300,
+    extrapolate_every: int = 8,
 ) -> DataFrame:
     """PageRank over directed links (`_src` to `_dst`; parallel links each count).
 
     score(v) = (1-d)/N + d * (sum over links u->v of score(u)/out(u) + dangling mass / N),
     where nodes without outgoing links spread their score evenly. Iterates until
     the largest relative change of any score is below `tolerance`. Parallel links
-    are folded into one weighted link first. Columns `_id`, `score`.
+    are folded into one weighted link first. The first guess gives each node its
+    share of all links, the answer for links that all run both ways when there is
+    no teleport, so few rounds remain. Each round is one Spark job: the new scores
+    are written to the shared folder while an observation measures the change and
+    the dangling mass, and the next round reads them back, which also cuts the
+    lineage. Every `extrapolate_every` rounds the scores jump towards the fixed
+    point (`_extrapolate`). Columns `_id`, `score`.
     """
+    spark = nodes.sparkSession
     n = nodes.count()
     if n == 0:
         return nodes.select(ID, F.lit(0.0).alias("score"))
+    folder = fresh_path(spark, "pagerank")
     weighted = links.groupBy(SRC, DST).agg(F.count(F.lit(1)).alias("w"))
     out = weighted.groupBy(SRC).agg(F.sum("w").alias("out"))
     shares = _save(weighted.join(out, SRC).select(SRC, DST, (F.col("w") / F.col("out")).alias("share")))
-    has_out = out.select(F.col(SRC).alias(ID), F.lit(True).alias("_has_out"))
-    base = _save(nodes.select(ID).join(has_out, ID, "left").fillna(False, ["_has_out"]))
-    ranks = _save(base.withColumn("score", F.lit(1.0 / n)))
+    total = out.agg(F.sum("out")).first()[0] or 0
+    degree = out.select(F.col(SRC).alias(ID), F.col("out"))
+    start = nodes.select(ID).join(degree, ID, "left").select(
+        ID,
+        F.col("out").isNotNull().alias("_has_out"),
+        ((F.lit(1 - damping) + F.lit(damping * n) * F.coalesce(F.col("out"), F.lit(0)) / F.lit(max(total, 1))) / F.lit(n))
+        .alias("score"),
+    )
+    start.write.parquet(f"{folder}/0")
+    ranks = spark.read.parquet(f"{folder}/0")
     dangling = ranks.where(~F.col("_has_out")).agg(F.sum("score")).first()[0] or 0.0
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         flow = shares.join(ranks.select(F.col(ID).alias(SRC), "score"), SRC).groupBy(DST).agg(
             F.sum(F.col("share") * F.col("score")).alias("_in")
         )
@@ -117,16 +147,39 @@ def pagerank(
                 (F.lit((1 - damping) / n) + damping * (F.coalesce("_in", F.lit(0.0)) + F.lit(dangling / n))).alias("score"),
             )
         )
-        # Saved every round: each round reads the previous one twice, so an
-        # unsaved chain of rounds would double the plan with every round.
-        fresh = _save(fresh)
-        # One small job per round: the convergence test and the next round's dangling mass.
-        stats = fresh.agg(
+        stats = Observation()
+        observed = fresh.observe(
+            stats,
             F.max(F.abs(F.col("score") - F.col("_old")) / F.col("score")).alias("change"),
             F.sum(F.when(~F.col("_has_out"), F.col("score"))).alias("dangling"),
-        ).first()
-        ranks = fresh.drop("_old")
-        dangling = stats["dangling"] or 0.0
-        if stats["change"] is not None and stats["change"] < tolerance:
+        )
+        observed.drop("_old").write.parquet(f"{folder}/{round_no}")
+        ranks = spark.read.parquet(f"{folder}/{round_no}")
+        dangling = stats.get["dangling"] or 0.0
+        if stats.get["change"] is not None and stats.get["change"] < tolerance:
             break
+        if round_no % extrapolate_every == extrapolate_every - 2:
+            ranks, dangling = _extrapolate(spark, folder, round_no, damping)
     return ranks.select(ID, "score")
+
+
+def _extrapolate(spark, folder: str, round_no: int, damping: float):
+    """Jump towards the fixed point from rounds k and k-2: (x_k - d^2 x_{k-2}) / (1 - d^2).
+
+    The slowest errors of the iteration shrink by exactly d or -d per round (mass
+    moving between components, and the two sides of a bipartite graph swinging);
+    this combination cancels both exactly and keeps the total at 1. The plain
+    iteration that follows checks the result, so stopping still needs a true
+    fixed point.
+    """
+    now = spark.read.parquet(f"{folder}/{round_no}")
+    before = spark.read.parquet(f"{folder}/{round_no - 2}").select(ID, F.col("score").alias("_before"))
+    d2 = damping * damping
+    jumped = now.join(before, ID).select(
+        ID, "_has_out", ((F.col("score") - F.lit(d2) * F.col("_before")) / F.lit(1 - d2)).alias("score")
+    )
+    stats = Observation()
+    jumped.observe(stats, F.sum(F.when(~F.col("_has_out"), F.col("score"))).alias("dangling")).write.parquet(
+        f"{folder}/{round_no}x"
+    )
+    return spark.read.parquet(f"{folder}/{round_no}x"), stats.get["dangling"] or 0.0
