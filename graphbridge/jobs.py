@@ -15,10 +15,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphbridge.functions.rows import number_rows, numbered_top
+from graphbridge.functions.rows import numbered_top
 from graphbridge.model import DST, ID, SRC, EdgeTable, Graph, Mapping, NodeTable
-from graphbridge.operators import algorithms, analytics, approx, counts, mutate, patterns, quality
-from graphbridge.plans import graph_io, verify
+from graphbridge.operators import algorithms, analytics, approx, counts, mutate, patterns, quality, tables
+from graphbridge.plans import graph_io, inspect, verify
 from graphbridge.session import fresh_path
 from graphbridge.sources.movies import (
     ACTED,
@@ -71,10 +71,6 @@ def _export(spark: SparkSession, sf_dir: str, tag: str = "export") -> tuple[Ware
     return wh, report
 
 
-def _order(*names: str):
-    return [F.col(n).asc_nulls_first() for n in names]
-
-
 # ---------------------------------------------------------------- export
 def export_person_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Person nodes flattened to (name, born) and stored as table `person`."""
@@ -126,20 +122,19 @@ def table_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Row count per exported table, plus an empty table written with the `directed` schema."""
     wh, _ = _export(spark, sf_dir)
     wh.replace_table(EXPORT_NS, "empty", wh.table(EXPORT_NS, "directed").limit(0))
-    names = MOVIE_MAPPING.tables() + ["empty"]
-    return counts.stack_counts([(n, wh.table(EXPORT_NS, n)) for n in names], "table_name", "row_count")
+    return tables.table_counts(wh, EXPORT_NS, MOVIE_MAPPING.tables() + ["empty"])
 
 
 def sort_movies_by_released(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole exported movie table numbered by released, title, tagline (nulls first)."""
     movies = export_movie_table(spark, sf_dir)
-    return number_rows(movies, _order("released", "title", "tagline"))
+    return tables.sort_rows(movies, ["released"], position="position").select("position", "title", "released", "tagline")
 
 
 def top_k_acted_in_by_movie(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first ten exported acted_in rows by movie, then person, then roles."""
     rows = export_acted_in_table(spark, sf_dir)
-    return numbered_top(rows, _order("movie", "person", "roles"), 10)
+    return tables.top_k(rows, ["movie", "person"], 10).select("position", "person", "movie", "roles")
 
 
 # ---------------------------------------------------------------- warehouse
@@ -190,7 +185,7 @@ def sql_query(spark: SparkSession, sf_dir: str) -> DataFrame:
 def select_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Columns person and movie of the exported acted_in table, every row kept."""
     wh, _ = _export(spark, sf_dir)
-    return wh.table(EXPORT_NS, "acted_in").select("person", "movie")
+    return tables.select_columns(wh.table(EXPORT_NS, "acted_in"), ["person", "movie"])
 
 
 def count_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -204,22 +199,9 @@ def inspect_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     Rows are (section, position, item, detail), all text but position.
     """
     wh, _ = _export(spark, sf_dir)
-    null_pos = F.lit(None).cast("bigint")
-    ns = wh.list_namespaces().select(F.lit("namespace").alias("section"), null_pos.alias("position"),
-                                     F.col("namespace").alias("item"), F.lit(None).cast("string").alias("detail"))
-    tables = wh.list_tables(EXPORT_NS).select(F.lit("table").alias("section"), null_pos.alias("position"),
-                                              F.col("table_name").alias("item"), F.lit(None).cast("string").alias("detail"))
-    cnt = counts.stack_counts([(t, wh.table(EXPORT_NS, t)) for t in MOVIE_MAPPING.tables()], "item", "n").select(
-        F.lit("count").alias("section"), null_pos.alias("position"), "item", F.col("n").cast("string").alias("detail")
-    )
-    movies = number_rows(wh.table(EXPORT_NS, "movie"), _order("released", "title", "tagline")).select(
-        F.lit("movie").alias("section"), "position", F.col("title").alias("item"),
-        F.col("released").cast("string").alias("detail"),
-    )
-    sample = numbered_top(wh.table(EXPORT_NS, "acted_in"), _order("movie", "person", "roles"), 10).select(
-        F.lit("sample").alias("section"), "position", F.col("person").alias("item"), F.col("movie").alias("detail")
-    )
-    return ns.unionByName(tables).unionByName(cnt).unionByName(movies).unionByName(sample)
+    return inspect.inspect_report(
+        wh, EXPORT_NS, ("movie", ["released", "title", "tagline"], "title", "released"),
+        ("acted_in", ["movie", "person", "roles"], "person", "movie", 10), sorted_section="movie")
 
 
 # ---------------------------------------------------------------- loading and scanning
@@ -512,11 +494,10 @@ def parallel_edges_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- round trip and reconciliation
 def _round_trip(spark: SparkSession, sf_dir: str):
-    """Export the graph, import the export under RT labels; returns (warehouse, copy graph)."""
-    wh, _ = _export(spark, sf_dir, "roundtrip")
-    mapping = MOVIE_MAPPING.relabel("RT", "_RT")
-    graph_io.import_graph(graph_io.import_frames(wh, EXPORT_NS, MOVIE_MAPPING), mapping, wh, COPY_NS, order_by=())
-    return wh, graph_io.load_stored_graph(wh, COPY_NS)
+    """Export the graph, import the export under RT labels; returns (warehouse, report, copy graph)."""
+    wh = _wh(spark, "roundtrip")
+    report, copy = graph_io.round_trip(movie_graph(spark, sf_dir), MOVIE_MAPPING, wh, EXPORT_NS, COPY_NS)
+    return wh, report, copy
 
 
 def _copy_acted_in(copy) -> DataFrame:
@@ -525,23 +506,17 @@ def _copy_acted_in(copy) -> DataFrame:
 
 
 def round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Export, import back under RT labels, and compare each element's count with the original's."""
-    g = movie_graph(spark, sf_dir)
-    wh, copy = _round_trip(spark, sf_dir)
-    left = counts.stack_counts(
-        [("person", g.node(PERSON)), ("movie", g.node(MOVIE)), ("acted_in", g.edges[ACTED]), ("directed", g.edges[DIRECTS])]
-    )
-    right = counts.stack_counts(
-        [("person", copy.node("PersonRT")), ("movie", copy.node("MovieRT")),
-         ("acted_in", copy.edge("ACTED_IN_RT")), ("directed", copy.edge("DIRECTED_RT"))]
-    )
-    report = verify.reconcile_counts(left, right).withColumnRenamed("name", "element")
-    # Roles of relationships present on both sides, kept with the copy for inspection.
+    """Export, import back under RT labels, and compare each element's count with the original's.
+
+    The roles of relationships present on both sides are compared too; the
+    differences are stored as `graph_copy.roles_differences`.
+    """
+    wh, report, copy = _round_trip(spark, sf_dir)
     diffs = verify.compare_property(
         wh.table(EXPORT_NS, "acted_in").where(F.col("person").isNotNull() & F.col("movie").isNotNull()),
         _copy_acted_in(copy), ["person", "movie"], "roles", "left_roles", "right_roles")
     wh.replace_table(COPY_NS, "roles_differences", diffs)
-    return report
+    return report.withColumnRenamed("name", "element")
 
 
 def reconcile_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -556,14 +531,14 @@ def reconcile_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def compare_roles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """ACTED_IN relationships whose roles differ between the original and the round-trip copy."""
-    wh, copy = _round_trip(spark, sf_dir)
+    wh, _, copy = _round_trip(spark, sf_dir)
     left = wh.table(EXPORT_NS, "acted_in").where(F.col("person").isNotNull() & F.col("movie").isNotNull())
     return verify.compare_property(left, _copy_acted_in(copy), ["person", "movie"], "roles", "left_roles", "right_roles")
 
 
 def reconcile_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Row multiset diff of the exported acted_in table against the round-trip copy."""
-    wh, copy = _round_trip(spark, sf_dir)
+    wh, _, copy = _round_trip(spark, sf_dir)
     return verify.diff_rows(wh.table(EXPORT_NS, "acted_in"), _copy_acted_in(copy), ["person", "movie", "roles"])
 
 

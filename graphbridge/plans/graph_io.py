@@ -161,3 +161,32 @@ def import_frames(wh: Warehouse, namespace: str, mapping: Mapping) -> dict[str,
     """The mapped tables as stored in a namespace, for `import_graph`."""
     return {name: wh.table(namespace, name) for name in mapping.tables()}
 
+
+
+# -- round trip -------------------------------------------------------------
+def round_trip(
+    g: Graph,
+    mapping: Mapping,
+    wh: Warehouse,
+    export_namespace: str,
+    copy_namespace: str,
+    label_suffix: str = "RT",
+    type_suffix: str = "_RT",
+) -> tuple[DataFrame, Graph]:
+    """Export `g`, import the tables back under suffixed labels, and compare counts.
+
+    Returns (report, copy): the report has one row per mapped table, `name`,
+    `left_n` (nodes or edges in `g`), `right_n` (in the copy) and `matches`.
+    Counts shrink only through null or shared keys and parallel edges.
+    """
+    from graphbridge.plans.verify import reconcile_counts
+
+    export_graph(g, mapping, wh, export_namespace)
+    copy_mapping = mapping.relabel(label_suffix, type_suffix)
+    import_graph(import_frames(wh, export_namespace, mapping), copy_mapping, wh, copy_namespace, order_by=())
+    copy = load_stored_graph(wh, copy_namespace)
+    left = stack_counts([(n.table, g.node(n.label)) for n in mapping.nodes]
+                        + [(e.table, g.edges[e.kind]) for e in mapping.edges])
+    right = stack_counts([(n.table, copy.node(c.label)) for n, c in zip(mapping.nodes, copy_mapping.nodes)]
+                         + [(e.table, copy.edges[c.kind]) for e, c in zip(mapping.edges, copy_mapping.edges)])
+    return reconcile_counts(left, right), copy

@@ -7,14 +7,17 @@ has no snapshot log. A `Warehouse` gives both with ordinary calls:
 2. only after the write has finished is the name `namespace.table` pointed at
    that folder with `CREATE OR REPLACE VIEW`, so readers see the old or the new
    table whole, never a part;
-3. one row per completed write is appended to the namespace's history table,
-   itself Parquet, which is how a new session finds the current versions.
+3. one row per completed write is added to the namespace's history table, a
+   folder of one-line JSON files (one file per write, created through the Hadoop
+   FileSystem API so a metadata row costs no Spark job); a new session finds the
+   current versions there.
 
 It assumes one writer per table and gives no transaction across tables.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
@@ -51,19 +54,30 @@ class Warehouse:
         self._versions: dict[str, dict[str, tuple[int, str]]] = {}
 
     # -- namespaces -------------------------------------------------------
-    def _exists(self, path: str) -> bool:
+    def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
         jpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+    def _exists(self, path: str) -> bool:
+        fs, jpath = self._fs_path(path)
         return fs.exists(jpath)
 
+    def _put(self, path: str, record: dict) -> None:
+        """Create a one-line JSON file; fails rather than overwrite an existing one."""
+        fs, jpath = self._fs_path(path)
+        out = fs.create(jpath, False)
+        try:
+            out.write(bytearray((json.dumps(record) + "\n").encode("utf-8")))
+        finally:
+            out.close()
+
     def create_namespace(self, namespace: str) -> None:
         """Create the namespace unless it exists, in the catalog and in this warehouse's record."""
         if namespace in self._own_namespaces():
             return
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote(namespace)}")
-        row = self.spark.createDataFrame([(namespace,)], "namespace string")
-        row.coalesce(1).write.mode("append").parquet(f"{self.root}/{NAMESPACES}")
+        self._put(f"{self.root}/{NAMESPACES}/{uuid.uuid4().hex}.json", {"namespace": namespace})
         self._namespaces.add(namespace)
 
     def _own_namespaces(self) -> set[str]:
@@ -71,7 +85,7 @@ class Warehouse:
             path = f"{self.root}/{NAMESPACES}"
             found = set()
             if self._exists(path):
-                found = {r[0] for r in self.spark.read.parquet(path).distinct().collect()}
+                found = {r[0] for r in self.spark.read.schema("namespace string").json(path).distinct().collect()}
             self._namespaces = found
         return self._namespaces
 
@@ -96,10 +110,11 @@ class Warehouse:
         rows = written.get["rows"]  # counted while writing, without a second pass
         version = self._known(namespace).get(name, (0, ""))[0] + 1
         self._point(namespace, name, path)
-        entry = self.spark.createDataFrame(
-            [(name, version, datetime.now(timezone.utc), rows, path)], _HISTORY_SCHEMA
+        committed = datetime.now(timezone.utc).isoformat(timespec="milliseconds")
+        self._put(
+            f"{self._history_path(namespace)}/{name}-v{version:08d}.json",
+            {"table_name": name, "version": version, "committed_at": committed, "row_count": rows, "path": path},
         )
-        entry.coalesce(1).write.mode("append").parquet(self._history_path(namespace))
         self._known(namespace)[name] = (version, path)
         return self.spark.read.parquet(path)
 
@@ -115,7 +130,7 @@ class Warehouse:
         path = self._history_path(namespace)
         if not self._exists(path):
             return None
-        return self.spark.read.schema(_HISTORY_SCHEMA).parquet(path)
+        return self.spark.read.schema(_HISTORY_SCHEMA).json(path)
 
     def _known(self, namespace: str) -> dict[str, tuple[int, str]]:
         """Latest (version, path) per table of a namespace, read once from its history."""

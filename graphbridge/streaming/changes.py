@@ -24,11 +24,19 @@ FEED_SCHEMA = SCHEMAS["graph_changes"]
 _ORDER = ["committed_at", "change_id"]
 
 
-def read_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None) -> DataFrame:
-    """A Parquet folder as a stream; `file_glob` limits it to matching file names."""
+def read_stream(
+    spark: SparkSession, folder: str, schema, file_glob: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A Parquet folder as a stream; `file_glob` limits it to matching file names.
+
+    `max_files_per_trigger` bounds each micro-batch, so a large backlog is taken
+    in steps whose size the cluster can hold.
+    """
     reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
 
 
