@@ -99,7 +99,7 @@ def pagerank(
     damping: float = 0.85,
     tolerance: float = 2e-5,
     max_rounds: int = 300,
-    extrapolate_every: int = 8,
+    extrapolate_every: int = 10,
 ) -> DataFrame:
     """PageRank over directed links (`_src` to `_dst`; parallel links each count).
 
