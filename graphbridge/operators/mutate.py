@@ -121,17 +121,65 @@ def resolve_endpoints(
 
 
 # -- upserts ------------------------------------------------------------
-def _new_ids(g_nodes: DataFrame | None, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give new nodes ids: the key when ids are keys, else a fresh number above the largest id."""
-    key_type = new.schema[keys[0]].dataType if len(keys) == 1 else None
-    id_type = g_nodes.schema[ID].dataType if g_nodes is not None else None
+def _new_id(old: DataFrame | None, best: DataFrame, keys: Sequence[str]) -> Column:
+    """The id of a node the batch adds: its key when ids are keys, else a fresh number above the largest id."""
+    key_type = best.schema[keys[0]].dataType if len(keys) == 1 else None
+    id_type = old.schema[ID].dataType if old is not None else None
+    key = F.col(f"_bk_{keys[0]}") if len(keys) == 1 else F.struct(*[F.col(f"_bk_{k}").alias(k) for k in keys])
     if id_type is None or id_type == key_type:
-        return new.withColumn(ID, F.col(keys[0]) if len(keys) == 1 else F.struct(*keys))
+        return key
     if not isinstance(id_type, T.IntegralType):
         raise TypeError(f"cannot number new nodes with id type {id_type.simpleString()}")
-    top = g_nodes.agg(F.max(ID)).first()[0] or 0
-    # Unique per run; the caller stores the result, which fixes the ids.
-    return new.withColumn(ID, (F.lit(top + 1) + F.monotonically_increasing_id()).cast(id_type))
+    top = old.agg(F.max(ID)).first()[0] or 0  # one number
+    # Unique within the run; the caller stores the result, which fixes the ids.
+    return (F.lit(top + 1) + F.monotonically_increasing_id()).cast(id_type)
+
+
+def _merge_by_key(
+    old: DataFrame | None,
+    best: DataFrame,
+    keys: Sequence[str],
+    props: Sequence[str],
+    new_id: Column | None,
+    update_existing: bool,
+    existed_flag: bool,
+) -> DataFrame:
+    """Merge a batch holding one row per key into `old` with a single full outer join.
+
+    Rows of `old` whose key matches take the batch properties (when
+    `update_existing`), batch-only keys become new rows (with `new_id` as `_id`),
+    and the other rows pass unchanged; a null key never matches. One join does
+    all three, so the batch is computed once.
+    """
+    incoming = best.select(
+        *[F.col(k).alias(f"_bk_{k}") for k in keys], *[F.col(c).alias(f"_b_{c}") for c in props]
+    ).withColumn("_hit", F.lit(True))
+    if old is None:
+        old = best.sparkSession.createDataFrame([], best.select(*keys, *props).schema)
+        if new_id is not None:
+            old = old.select(F.lit(None).cast(best.schema[keys[0]].dataType if len(keys) == 1 else
+                                              best.select(F.struct(*keys)).schema[0].dataType).alias(ID), *old.columns)
+    on = F.lit(True)
+    for k in keys:
+        on = on & (F.col(k) == F.col(f"_bk_{k}"))
+    joined = old.withColumn("_was", F.lit(True)).join(incoming, on, "full_outer")
+    was, hit = F.col("_was").isNotNull(), F.col("_hit").isNotNull()
+    cols = []
+    for c in dict.fromkeys(list(old.columns) + list(props)):
+        if c in keys:
+            cols.append(F.when(was, F.col(c)).otherwise(F.col(f"_bk_{c}")).alias(c))
+        elif c == ID:
+            fresh = new_id if new_id is not None else F.lit(None).cast(old.schema[ID].dataType)
+            cols.append(F.when(was, F.col(ID)).otherwise(fresh).alias(ID))
+        elif c in props:
+            keep = F.col(c) if c in old.columns else F.lit(None).cast(best.schema[c].dataType)
+            take = hit if update_existing else ~was
+            cols.append(F.when(take, F.col(f"_b_{c}")).otherwise(keep).alias(c))
+        else:
+            cols.append(F.col(c))
+    if existed_flag:
+        cols.append(was.alias(EXISTED))
+    return joined.select(*cols)
 
 
 def upsert_nodes(
@@ -155,31 +203,8 @@ def upsert_nodes(
     best = greatest_per_key(batch, keys, order_by).drop(*order_by)
     props = [c for c in best.columns if c not in keys]
     old = g.nodes.get(label)
-    if old is None:
-        merged = _new_ids(None, best, keys)
-        if existed_flag:
-            merged = merged.withColumn(EXISTED, F.lit(False))
-        return g.with_nodes(label, merged)
-    incoming = best.select(
-        *[F.col(k).alias(f"_bk_{k}") for k in keys], *[F.col(c).alias(f"_b_{c}") for c in props]
-    ).withColumn("_hit", F.lit(True))
-    on = F.lit(True)
-    for k in keys:
-        on = on & (F.col(k) == F.col(f"_bk_{k}"))
-    joined = old.join(incoming, on, "left").drop(*[f"_bk_{k}" for k in keys])
-    cols = []
-    for c in dict.fromkeys(old.columns + props):
-        if c in props:
-            keep = F.col(c) if c in old.columns else F.lit(None).cast(best.schema[c].dataType)
-            cols.append(F.when(F.col("_hit"), F.col(f"_b_{c}")).otherwise(keep).alias(c))
-        else:
-            cols.append(F.col(c))
-    updated = joined.select(*cols)
-    fresh = _new_ids(old, best.join(old.select(*keys), list(keys), "left_anti"), keys)
-    if existed_flag:
-        updated = updated.withColumn(EXISTED, F.lit(True))
-        fresh = fresh.withColumn(EXISTED, F.lit(False))
-    return g.with_nodes(label, updated.unionByName(fresh, allowMissingColumns=True))
+    merged = _merge_by_key(old, best, keys, props, _new_id(old, best, keys), True, existed_flag)
+    return g.with_nodes(label, merged)
 
 
 def split_null_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -205,29 +230,13 @@ def upsert_edges(
     then by the properties. With `update_existing`, every existing edge of a batch
     pair, parallel ones included, takes the batch properties, nulls included;
     otherwise existing edges stay unchanged. A batch pair without an edge gets
-    exactly one new edge. Repeating the same batch changes nothing.
+    exactly one new edge (with a null `_id`). Repeating the same batch changes nothing.
     """
     props = list(properties if properties is not None else [c for c in resolved.columns if c not in (SRC, DST)])
     best = greatest_per_key(resolved.select(SRC, DST, *order_by, *props), [SRC, DST], order_by).drop(*order_by)
     old = g.edges.get(kind)
-    if old is None:
-        fresh = best.withColumn(EXISTED, F.lit(False)) if existed_flag else best
-        return g.with_edges(kind, fresh)
-    if update_existing and props:
-        incoming = best.select(SRC, DST, *[F.col(c).alias(f"_b_{c}") for c in props]).withColumn("_hit", F.lit(True))
-        joined = old.join(incoming, [SRC, DST], "left")
-        cols = [
-            F.when(F.col("_hit"), F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c) if c in props else F.col(c)
-            for c in old.columns
-        ]
-        updated = joined.select(*cols)
-    else:
-        updated = old
-    fresh = best.join(old.select(SRC, DST), [SRC, DST], "left_anti")
-    if existed_flag:
-        updated = updated.withColumn(EXISTED, F.lit(True))
-        fresh = fresh.withColumn(EXISTED, F.lit(False))
-    return g.with_edges(kind, updated.unionByName(fresh, allowMissingColumns=True))
+    merged = _merge_by_key(old, best, [SRC, DST], props, None, update_existing, existed_flag)
+    return g.with_edges(kind, merged)
 
 
 def as_of(g: Graph, cutoff: datetime, column: str = "created_at") -> Graph:
