@@ -733,7 +733,7 @@ def sync_nodes_from(spark: SparkSession, sf_dir: str, feed_folder: str, feed_glo
     """Apply the feed in `feed_folder` to the base nodes; can be called again to resume."""
     feed = feed_sync.read_stream(spark, feed_folder, feed_sync.FEED_SCHEMA, feed_glob)
     feed_sync.sync_graph(spark, feed, base_nodes(spark, sf_dir), None, wh, "changes", checkpoint)
-    return wh.table("changes", "nodes")
+    return feed_sync.current_table(wh, "changes", "nodes")
 
 
 def apply_node_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -752,13 +752,13 @@ def _synced_graph(spark: SparkSession, sf_dir: str, export: bool = False) -> War
 def apply_acted_in_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Current ACTED_IN relationships whose endpoints are present after the feed."""
     wh = _synced_graph(spark, sf_dir)
-    return feed_sync.present_rels(wh.table("changes", "nodes"), wh.table("changes", "rels"))
+    return feed_sync.present_rels(feed_sync.current_table(wh, "changes", "nodes"), feed_sync.current_table(wh, "changes", "rels"))
 
 
 def sync_export_from_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The exported acted_in table kept current from the feed by rewriting only affected rows."""
     wh = _synced_graph(spark, sf_dir, export=True)
-    return wh.table("changes", "acted_in_export").select("person", "movie", "roles")
+    return feed_sync.current_table(wh, "changes", "acted_in_export").select("person", "movie", "roles")
 
 
 def dedup_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:

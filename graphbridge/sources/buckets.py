@@ -1,0 +1,117 @@
+"""A keyed Parquet table, hash-partitioned into buckets, whose updates rewrite only touched buckets.
+
+Rows live under `<path>/_bucket=<b>` with `b = pmod(xxhash64(key), buckets)`.
+The bucket count is fixed when the table is created (by default one bucket per
+shuffle partition of the creating session, so it follows the cluster's sizing)
+and is stored beside the rows in `<path>/_buckets`, which Spark's readers skip.
+Replacing the rows of some keys reads only their buckets, merges, and writes them
+back with Spark's dynamic partition overwrite, so an update costs the size of
+the buckets it touches, not of the table. A removed key leaves a tombstone row
+(`_live` false) so that a touched bucket is never empty and is always rewritten.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from graphbridge.session import shared_root
+
+BUCKET, LIVE, EPOCH = "_bucket", "_live", "_epoch"
+
+
+class BucketedTable:
+    """Rows keyed by `key` under `path`, in `buckets` hash partitions.
+
+    `buckets` applies only when the table is created; an existing table keeps
+    the count it was created with.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int | None = None):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+        self._wanted = buckets
+        self._buckets: int | None = None
+
+    def _fs_path(self, suffix: str = ""):
+        jvm = self.spark.sparkContext._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(self.path + suffix)
+        return jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+    @property
+    def buckets(self) -> int:
+        if self._buckets is None:
+            fs, meta = self._fs_path("/_buckets")
+            if fs.exists(meta):
+                jvm = self.spark.sparkContext._jvm
+                reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(meta)))
+                try:
+                    self._buckets = int(reader.readLine().strip())
+                finally:
+                    reader.close()
+            else:
+                self._buckets = self._wanted or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return self._buckets
+
+    def bucket_of(self, col: Column) -> Column:
+        return F.pmod(F.xxhash64(col), F.lit(self.buckets)).cast("int")
+
+    def exists(self) -> bool:
+        """True once `create` has finished; the count file is written after the rows."""
+        fs, meta = self._fs_path("/_buckets")
+        return fs.exists(meta)
+
+    def raw(self) -> DataFrame:
+        """Every stored row, tombstones and bookkeeping columns included."""
+        return self.spark.read.parquet(self.path)
+
+    def read(self) -> DataFrame:
+        """The live rows, without bookkeeping columns."""
+        rows = self.raw()
+        return rows.where(F.col(LIVE)).drop(BUCKET, LIVE, EPOCH)
+
+    def _write(self, rows: DataFrame) -> None:
+        (
+            rows.repartition(BUCKET)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(self.path)
+        )
+
+    def create(self, rows: DataFrame, epoch: int = -1) -> None:
+        """Write the first version: every row live."""
+        self._write(rows.withColumn(LIVE, F.lit(True)).withColumn(EPOCH, F.lit(epoch))
+                    .withColumn(BUCKET, self.bucket_of(F.col(self.key))))
+        fs, meta = self._fs_path("/_buckets")
+        out = fs.create(meta, True)
+        try:
+            out.writeBytes(f"{self.buckets}\n")
+        finally:
+            out.close()
+
+    def replace_keys(self, new_rows: DataFrame, gone: DataFrame | None = None, epoch: int = -1) -> None:
+        """Replace the rows of the keys in `new_rows` and remove the keys in `gone`.
+
+        Other keys of the touched buckets keep their rows. The merged buckets are
+        saved with `checkpoint()` before the overwrite, since Spark cannot
+        overwrite files it is still reading.
+        """
+        fresh = new_rows.withColumn(LIVE, F.lit(True))
+        if gone is not None:
+            dead = gone.select(self.key).join(new_rows.select(self.key), self.key, "left_anti")
+            fresh = fresh.unionByName(dead.withColumn(LIVE, F.lit(False)), allowMissingColumns=True)
+        fresh = fresh.withColumn(BUCKET, self.bucket_of(F.col(self.key)))
+        touched = [r[0] for r in fresh.select(BUCKET).distinct().collect()]  # at most `buckets` numbers
+        if not touched:
+            return
+        old = self.raw().where(F.col(BUCKET).isin(touched)).drop(EPOCH)
+        kept = old.join(fresh.select(self.key), self.key, "left_anti")
+        merged = kept.unionByName(fresh, allowMissingColumns=True).withColumn(EPOCH, F.lit(epoch))
+        shared_root(self.spark)
+        self._write(merged.checkpoint(eager=True))
+
+    def bucket_epochs(self) -> DataFrame:
+        """The last epoch written into each bucket: `_bucket`, `_epoch`."""
+        return self.raw().groupBy(BUCKET).agg(F.max(EPOCH).alias(EPOCH))

@@ -3,11 +3,11 @@
 The feed is read with `readStream`, one micro-batch at a time, and the query's
 checkpoint records which files were consumed, so a stopped sync resumes where it
 left off. Delivery is at least once, and changes can arrive late and out of
-order. Both are absorbed by one rule: per node or relationship id, the change
-with the greatest (committed_at, change_id) decides. The winners are kept in a
-stored table; a batch only replaces a winner with a greater change, so a
-redelivered or older change is a no-op and replaying a batch after a failure
-changes nothing.
+order. A change counts once, as its first-received copy, and per node or
+relationship id the change with the greatest (committed_at, change_id) decides,
+so arrival order does not matter. The change log and the current tables are
+bucketed on their keys; a micro-batch rewrites only the buckets it touches, and
+replaying a batch after a failure changes nothing.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphbridge.session import shared_root
+from graphbridge.sources.buckets import BUCKET, EPOCH, LIVE, BucketedTable
 from graphbridge.sources.movies import SCHEMAS
 from graphbridge.sources.warehouse import Warehouse
 
@@ -66,45 +68,52 @@ LOG_COLUMNS = ["change_id", "tx_id", "committed_at", "op", "kind", "label", "nod
                "props", "first_received_at", "deliveries"]
 
 
-def merge_change_log(wh: Warehouse, namespace: str, batch: DataFrame, epoch: int) -> DataFrame | None:
+def _table(wh: Warehouse, namespace: str, name: str, key: str, buckets: int | None = None) -> BucketedTable:
+    return BucketedTable(wh.spark, f"{wh.root}/{namespace}/{name}", key, buckets)
+
+
+def merge_change_log(
+    wh: Warehouse, namespace: str, batch: DataFrame, epoch: int, buckets: int | None = None
+) -> DataFrame | None:
     """Fold a micro-batch of the feed into `change_log`; return the changes whose first copy moved.
 
     A change is its first-received copy (ties broken by the other columns,
-    smallest first); `deliveries` counts every copy. The log records the last
-    batch it absorbed, so a batch replayed after a failure is skipped instead of
-    counted twice. Returns rows `change_id`, `new` and `old` (first copies as
-    structs, `old` null for a change first seen now), or None for a replay.
+    smallest first); `deliveries` counts every copy. The log is bucketed on
+    change_id and each batch rewrites only the buckets it touches. Every bucket
+    records the last batch it absorbed, so a batch replayed after a failure
+    skips the buckets it already wrote instead of counting them twice. Returns
+    rows `change_id`, `new` and `old` (first copies as structs, `old` null for a
+    change first seen now), saved with `checkpoint()`.
     """
+    log = _table(wh, namespace, "change_log", "change_id", buckets)
     fresh = batch.groupBy("change_id").agg(
-        F.min(F.struct(*_COPY_FIELDS)).alias("first"), F.count(F.lit(1)).alias("deliveries")
-    )
-    if not _has_table(wh, namespace, "change_log"):
-        stored = wh.replace_table(namespace, "change_log", fresh.withColumn("_epoch", F.lit(epoch)))
-        none = F.lit(None).cast(stored.schema["first"].dataType)
-        return stored.select("change_id", F.col("first").alias("new"), none.alias("old"))
-    old = wh.table(namespace, "change_log")
-    done = old.agg(F.max("_epoch")).first()[0]
-    if done is not None and done >= epoch:
-        return None
-    joined = old.select("change_id", F.col("first").alias("old"), F.col("deliveries").alias("_d")).join(
-        fresh.select("change_id", F.col("first").alias("new"), F.col("deliveries").alias("_n")), "change_id", "full_outer"
+        F.min(F.struct(*_COPY_FIELDS)).alias("new"), F.count(F.lit(1)).alias("_n")
     )
-    moved = F.col("new").isNotNull() & (F.col("old").isNull() | (F.col("new") < F.col("old")))
+    if not log.exists():
+        log.create(fresh.select("change_id", F.col("new").alias("first"), F.col("_n").alias("deliveries")), epoch)
+        none = F.lit(None).cast(fresh.schema["new"].dataType)
+        return fresh.select("change_id", "new", none.alias("old")).checkpoint(eager=True)
+    done = [r[0] for r in log.bucket_epochs().where(F.col(EPOCH) >= epoch).select(BUCKET).collect()]
+    fresh = fresh.where(~log.bucket_of(F.col("change_id")).isin(done)) if done else fresh
+    touched = [r[0] for r in fresh.select(log.bucket_of(F.col("change_id"))).distinct().collect()]
+    old = log.raw().where(F.col(BUCKET).isin(touched) & F.col(LIVE)).select(
+        "change_id", F.col("first").alias("old"), F.col("deliveries").alias("_d"))
+    joined = fresh.join(old, "change_id", "left")
+    moved = F.col("old").isNull() | (F.col("new") < F.col("old"))
     merged = joined.select(
         "change_id",
         F.when(moved, F.col("new")).otherwise(F.col("old")).alias("first"),
-        (F.coalesce("_d", F.lit(0)) + F.coalesce("_n", F.lit(0))).alias("deliveries"),
-        F.lit(epoch).alias("_epoch"),
+        (F.coalesce("_d", F.lit(0)) + F.col("_n")).alias("deliveries"),
         moved.alias("_moved"),
         F.when(moved, F.col("old")).alias("_was"),
-    )
-    stored = wh.replace_table(namespace, "change_log", merged)
-    return stored.where("_moved").select("change_id", F.col("first").alias("new"), F.col("_was").alias("old"))
+    ).checkpoint(eager=True)
+    log.replace_keys(merged.select("change_id", "first", "deliveries"), epoch=epoch)
+    return merged.where("_moved").select("change_id", F.col("first").alias("new"), F.col("_was").alias("old"))
 
 
 def change_log(wh: Warehouse, namespace: str) -> DataFrame:
     """The stored log, one row per change: its first copy's columns, first arrival and deliveries."""
-    log = wh.table(namespace, "change_log")
+    log = _table(wh, namespace, "change_log", "change_id").read()
     return log.select(
         "change_id", *[F.col(f"first.{c}").alias(c) for c in _COPY_FIELDS if c != "received_at"],
         F.col("first.received_at").alias("first_received_at"), "deliveries",
@@ -117,6 +126,7 @@ def sync_change_log(spark: SparkSession, feed: DataFrame, wh: Warehouse, namespa
     The log is the only state: it must remember every change to count
     redeliveries exactly, however late they come.
     """
+    shared_root(spark)
     wh.create_namespace(namespace)
     run_available(feed, lambda batch, epoch: merge_change_log(wh, namespace, batch, epoch), checkpoint)
     return change_log(wh, namespace)
@@ -165,7 +175,7 @@ def _recompute(wh: Warehouse, namespace: str, moved: DataFrame, kind_filter, key
         .unionByName(moved.where(F.col("old").isNotNull() & kind_filter("old")).select(F.col(f"old.{key}").alias(key)))
         .distinct()
     )
-    log = wh.table(namespace, "change_log").select("change_id", "first")
+    log = _table(wh, namespace, "change_log", "change_id").read().select("change_id", "first")
     mine = log.where(kind_filter("first")).select(F.col(f"first.{key}").alias(key), "change_id", "first")
     winners = mine.join(touched, key, "left_semi").groupBy(key).agg(
         F.max(F.struct("first.committed_at", "change_id", *[f"first.{f}" for f in fields])).alias("w")
@@ -196,12 +206,17 @@ def _rel_rows(winners: DataFrame) -> DataFrame:
 
 
 def _apply(wh: Warehouse, namespace: str, table: str, key: str, touched: DataFrame, rows: DataFrame) -> None:
-    """Replace the rows of touched ids: a winner's row, or the base row when no change names the id."""
+    """Rewrite the touched ids: a winner's row, the base row when no change names the id, or removal."""
     base = wh.table(namespace, f"base_{table}")
-    current = wh.table(namespace, table)
-    kept = current.join(touched.select(key), key, "left_anti")
     reverted = base.join(touched.where(F.col("w").isNull()).select(key), key, "left_semi")
-    wh.replace_table(namespace, table, kept.unionByName(rows).unionByName(reverted))
+    gone = touched.where(F.col("w").isNotNull() & (F.col("w.op") == "delete")).select(key)
+    _table(wh, namespace, table, key).replace_keys(rows.unionByName(reverted), gone)
+
+
+def current_table(wh: Warehouse, namespace: str, table: str) -> DataFrame:
+    """A table kept by `sync_graph`: `nodes`, `rels` or `acted_in_export`."""
+    key = {"nodes": "node_id"}.get(table, "rel_id")
+    return _table(wh, namespace, table, key).read()
 
 
 def _is(kind: str, key: str, label: str | None = None):
@@ -237,28 +252,29 @@ def sync_graph(
     graph by recomputing only the rows of relationships that changed or whose
     person or movie changed.
     """
+    shared_root(spark)
     wh.create_namespace(namespace)
-    if not _has_table(wh, namespace, "nodes"):
-        wh.replace_table(namespace, "base_nodes", base_nodes.select(*NODE_COLUMNS))
-        wh.replace_table(namespace, "nodes", wh.table(namespace, "base_nodes"))
-    if base_rels is not None and not _has_table(wh, namespace, "rels"):
-        wh.replace_table(namespace, "base_rels", base_rels.select(*REL_COLUMNS))
-        wh.replace_table(namespace, "rels", wh.table(namespace, "base_rels"))
-    if export and base_rels is not None and not _has_table(wh, namespace, "acted_in_export"):
-        nodes, rels = wh.table(namespace, "nodes"), wh.table(namespace, "rels")
-        wh.replace_table(namespace, "acted_in_export", acted_in_export(nodes, rels, keep_id=True))
+    nodes_t = _table(wh, namespace, "nodes", "node_id")
+    if not nodes_t.exists():
+        nodes_t.create(wh.replace_table(namespace, "base_nodes", base_nodes.select(*NODE_COLUMNS)))
+    rels_t = _table(wh, namespace, "rels", "rel_id")
+    if base_rels is not None and not rels_t.exists():
+        rels_t.create(wh.replace_table(namespace, "base_rels", base_rels.select(*REL_COLUMNS)))
+    export_t = _table(wh, namespace, "acted_in_export", "rel_id")
+    if export and base_rels is not None and not export_t.exists():
+        export_t.create(acted_in_export(nodes_t.read(), rels_t.read(), keep_id=True))
 
     def handle(batch: DataFrame, epoch: int) -> None:
         moved = merge_change_log(wh, namespace, batch, epoch)
         if moved is None:
             return
         nodes_w = _recompute(wh, namespace, moved, _is("node", "node_id"), "node_id", ["op", "label", "props"])
-        nodes_w = wh.replace_table(namespace, "_touched_nodes", nodes_w)
+        nodes_w = nodes_w.checkpoint(eager=True)
         _apply(wh, namespace, "nodes", "node_id", nodes_w, _node_rows(nodes_w.where(F.col("w").isNotNull())))
         if base_rels is not None:
             rels_w = _recompute(wh, namespace, moved, _is("relationship", "rel_id", rel_label), "rel_id",
                                 ["op", "start_id", "end_id", "props"])
-            rels_w = wh.replace_table(namespace, "_touched_rels", rels_w)
+            rels_w = rels_w.checkpoint(eager=True)
             _apply(wh, namespace, "rels", "rel_id", rels_w, _rel_rows(rels_w.where(F.col("w").isNotNull())))
             if export:
                 _refresh_export(wh, namespace, nodes_w.select("node_id"), rels_w.select("rel_id"))
@@ -267,13 +283,13 @@ def sync_graph(
 
 
 def _refresh_export(wh: Warehouse, namespace: str, changed_nodes: DataFrame, changed_rels: DataFrame) -> None:
-    nodes, rels = wh.table(namespace, "nodes"), wh.table(namespace, "rels")
+    nodes, rels = current_table(wh, namespace, "nodes"), current_table(wh, namespace, "rels")
     by_person = rels.join(changed_nodes.withColumnRenamed("node_id", "person_id"), "person_id", "left_semi")
     by_movie = rels.join(changed_nodes.withColumnRenamed("node_id", "movie_id"), "movie_id", "left_semi")
     touched = changed_rels.unionByName(by_person.select("rel_id")).unionByName(by_movie.select("rel_id")).distinct()
+    touched = touched.checkpoint(eager=True)
     fresh = acted_in_export(nodes, rels.join(touched, "rel_id", "left_semi"), keep_id=True)
-    kept = wh.table(namespace, "acted_in_export").join(touched, "rel_id", "left_anti")
-    wh.replace_table(namespace, "acted_in_export", kept.unionByName(fresh))
+    _table(wh, namespace, "acted_in_export", "rel_id").replace_keys(fresh, gone=touched)
 
 
 def present_rels(nodes: DataFrame, rels: DataFrame) -> DataFrame:
