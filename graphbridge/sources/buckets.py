@@ -2,8 +2,10 @@
 
 Rows live under `<path>/_bucket=<b>` with `b = pmod(xxhash64(key), buckets)`.
 The bucket count is fixed when the table is created (by default one bucket per
-shuffle partition of the creating session, so it follows the cluster's sizing)
-and is stored beside the rows in `<path>/_buckets`, which Spark's readers skip.
+shuffle partition of the creating session, so it follows the cluster's sizing,
+but never more than the input splits of the first rows, so a small table is not
+cut into many small files) and is stored beside the rows in `<path>/_buckets`,
+which Spark's readers skip.
 Replacing the rows of some keys reads only their buckets, merges, and writes them
 back with Spark's dynamic partition overwrite, so an update costs the size of
 the buckets it touches, not of the table. A removed key leaves a tombstone row
@@ -80,8 +82,13 @@ class BucketedTable:
             .parquet(self.path)
         )
 
-    def create(self, rows: DataFrame, epoch: int = -1) -> None:
-        """Write the first version: every row live."""
+    def create(self, rows: DataFrame, epoch: int = -1, splits: int | None = None) -> None:
+        """Write the first version: every row live.
+
+        `splits` (the input splits of `rows`, when known) caps the default count.
+        """
+        if self._buckets is None and self._wanted is None and splits:
+            self._buckets = max(1, min(splits, int(self.spark.conf.get("spark.sql.shuffle.partitions"))))
         self._write(rows.withColumn(LIVE, F.lit(True)).withColumn(EPOCH, F.lit(epoch))
                     .withColumn(BUCKET, self.bucket_of(F.col(self.key))))
         fs, meta = self._fs_path("/_buckets")

@@ -256,11 +256,13 @@ def sync_graph(
     wh.create_namespace(namespace)
     nodes_t = _table(wh, namespace, "nodes", "node_id")
     if not nodes_t.exists():
-        nodes_t.create(wh.replace_table(namespace, "base_nodes", base_nodes.select(*NODE_COLUMNS)))
+        stored = wh.replace_table(namespace, "base_nodes", base_nodes.select(*NODE_COLUMNS))
+        nodes_t.create(stored, splits=stored.rdd.getNumPartitions())  # a plain scan: no job runs
     rels_t = _table(wh, namespace, "rels", "rel_id")
     if base_rels is not None and not rels_t.exists():
-        rels_t.create(wh.replace_table(namespace, "base_rels", base_rels.select(*REL_COLUMNS)))
-    export_t = _table(wh, namespace, "acted_in_export", "rel_id")
+        stored = wh.replace_table(namespace, "base_rels", base_rels.select(*REL_COLUMNS))
+        rels_t.create(stored, splits=stored.rdd.getNumPartitions())
+    export_t = _table(wh, namespace, "acted_in_export", "rel_id", rels_t.buckets if base_rels is not None else None)
     if export and base_rels is not None and not export_t.exists():
         export_t.create(acted_in_export(nodes_t.read(), rels_t.read(), keep_id=True))
 
