@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphbridge.llm import chat, exact_dedup, packing, quality, token_codes, token_counts
+from graphbridge.llm import chat, exact_dedup, packing, quality, simhash, token_codes, token_counts
 from graphbridge.session import fresh_path
 
 
@@ -74,3 +74,9 @@ def formatted_digests(spark: SparkSession, turns: DataFrame) -> DataFrame:
         "conv_id", F.size("turns").cast("long").alias("n_turns"), exact_dedup.sha256_of(told).alias("turns_sha256"),
         F.char_length("loss").cast("long").alias("loss_chars"), exact_dedup.sha256_of(F.col("loss")).alias("loss_sha256"), "formatted_chars",
     )
+
+
+def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint in hex and the smallest doc_id of its near-duplicates."""
+    found = simhash.near_duplicates(_table(spark, sf_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
