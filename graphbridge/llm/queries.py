@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphbridge.llm import chat, exact_dedup, packing, quality, simhash, token_codes, token_counts
+from graphbridge.llm import chat, decontamination, exact_dedup, ngram_trie, packing, quality, simhash, token_codes, token_counts
 from graphbridge.session import fresh_path
 
 
@@ -80,3 +80,18 @@ def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint in hex and the smallest doc_id of its near-duplicates."""
     found = simhash.near_duplicates(_table(spark, sf_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every pair of a document and a benchmark item whose word shingles it holds by four fifths or more."""
+    found = decontamination.find_contained(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+    return found.select("doc_id", "item_id", "shared", "item_shingles", "containment")
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log10 probability of every whole text under a trigram model that never saw a seventh of them."""
+    docs = _table(spark, sf_dir, "documents")
+    held_out = _fold("doc_id", 7) == 2
+    model = ngram_trie.train(docs.where(~held_out))
+    scored = ngram_trie.score_texts(docs, model, keep=[F.col("doc_id"), held_out.alias("held_out")])
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")

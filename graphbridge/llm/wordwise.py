@@ -8,63 +8,83 @@ import numpy as np
 
 
 class WordwiseTokenizer:
-    """Token ids (and character spans) of whole texts from a `tokenizers` file.
+    """Token ids (or character spans) of whole texts from a `tokenizers` file.
 
-    For vocabularies whose pre-tokenizer never joins text across a single space
-    between two words, as byte-level and word-end BPE do. Each word is encoded with
-    the space before it by the library and remembered; a text with any other white
-    space around its single spaces is encoded whole. `limit` bounds the remembered
-    words. Control strings of the vocabulary inside a text are ordinary text.
+    For vocabularies whose pre-tokenizer never joins text across a single space or
+    line break between two words, nor across the end of a word before full stops and
+    commas, as byte-level and word-end BPE do. The library encodes each such piece,
+    with the space before it, and its tokens are remembered. A text with any other
+    white space is encoded whole. `limit` bounds what is remembered. Control strings
+    of the vocabulary inside a text are ordinary text.
     """
 
-    def __init__(self, path: str, spans: bool = False, limit: int = 400_000):
+    def __init__(self, path: str, spans: bool = False, limit: int = 500_000):
         from tokenizers import Tokenizer
 
         self.model = Tokenizer.from_file(path)
         self.model.encode_special_tokens = True
         self.spans, self.limit = spans, limit
-        self.known: dict[str, bytes | None] = {}
-
-    def _pack(self, encoding) -> bytes:
-        if self.spans:
-            return np.array(encoding.offsets, "<i4").reshape(-1, 2).tobytes()
-        return np.array(encoding.ids, "<u4").tobytes()
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode the words of one text that aren't known; forget all others where the limit is reached."""
-        todo = list({w for w in words if w not in self.known})
-        if len(self.known) + len(todo) > self.limit:
-            self.known.clear()
-            todo = list(set(words))
-        for word, encoding in zip(todo, self.model.encode_batch([" " + w for w in todo], add_special_tokens=False)):
-            odd = not word or word[0].isspace() or word[-1].isspace()
-            self.known[word] = None if odd else self._pack(encoding)
+        self.words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+
+    def _encode(self, text: str) -> bytes:
+        encoding = self.model.encode(text, add_special_tokens=False)
+        return np.array(encoding.offsets if self.spans else encoding.ids, "<i4" if self.spans else "<u4").tobytes()
+
+    def _piece(self, text: str, at: int) -> bytes:
+        packed = self.pieces.get(text)
+        if packed is None:
+            if len(self.pieces) >= self.limit:
+                self.pieces.clear()
+            packed = self.pieces[text] = self._encode(text)
+        if at and self.spans:
+            packed = (np.frombuffer(packed, "<i4") + np.int32(at)).tobytes()
+        return packed
+
+    def _between_spaces(self, text: str) -> bytes | None:
+        """Tokens of a word with the space before it; None where other white space touches it."""
+        parts, at = [], 0
+        for line in text.split("\n"):
+            if not line or line[-1].isspace() or line[at == 0 and line[0] == " "].isspace():
+                return None
+            if at:
+                parts.append(self._piece("\n", at - 1))
+            body = line.rstrip(".,")
+            if body and len(body) < len(line) and body[-1].isalpha():
+                parts += [self._piece(body, at), self._piece(line[len(body) :], at + len(body))]
+            else:
+                parts.append(self._piece(line, at))
+            at += len(line) + 1
+        return b"".join(parts)
 
     def _packed(self, text: str) -> tuple[list[bytes], list[str]] | None:
-        """The packed tokens of the first word and of every later one, or None for odd spacing."""
+        """The tokens of each word and the words, or None where the text has to be encoded whole."""
         words = text.split(" ")
-        if not words[0] or words[0][-1].isspace():
-            return None
-        known = self.known
-        parts = [known.get(w, 0) for w in words[1:]]
-        if 0 in parts:
-            self._learn(words[1:])
-            parts = [self.known[w] for w in words[1:]]
-        if None in parts:
+        parts = list(map(self.words.get, words))
+        parts[0] = self._between_spaces(words[0])
+        if parts[0] is None:
             return None
-        return [self._pack(self.model.encode(words[0], add_special_tokens=False)), *parts], words
+        for i in [i for i, part in enumerate(parts) if part is None]:
+            packed = self._between_spaces(" " + words[i])
+            if packed is None:
+                return None
+            parts[i] = packed
+            if "\n" not in words[i]:
+                if len(self.words) >= self.limit:
+                    self.words.clear()
+                self.words[words[i]] = packed
+        return parts, words
 
     def ids(self, text: str) -> np.ndarray:
         """All token ids of `text` as little-endian unsigned 32-bit integers."""
         found = self._packed(text)
-        packed = b"".join(found[0]) if found else self._pack(self.model.encode(text, add_special_tokens=False))
-        return np.frombuffer(packed, "<u4")
+        return np.frombuffer(b"".join(found[0]) if found else self._encode(text), "<u4")
 
     def token_spans(self, text: str) -> np.ndarray:
         """(start, end) of every token in characters of `text`, as an array of two columns."""
         found = self._packed(text)
         if not found:
-            return np.frombuffer(self._pack(self.model.encode(text, add_special_tokens=False)), "<i4").reshape(-1, 2)
+            return np.frombuffer(self._encode(text), "<i4").reshape(-1, 2)
         parts, words = found
         size = np.fromiter(map(len, words), np.int64, len(words))
         starts = np.cumsum(size + 1) - size - 2  # where the space before each word stands
