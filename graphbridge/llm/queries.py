@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphbridge.llm import chat, decontamination, exact_dedup, ngram_trie, packing, quality, simhash, token_codes, token_counts
+from graphbridge.llm import chat, decontamination, exact_dedup, ngram_trie, packing, quality, repeats, simhash, token_codes, token_counts
 from graphbridge.session import fresh_path
 
 
@@ -95,3 +95,9 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = ngram_trie.train(docs.where(~held_out))
     scored = ngram_trie.score_texts(docs, model, keep=[F.col("doc_id"), held_out.alias("held_out")])
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur more than once."""
+    cut = repeats.remove_repeats(_table(spark, sf_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
