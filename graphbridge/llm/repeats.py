@@ -142,10 +142,12 @@ def _digests(data: bytes, found: tuple[np.ndarray, ...], length: int) -> np.ndar
 
 def _neighbours(parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order of the rows of `parts` (bytes), and how many bytes each has in common with the one before."""
-    blocks = parts.view(">u8").astype(np.uint64)
-    _, ranks = np.unique(blocks, return_inverse=True)
-    text = np.ones((len(parts), blocks.shape[1] + 1), np.int64)
-    text[:, :-1] = ranks.reshape(blocks.shape) + 2
+    ranks = np.unique(parts.view(">u8").astype(np.uint64), return_inverse=True)[1].reshape(len(parts), -1)
+    for _ in range(2):  # symbols of 32 bytes: pairs of neighbouring ranks keep the order of their bytes
+        pairs = ranks[:, ::2] * (int(ranks.max(initial=0)) + 1) + ranks[:, 1::2]
+        ranks = np.unique(pairs, return_inverse=True)[1].reshape(pairs.shape)
+    text = np.ones((len(parts), ranks.shape[1] + 1), np.int64)
+    text[:, :-1] = ranks + 2
     order = np.array(suffix_array([*text.ravel().tolist(), 0]))
     rows = order[(order % text.shape[1] == 0) & (order < text.size)] // text.shape[1]
     same = parts[rows[1:]] == parts[rows[:-1]]
@@ -156,7 +158,7 @@ def _neighbours(parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def repeated_windows(texts: list[bytes], anchors: np.ndarray, copies: np.ndarray, length: int) -> np.ndarray:
     """For each stretch and window in it whether the window also starts anywhere else; anchors must agree."""
     span = length - GRAM + 1
-    after, before = -(-length // 8) * 8, -(-span // 8) * 8
+    after, before = -(-length // 32) * 32, -(-span // 32) * 32
     right, left = np.zeros((len(texts), after), np.uint8), np.zeros((len(texts), before), np.uint8)
     for i, (text, place) in enumerate(zip(texts, anchors.tolist())):
         data = np.frombuffer(text, np.uint8)
@@ -200,12 +202,15 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
 
     def list_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            parts: list[tuple[np.ndarray, ...]] = []
             for source, data in zip(batch.column(0), batch.column(1)):
                 data = data.as_py()
                 found = stretches(data, length)
                 if len(found[0]):
-                    pairs, n = np.unique(np.stack([found[3], _digests(data, found, length)]), axis=1, return_counts=True)
-                    yield pa.record_batch([pa.array(np.full(len(n), source.as_py())), pa.array(pairs[0]), pa.array(pairs[1]), pa.array(n)], names=["source", "anchor", "digest", "n"])
+                    digests, at, n = np.unique(_digests(data, found, length), return_index=True, return_counts=True)
+                    parts.append((np.full(len(n), source.as_py()), found[3][at], digests, n))
+            if parts:
+                yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*parts)], names=["source", "anchor", "digest", "n"])
 
     listed = rows.select("source", "data").mapInArrow(list_stretches, "source long, anchor long, digest long, n long")
     listed.write.parquet(f"{folder}/listed")
