@@ -691,7 +691,7 @@ def approx_degree_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sample_acted_in(spark: SparkSession, sf_dir: str, seed: int = 42) -> DataFrame:
     """A one-percent Bernoulli sample of ACTED_IN relationships."""
     acted = movie_table(spark, sf_dir, "acted_in_rels").select("rel_id", "person_id", "movie_id", "roles")
-    return approx.bernoulli_sample(acted, 0.01, seed)
+    return approx.bernoulli_sample(acted, 0.01, seed, "rel_id")
 
 
 def approx_top_roles(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -709,7 +709,7 @@ def approx_co_actor_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- change feed
 def _feed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return feed_sync.read_stream(spark, sf_dir, feed_sync.FEED_SCHEMA, "graph_changes.parquet")
+    return feed_sync.table_stream(spark, sf_dir, "graph_changes", feed_sync.FEED_SCHEMA)
 
 
 def _change_log(spark: SparkSession, sf_dir: str) -> tuple[Warehouse, DataFrame]:
@@ -728,10 +728,8 @@ def base_acted_in(spark: SparkSession, sf_dir: str) -> DataFrame:
     return movie_table(spark, sf_dir, "acted_in_rels").select(*feed_sync.REL_COLUMNS)
 
 
-def sync_nodes_from(spark: SparkSession, sf_dir: str, feed_folder: str, feed_glob: str | None, wh: Warehouse,
-                    checkpoint: str) -> DataFrame:
-    """Apply the feed in `feed_folder` to the base nodes; can be called again to resume."""
-    feed = feed_sync.read_stream(spark, feed_folder, feed_sync.FEED_SCHEMA, feed_glob)
+def sync_nodes_from(spark: SparkSession, sf_dir: str, feed: DataFrame, wh: Warehouse, checkpoint: str) -> DataFrame:
+    """Apply a streamed feed to the base nodes; can be called again to resume."""
     feed_sync.sync_graph(spark, feed, base_nodes(spark, sf_dir), None, wh, "changes", checkpoint)
     return feed_sync.current_table(wh, "changes", "nodes")
 
@@ -739,7 +737,7 @@ def sync_nodes_from(spark: SparkSession, sf_dir: str, feed_folder: str, feed_glo
 def apply_node_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Current Person and Movie nodes after applying the change feed as a stream."""
     wh = _wh(spark, "changes")
-    return sync_nodes_from(spark, sf_dir, sf_dir, "graph_changes.parquet", wh, f"{wh.root}/_stream/nodes")
+    return sync_nodes_from(spark, sf_dir, _feed(spark, sf_dir), wh, f"{wh.root}/_stream/nodes")
 
 
 def _synced_graph(spark: SparkSession, sf_dir: str, export: bool = False) -> Warehouse:
@@ -791,7 +789,7 @@ def transaction_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_person_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
     """person_rows streamed into the Person nodes; an older load arriving late never wins."""
     wh = _wh(spark, "loads")
-    loads = feed_sync.read_stream(spark, sf_dir, SCHEMAS["person_rows"], "person_rows.parquet")
+    loads = feed_sync.table_stream(spark, sf_dir, "person_rows", SCHEMAS["person_rows"])
     persons = movie_table(spark, sf_dir, "person_nodes").select("node_id", "name", "born")
     load_sync.sync_keyed_loads(spark, loads, persons, "name", ["loaded_at"], wh, "loads", f"{wh.root}/_stream/loads")
     return wh.table("loads", "nodes").select("name", "born", "country", "existed")

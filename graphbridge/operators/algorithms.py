@@ -89,8 +89,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             .write.parquet(f"{folder}/{round_no}")
         labels = spark.read.parquet(f"{folder}/{round_no}")
         if moved.get["n"] == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"components were not complete after {max_rounds} rounds")
 
 
 def pagerank(
@@ -157,10 +157,10 @@ def pagerank(
         ranks = spark.read.parquet(f"{folder}/{round_no}")
         dangling = stats.get["dangling"] or 0.0
         if stats.get["change"] is not None and stats.get["change"] < tolerance:
-            break
+            return ranks.select(ID, "score")
         if round_no % extrapolate_every == extrapolate_every - 2:
             ranks, dangling = _extrapolate(spark, folder, round_no, damping)
-    return ranks.select(ID, "score")
+    raise RuntimeError(f"PageRank had not converged after {max_rounds} rounds")
 
 
 def _extrapolate(spark, folder: str, round_no: int, damping: float):

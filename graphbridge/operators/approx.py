@@ -6,9 +6,8 @@ so no group is ever gathered whole.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,50 +30,30 @@ def approx_quantiles(values: DataFrame, column: str, quantiles: Sequence[float],
     return est.select(F.explode(rows).alias("_r")).select(F.col("_r.q").alias("q"), F.col("_r.v").alias(column))
 
 
-def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Keep each row independently with probability `fraction`; the same seed gives the same sample."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+def bernoulli_sample(df: DataFrame, fraction: float, seed: int, key: str) -> DataFrame:
+    """Keep each row with probability `fraction`, decided by a hash of its `key` and the seed.
 
-
-def _local_summary(counters: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = None
-        for batch in batches:
-            part = batch["item"].value_counts()
-            counts = part if counts is None else counts.add(part, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        counts = counts.sort_values(ascending=False)
-        # Misra-Gries summary of this task's items: subtracting the (k+1)-th
-        # largest count bounds the undercount of any item by n_task / (k + 1).
-        floor = counts.iloc[counters] if len(counts) > counters else 0
-        kept = counts.iloc[:counters] - floor
-        kept = kept[kept > 0]
-        yield pd.DataFrame({"item": kept.index.astype(object), "count": kept.values.astype("int64")})
-
-    return summarise
+    The same seed gives the same sample however the table is split into tasks.
+    """
+    return df.where(F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(1 << 30)) < F.lit(round(fraction * (1 << 30))))
 
 
 def heavy_hitters(items: DataFrame, column: str, support: float, counters: int = 4000) -> DataFrame:
     """Items occurring in more than `support` of all non-null rows, with their counts.
 
-    Each task summarises its rows into at most `counters` Misra-Gries counters,
-    so only that many rows per task cross the shuffle, however many distinct
-    items exist. Summed summaries undercount any item by at most T/(counters+1),
-    so every item above `support` * T survives as a candidate. The candidates,
-    at most 1/(support - 1/(counters+1)) of them, are then counted exactly with a
-    broadcast semi-join. Columns: `column`, `count`, `total`.
+    `approx_top_k` keeps at most `counters` counters per task and merges them, so
+    however many distinct items exist, only summaries move. Its error is a small
+    share of 1 / `counters`, so the top 2 / `support` items hold every wanted one; they
+    are then counted exactly with a broadcast semi-join. Columns: `column`, `count`,
+    `total`.
     """
+    wanted = int(2 / support) + 1
+    if wanted * 4 > counters:
+        raise ValueError(f"support {support} needs at least {wanted * 4} counters")
     values = items.select(F.col(column).alias("item")).where(F.col("item").isNotNull())
     total = values.count()  # one number
-    summaries = values.mapInPandas(_local_summary(counters), "item string, count long")
-    margin = 1.0 / (counters + 1)
-    candidates = (
-        summaries.groupBy("item")
-        .agg(F.sum("count").alias("approx"))
-        .where(F.col("approx") >= F.lit((support - margin) * total))
-        .select("item")
-    )
+    top = values.agg(F.expr(f"approx_top_k(item, {wanted}, {counters})").alias("top"))
+    candidates = top.select(F.explode("top.item").alias("item"))
     exact = (
         values.join(F.broadcast(candidates), "item", "left_semi")
         .groupBy("item")

@@ -159,6 +159,8 @@ def _merge_by_key(
         if new_id is not None:
             old = old.select(F.lit(None).cast(best.schema[keys[0]].dataType if len(keys) == 1 else
                                               best.select(F.struct(*keys)).schema[0].dataType).alias(ID), *old.columns)
+    if existed_flag:
+        old = old.drop(EXISTED)
     on = F.lit(True)
     for k in keys:
         on = on & (F.col(k) == F.col(f"_bk_{k}"))

@@ -150,8 +150,8 @@ class Warehouse:
 
     # -- reads ------------------------------------------------------------
     def table(self, namespace: str, name: str) -> DataFrame:
-        """Current rows of `namespace.name`, read through the catalog."""
-        return self.spark.table(f"{_quote(namespace)}.{_quote(name)}")
+        """Current rows of `namespace.name`, found in this warehouse's history, whoever wrote them."""
+        return self.spark.read.parquet(self.current_path(namespace, name))
 
     def current_path(self, namespace: str, name: str) -> str:
         known = self._known(namespace)

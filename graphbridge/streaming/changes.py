@@ -42,6 +42,18 @@ def read_stream(
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, folder: str, name: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The table `<folder>/<name>.parquet` as a stream, be it one file or a folder of files.
+
+    Spark streams folders only, so a single file is read from its parent by name.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}.parquet")
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if store.getFileStatus(path).isDirectory():
+        return read_stream(spark, f"{folder}/{name}.parquet", schema, None, max_files_per_trigger)
+    return read_stream(spark, folder, schema, f"{name}.parquet", max_files_per_trigger)
+
+
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> None:
     """Process everything available now, batch by batch, then stop; progress is saved at `checkpoint`."""
     query = (
@@ -83,16 +95,20 @@ def merge_change_log(
     records the last batch it absorbed, so a batch replayed after a failure
     skips the buckets it already wrote instead of counting them twice. Returns
     rows `change_id`, `new` and `old` (first copies as structs, `old` null for a
-    change first seen now), saved with `checkpoint()`.
+    change first seen now). They are stored before the log is touched, so a
+    replayed batch reports the same changes even where the log already holds them.
     """
+    report = f"{wh.root}/{namespace}/change_log_moved/{epoch}"
+    reported = wh._exists(f"{report}/_SUCCESS")
     log = _table(wh, namespace, "change_log", "change_id", buckets)
     fresh = batch.groupBy("change_id").agg(
         F.min(F.struct(*_COPY_FIELDS)).alias("new"), F.count(F.lit(1)).alias("_n")
     )
     if not log.exists():
-        log.create(fresh.select("change_id", F.col("new").alias("first"), F.col("_n").alias("deliveries")), epoch)
         none = F.lit(None).cast(fresh.schema["new"].dataType)
-        return fresh.select("change_id", "new", none.alias("old")).checkpoint(eager=True)
+        fresh.select("change_id", "new", none.alias("old")).write.mode("overwrite").parquet(report)
+        log.create(fresh.select("change_id", F.col("new").alias("first"), F.col("_n").alias("deliveries")), epoch)
+        return wh.spark.read.parquet(report)
     done = [r[0] for r in log.bucket_epochs().where(F.col(EPOCH) >= epoch).select(BUCKET).collect()]
     fresh = fresh.where(~log.bucket_of(F.col("change_id")).isin(done)) if done else fresh
     touched = [r[0] for r in fresh.select(log.bucket_of(F.col("change_id"))).distinct().collect()]
@@ -107,8 +123,11 @@ def merge_change_log(
         moved.alias("_moved"),
         F.when(moved, F.col("old")).alias("_was"),
     ).checkpoint(eager=True)
+    if not reported:
+        moved_now = merged.where("_moved").select("change_id", F.col("first").alias("new"), F.col("_was").alias("old"))
+        moved_now.write.mode("overwrite").parquet(report)
     log.replace_keys(merged.select("change_id", "first", "deliveries"), epoch=epoch)
-    return merged.where("_moved").select("change_id", F.col("first").alias("new"), F.col("_was").alias("old"))
+    return wh.spark.read.parquet(report)
 
 
 def change_log(wh: Warehouse, namespace: str) -> DataFrame:
@@ -142,7 +161,8 @@ def late_changes(log: DataFrame, limit_seconds: int = 3600) -> DataFrame:
 
 def hourly_counts(log: DataFrame, limit_seconds: int = 3600) -> DataFrame:
     """On-time changes per UTC hour of commit, label and op: `window_start`, `label`, `op`, `n`."""
-    on_time = log.join(late_changes(log, limit_seconds).select("change_id"), "change_id", "left_anti")
+    late = F.unix_micros("first_received_at") - F.unix_micros("committed_at") > F.lit(limit_seconds * 1_000_000)
+    on_time = log.where(~F.coalesce(late, F.lit(False)))
     return on_time.groupBy(F.window("committed_at", "1 hour").start.alias("window_start"), "label", "op").agg(
         F.count(F.lit(1)).alias("n")
     )
