@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -14,7 +15,8 @@ class WordwiseTokenizer:
     line break between two words, nor across the end of a word before full stops and
     commas, as byte-level and word-end BPE do. The library encodes each such piece,
     with the space before it, and its tokens are remembered. A text with any other
-    white space is encoded whole. `limit` bounds what is remembered. Control strings
+    white space is encoded whole. A run of ASCII letters has to be one word of the
+    pre-tokenizer: it goes to the merges of the vocabulary directly. `limit` bounds what is remembered. Control strings
     of the vocabulary inside a text are ordinary text.
     """
 
@@ -26,10 +28,19 @@ class WordwiseTokenizer:
         self.spans, self.limit = spans, limit
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
+        self.merges, normalizer = self.model.model, self.model.normalizer
+        self.lower = normalizer is not None and normalizer.normalize_str("A") == "a"
+        self.before = self.model.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]  # how a leading space is written
 
     def _encode(self, text: str) -> bytes:
-        encoding = self.model.encode(text, add_special_tokens=False)
-        return np.array(encoding.offsets if self.spans else encoding.ids, "<i4" if self.spans else "<u4").tobytes()
+        if self.spans:
+            return np.array(self.model.encode(text, add_special_tokens=False).offsets, "<i4").tobytes()
+        if text.isascii() and text[:1] == " " and text[1:].isalpha():
+            word = text[1:].lower() if self.lower else text[1:]
+            ids = [token.id for token in self.merges.tokenize(self.before + word)]
+        else:
+            ids = self.model.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _piece(self, text: str, at: int) -> bytes:
         packed = self.pieces.get(text)
@@ -65,7 +76,8 @@ class WordwiseTokenizer:
         if parts[0] is None:
             return None
         for i in [i for i, part in enumerate(parts) if part is None]:
-            packed = self._between_spaces(" " + words[i])
+            word = " " + words[i]
+            packed = self._piece(word, 0) if words[i].isalpha() else self._between_spaces(word)
             if packed is None:
                 return None
             parts[i] = packed
