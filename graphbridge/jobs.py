@@ -302,6 +302,12 @@ def match_acted_in(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def match_directed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """(p:Person)-[:DIRECTED]->(m:Movie) with the endpoints' properties only, one row per relationship."""
+    m = patterns.match_endpoints(movie_graph(spark, sf_dir), PERSON, DIRECTED, MOVIE)
+    return m.select(F.col("s_name").alias("person"), F.col("t_title").alias("movie"))
+
+
 def lookup_edge(
     spark: SparkSession, sf_dir: str, person: str | None = "Uncredited Ensemble", movie: str | None = "Ghost Lantern"
 ) -> DataFrame:
@@ -542,6 +548,15 @@ def reconcile_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return verify.diff_rows(wh.table(EXPORT_NS, "acted_in"), _copy_acted_in(copy), ["person", "movie", "roles"])
 
 
+def reconcile_graph_properties(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each node property that the round-trip copy changed or lost, with both values."""
+    _, _, copy = _round_trip(spark, sf_dir)
+    g = movie_graph(spark, sf_dir)
+    persons = verify.compare_nodes(g.node(PERSON), copy.node("PersonRT"), PERSON, "name", ["born"])
+    movies = verify.compare_nodes(g.node(MOVIE), copy.node("MovieRT"), MOVIE, "title", ["released", "tagline"])
+    return persons.unionByName(movies).withColumnRenamed(ID, "node_id")
+
+
 # ---------------------------------------------------------------- analytics
 def cast_size_per_movie(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per movie: distinct actors and acting credits, zeros for movies without cast."""

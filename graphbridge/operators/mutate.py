@@ -2,13 +2,14 @@
 
 Deletes are `left_anti` joins, upserts are a per-key reduction followed by joins.
 Nothing is collected; the only driver-side value is the largest existing id when
-a label with numeric ids gains new nodes.
+a label or type with numeric ids gains new rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,9 +56,9 @@ def detach_delete(g: Graph, label: str | None = None, where: Column | None = Non
             {lb: df.limit(0) for lb, df in g.nodes.items()}, {k: df.limit(0) for k, df in g.edges.items()}
         )
     nodes = g.node(label)
-    doomed = nodes if where is None else nodes.where(where)
-    out = g.with_nodes(label, nodes.join(doomed.select(ID), ID, "left_anti"))
-    ids = doomed.select(ID)
+    hit = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
+    out = g.with_nodes(label, nodes.where(~hit))
+    ids = nodes.where(hit).select(ID)
     for kind, edges in g.edges.items():
         if kind.source == label:
             edges = edges.join(ids.withColumnRenamed(ID, SRC), SRC, "left_anti")
@@ -121,8 +122,17 @@ def resolve_endpoints(
 
 
 # -- upserts ------------------------------------------------------------
-def _new_id(old: DataFrame | None, best: DataFrame, keys: Sequence[str]) -> Column:
-    """The id of a node the batch adds: its key when ids are keys, else a fresh number above the largest id."""
+def _fresh_numbers(tables: Iterable[DataFrame], id_type: T.DataType) -> Column:
+    """New ids above the largest number that any of the tables uses as an id."""
+    numbered = [df for df in tables if ID in df.columns and isinstance(df.schema[ID].dataType, T.IntegralType)]
+    tops = reduce(DataFrame.unionByName, [df.agg(F.max(ID).cast("long").alias("top")) for df in numbered])
+    top = tops.agg(F.max("top")).first()[0] or 0  # one number
+    # Unique within the run; the caller stores the result, which fixes the ids.
+    return (F.lit(top + 1) + F.monotonically_increasing_id()).cast(id_type)
+
+
+def _new_id(g: Graph, old: DataFrame | None, best: DataFrame, keys: Sequence[str]) -> Column:
+    """The id of a node the batch adds: its key when ids are keys, else a number that no label uses."""
     key_type = best.schema[keys[0]].dataType if len(keys) == 1 else None
     id_type = old.schema[ID].dataType if old is not None else None
     key = F.col(f"_bk_{keys[0]}") if len(keys) == 1 else F.struct(*[F.col(f"_bk_{k}").alias(k) for k in keys])
@@ -130,9 +140,7 @@ def _new_id(old: DataFrame | None, best: DataFrame, keys: Sequence[str]) -> Colu
         return key
     if not isinstance(id_type, T.IntegralType):
         raise TypeError(f"cannot number new nodes with id type {id_type.simpleString()}")
-    top = old.agg(F.max(ID)).first()[0] or 0  # one number
-    # Unique within the run; the caller stores the result, which fixes the ids.
-    return (F.lit(top + 1) + F.monotonically_increasing_id()).cast(id_type)
+    return _fresh_numbers(g.nodes.values(), id_type)
 
 
 def _merge_by_key(
@@ -205,7 +213,7 @@ def upsert_nodes(
     best = greatest_per_key(batch, keys, order_by).drop(*order_by)
     props = [c for c in best.columns if c not in keys]
     old = g.nodes.get(label)
-    merged = _merge_by_key(old, best, keys, props, _new_id(old, best, keys), True, existed_flag)
+    merged = _merge_by_key(old, best, keys, props, _new_id(g, old, best, keys), True, existed_flag)
     return g.with_nodes(label, merged)
 
 
@@ -232,12 +240,15 @@ def upsert_edges(
     then by the properties. With `update_existing`, every existing edge of a batch
     pair, parallel ones included, takes the batch properties, nulls included;
     otherwise existing edges stay unchanged. A batch pair without an edge gets
-    exactly one new edge (with a null `_id`). Repeating the same batch changes nothing.
+    exactly one new edge, numbered above all edges where the type has numeric ids.
+    Repeating the same batch changes nothing.
     """
     props = list(properties if properties is not None else [c for c in resolved.columns if c not in (SRC, DST)])
     best = greatest_per_key(resolved.select(SRC, DST, *order_by, *props), [SRC, DST], order_by).drop(*order_by)
     old = g.edges.get(kind)
-    merged = _merge_by_key(old, best, [SRC, DST], props, None, update_existing, existed_flag)
+    numbered = old is not None and ID in old.columns and isinstance(old.schema[ID].dataType, T.IntegralType)
+    new_id = _fresh_numbers(g.edges.values(), old.schema[ID].dataType) if numbered else None
+    merged = _merge_by_key(old, best, [SRC, DST], props, new_id, update_existing, existed_flag)
     return g.with_edges(kind, merged)
 
 

@@ -119,8 +119,9 @@ def import_graph(
     Node tables are upserted by key (latest `order_by` wins, then the greatest
     other columns); rows with a null key are rejected. The nodes are stored
     before any edge is resolved. Edge rows resolve to existing nodes by key and
-    merge one per node pair; rows with a null or unknown endpoint are rejected
-    and, with `quarantine_namespace`, written there as `rejected_<table>`.
+    merge one per node pair; rows with a null or unknown endpoint are rejected.
+    With `quarantine_namespace`, rejected rows are written there with their reason
+    as `rejected_<table>`.
     Running it again, or again after stopping between phases, leaves the same
     graph. Returns `element`, `written` (count stored afterwards) and `rejected`.
     """
@@ -133,6 +134,8 @@ def import_graph(
             batch = _as_properties(rows, spec.columns, [c for c in rows.columns if c in order_by])
             ok, bad = split_null_keys(batch, spec.keys)
             g = upsert_nodes(g, spec.label, ok, spec.keys, order_by=[c for c in order_by if c in batch.columns])
+            if quarantine_namespace:
+                bad = wh.replace_table(quarantine_namespace, f"rejected_{spec.table}", bad.withColumn("reason", F.lit("key")))
             rejected.append((spec.label, bad))
         g = save_graph(g, wh, namespace, labels={n.label for n in mapping.nodes}, kinds=set())
     if "edges" in phases:

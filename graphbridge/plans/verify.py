@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphbridge.model import ID
+
 
 def reconcile_counts(left: DataFrame, right: DataFrame, name: str = "name", count: str = "n") -> DataFrame:
     """Compare two count reports name by name.
@@ -42,6 +44,28 @@ def diff_rows(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Data
     return out.where(F.col("left_count") != F.col("right_count"))
 
 
+def compare_nodes(left: DataFrame, right: DataFrame, label: str, key: str, properties: Sequence[str]) -> DataFrame:
+    """Each node of `left` and property whose value the copy `right` changed or lost.
+
+    Nodes are matched by `key`, which `right` holds once at most. Columns `label`,
+    `_id`, `key`, `property`, `original`, `copy` (as text) and `in_copy`, which is
+    false for a node without a copy, null keys among them: it gives a row for every
+    property. Null equals only null.
+    """
+    copy = right.select(F.col(key).alias("_key"), F.lit(True).alias("_found"), *[F.col(p).alias(f"_r_{p}") for p in properties])
+    joined = left.join(copy, F.col(key) == F.col("_key"), "left")
+    values = [
+        F.struct(F.lit(p).alias("property"), F.col(p).cast("string").alias("original"), F.col(f"_r_{p}").cast("string").alias("copy"))
+        for p in properties
+    ]
+    each = joined.select(
+        F.lit(label).alias("label"), ID, F.col(key).alias("key"), F.inline(F.array(*values)), F.col("_found").isNotNull().alias("in_copy")
+    )
+    return each.where(~F.col("in_copy") | ~F.col("original").eqNullSafe(F.col("copy"))).select(
+        "label", ID, "key", "property", "original", "copy", "in_copy"
+    )
+
+
 def compare_property(
     left: DataFrame, right: DataFrame, keys: Sequence[str], column: str, left_name: str, right_name: str
 ) -> DataFrame:

@@ -103,6 +103,53 @@ def test_upsert_edges_collapses_parallel_edges_and_creates_no_node(spark, g):
     assert out.node("Person").count() == 5
 
 
+def test_merging_into_the_stored_result_changes_nothing(spark, g):
+    wh = Warehouse(spark, fresh_path(spark, "t"))
+    people = spark.createDataFrame([("Ann", 1961, T0), ("Dee", 2000, T1)], "name string, born bigint, loaded_at timestamp")
+    credits = spark.createDataFrame([("Cy", "Alpha", ["n"]), ("Dee", "Beta", None)], "person string, movie string, roles array<string>")
+    rows = []
+    for _ in range(2):
+        g = mutate.upsert_nodes(g, "Person", people, ["name"], order_by=["loaded_at"], existed_flag=True)
+        g = graph_io.save_graph(g, wh, "ns")
+        resolved, _ = mutate.resolve_endpoints(g, credits, "Person", "person:name", "Movie", "movie:title")
+        g = mutate.upsert_edges(g, ACTED, resolved, properties=["roles"], existed_flag=True)
+        g = graph_io.save_graph(g, wh, "ns")
+        rows.append([sorted(map(repr, t.drop("existed").collect())) for t in (g.node("Person"), g.edges[ACTED])])
+    assert rows[0] == rows[1]
+    nodes = [r[ID] for label in ("Person", "Movie") for r in g.node(label).collect()]
+    edges = [r[ID] for r in g.edges[ACTED].collect()]
+    assert None not in edges and len(set(edges)) == len(edges) == 7
+    assert len(set(nodes)) == len(nodes) == 8
+
+
+def test_import_stores_every_rejected_row_with_its_reason(spark):
+    wh = Warehouse(spark, fresh_path(spark, "t"))
+    frames = {
+        "person": spark.createDataFrame([("Ann", 1960), (None, 1970), (None, None)], "name string, born bigint"),
+        "movie": spark.createDataFrame([("Alpha", 1999), (None, 2000)], "title string, released bigint"),
+        "acted_in": spark.createDataFrame([("Ann", "Alpha", ["x"]), ("Zed", "Alpha", [])], "person string, movie string, roles array<string>"),
+    }
+    report = graph_io.import_graph(frames, MAPPING, wh, "ns", order_by=(), quarantine_namespace="bad")
+    assert {r["element"]: r["rejected"] for r in report.collect()} == {"Person": 2, "Movie": 1, "ACTED_IN": 1}
+    stored = {t: [r["reason"] for r in wh.table("bad", f"rejected_{t}").collect()] for t in frames}
+    assert stored == {"person": ["key", "key"], "movie": ["key"], "acted_in": ["source"]}
+
+
+def test_copy_of_a_clean_graph_equals_it_and_damage_is_named(spark, g):
+    clean = mutate.detach_delete(g, "Person", where=F.col("name").isNull() | (F.col(ID) == 4))
+    clean = clean.with_edges(ACTED, clean.edges[ACTED].where(f"{ID} <> 102"))
+    report, copy = graph_io.round_trip(clean, MAPPING, Warehouse(spark, fresh_path(spark, "t")), "ns", "copy")
+    assert {(r["name"], r["left_n"], r["matches"]) for r in report.collect()} == {("person", 3, True), ("movie", 2, True), ("acted_in", 4, True)}
+    renamed = MAPPING.relabel("RT", "_RT")
+    pairs = zip(graph_io.export_frames(clean, MAPPING).values(), graph_io.export_frames(copy, renamed).values())
+    assert [verify.diff_rows(a, b, a.columns).count() for a, b in pairs] == [0, 0, 0]
+    people = copy.node("PersonRT")
+    assert verify.compare_nodes(clean.node("Person"), people, "Person", "name", ["born"]).count() == 0
+    damaged = people.withColumn("born", F.when(F.col("name") != "Bob", F.col("born")).otherwise(1))
+    found = verify.compare_nodes(clean.node("Person"), damaged, "Person", "name", ["born"]).collect()
+    assert [tuple(r) for r in found] == [("Person", 2, "Bob", "born", "1970", "1", True)]
+
+
 def test_list_comparison_is_exact(spark):
     left = spark.createDataFrame([("a", ["b", "a", "a"]), ("b", []), ("c", None), ("d", ["a", None])], "k string, r array<string>")
     right = spark.createDataFrame([("a", ["a", "a", "b"]), ("b", None), ("c", None), ("d", ["a", None])], "k string, r array<string>")
