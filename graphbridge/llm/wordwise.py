@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 import struct
 from functools import lru_cache
 
@@ -12,12 +13,12 @@ class WordwiseTokenizer:
     """Token ids (or character spans) of whole texts from a `tokenizers` file.
 
     For vocabularies whose pre-tokenizer never joins text across a single space or
-    line break between two words, nor across the end of a word before full stops and
-    commas, as byte-level and word-end BPE do. The library encodes each such piece,
-    with the space before it, and its tokens are remembered. A text with any other
-    white space is encoded whole. A run of ASCII letters has to be one word of the
-    pre-tokenizer: it goes to the merges of the vocabulary directly. `limit` bounds what is remembered. Control strings
-    of the vocabulary inside a text are ordinary text.
+    line break between two words, nor across the end of a word before punctuation,
+    as byte-level and word-end BPE do. The library encodes each such piece, with the
+    space before it, and its tokens are remembered. A text with any other white space
+    is encoded whole. A run of letters has to be one word of the pre-tokenizer: in
+    Latin script it goes to the merges of the vocabulary directly. `limit` bounds what
+    is remembered. Control strings of the vocabulary inside a text are ordinary text.
     """
 
     def __init__(self, path: str, spans: bool = False, limit: int = 500_000):
@@ -30,17 +31,23 @@ class WordwiseTokenizer:
         self.pieces: dict[str, bytes] = {}
         self.merges, normalizer = self.model.model, self.model.normalizer
         self.lower = normalizer is not None and normalizer.normalize_str("A") == "a"
-        self.before = self.model.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]  # how a leading space is written
+        written = self.model.pre_tokenizer.pre_tokenize_str
+        self.before = written(" a")[0][0][:-1]  # how a leading space is written
+        self.first = self.model.encode(" a", add_special_tokens=False).offsets[0][0]  # 0 where a token's span holds that space
+        self.latin = {ord(c): written(c)[0][0] for c in map(chr, range(0x80, 0x250)) if c.isalpha()}  # and letters beyond ASCII
 
     def _encode(self, text: str) -> bytes:
-        if self.spans:
-            return np.array(self.model.encode(text, add_special_tokens=False).offsets, "<i4").tobytes()
-        if text.isascii() and text[:1] == " " and text[1:].isalpha():
-            word = text[1:].lower() if self.lower else text[1:]
-            ids = [token.id for token in self.merges.tokenize(self.before + word)]
-        else:
-            ids = self.model.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+        word = text.lower() if self.lower else text
+        space = word[:1] == " "
+        word, before = (word[1:], self.before) if space else (word, "")
+        if not word.isalpha() or not (word.isascii() or max(word) < "\u0250" and not self.spans):
+            found = self.model.encode(text, add_special_tokens=False)
+            return np.array(found.offsets, "<i4").tobytes() if self.spans else struct.pack(f"<{len(found)}I", *found.ids)
+        tokens = self.merges.tokenize(before + word.translate(self.latin))
+        if not self.spans:
+            return struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+        ends = [token.offsets[1] + space - len(before.encode()) for token in tokens]
+        return struct.pack(f"<{2 * len(ends)}i", *[at for span in zip([space * self.first, *ends], ends) for at in span])
 
     def _piece(self, text: str, at: int) -> bytes:
         packed = self.pieces.get(text)
@@ -60,8 +67,8 @@ class WordwiseTokenizer:
                 return None
             if at:
                 parts.append(self._piece("\n", at - 1))
-            body = line.rstrip(".,")
-            if body and len(body) < len(line) and body[-1].isalpha():
+            body = line.rstrip(string.punctuation)
+            if body and len(body) < len(line) and body[-1].lower().isalpha():
                 parts += [self._piece(body, at), self._piece(line[len(body) :], at + len(body))]
             else:
                 parts.append(self._piece(line, at))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from graphbridge.llm import chat, decontamination, exact_dedup, ngram_trie, packing, quality, repeats, simhash, token_codes, token_counts
+from graphbridge.llm.wordwise import WordwiseTokenizer
 from graphbridge.session import fresh_path
 
 SCHEMA = "doc_id long, text string, id string, digest int, body string"  # with names that operators use inside
@@ -289,3 +290,17 @@ def test_repeats_match_brute_force(spark, docs, empty):
         runs = sum(g and not before for g, before in zip(gone, [False, *gone]))
         assert (got[i]["n_bytes"], got[i]["n_removed"], got[i]["n_spans"], bytes(got[i]["kept"])) == (len(text), sum(gone), runs, kept)
     assert repeats.remove_repeats(docs).count() == docs.count() and repeats.remove_repeats(empty).count() == 0
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_encode_like_whole_texts(name):
+    path, draw = vocabulary(name), random.Random(4)
+    model = Tokenizer.from_file(path)
+    model.encode_special_tokens = True
+    ids, spans = WordwiseTokenizer(path), WordwiseTokenizer(path, spans=True)
+    letters = "ab é'sİ$.,1\n-ŉLlßǄ"
+    for text in ["", "a\nb", "don't we'll x's$$$", "<|endoftext|> a", *["".join(draw.choices(letters, k=draw.randrange(30))) for _ in range(3000)]]:
+        whole = model.encode(text, add_special_tokens=False)
+        assert ids.ids(text).tolist() == whole.ids
+        if text.isascii():
+            assert [tuple(span) for span in spans.token_spans(text).tolist()] == whole.offsets
