@@ -4,11 +4,31 @@ from __future__ import annotations
 
 import string
 import struct
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 
 
+class Remembered(dict):
+    """Values that `make` gives for keys, kept for later; it starts anew when `limit` are kept."""
+
+    def __init__(self, make: Callable[[str], bytes], limit: int):
+        self.make, self.limit = make, limit
+
+    def __missing__(self, key: str) -> bytes:
+        value = self.make(key)
+        if "\n" not in key:
+            if len(self) >= self.limit:
+                self.clear()
+            self[key] = value
+        return value
+
+
+class OtherSpace(Exception):
+    """White space that doesn't stand alone between two words."""
+
+
 class WordwiseTokenizer:
     """Token ids (or character spans) of whole texts from a `tokenizers` file.
 
@@ -21,19 +41,20 @@ class WordwiseTokenizer:
     is remembered. Control strings of the vocabulary inside a text are ordinary text.
     """
 
-    def __init__(self, path: str, spans: bool = False, limit: int = 500_000):
+    def __init__(self, path: str, spans: bool = False, limit: int = 800_000):
         from tokenizers import Tokenizer
 
         self.model = Tokenizer.from_file(path)
         self.model.encode_special_tokens = True
-        self.spans, self.limit = spans, limit
-        self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.spans = spans
+        self.words = Remembered(self._after_space, limit)
+        self.starts = Remembered(self._encode, limit // 4)
         self.merges, normalizer = self.model.model, self.model.normalizer
         self.lower = normalizer is not None and normalizer.normalize_str("A") == "a"
         written = self.model.pre_tokenizer.pre_tokenize_str
         self.before = written(" a")[0][0][:-1]  # how a leading space is written
         self.first = self.model.encode(" a", add_special_tokens=False).offsets[0][0]  # 0 where a token's span holds that space
+        self.line_break = self._encode("\n")
         self.latin = {ord(c): written(c)[0][0] for c in map(chr, range(0x80, 0x250)) if c.isalpha()}  # and letters beyond ASCII
 
     def _encode(self, text: str) -> bytes:
@@ -49,50 +70,36 @@ class WordwiseTokenizer:
         ends = [token.offsets[1] + space - len(before.encode()) for token in tokens]
         return struct.pack(f"<{2 * len(ends)}i", *[at for span in zip([space * self.first, *ends], ends) for at in span])
 
-    def _piece(self, text: str, at: int) -> bytes:
-        packed = self.pieces.get(text)
-        if packed is None:
-            if len(self.pieces) >= self.limit:
-                self.pieces.clear()
-            packed = self.pieces[text] = self._encode(text)
-        if at and self.spans:
-            packed = (np.frombuffer(packed, "<i4") + np.int32(at)).tobytes()
-        return packed
-
-    def _between_spaces(self, text: str) -> bytes | None:
-        """Tokens of a word with the space before it; None where other white space touches it."""
+    def _after_space(self, word: str) -> bytes:
+        """Tokens of `word` with a space before it."""
+        return self._encode(" " + word) if word.isalpha() else self._between_spaces(" " + word)
+
+    def _between_spaces(self, text: str) -> bytes:
+        """Tokens of text whose only white space is a space at its start and line breaks between words."""
         parts, at = [], 0
         for line in text.split("\n"):
             if not line or line[-1].isspace() or line[at == 0 and line[0] == " "].isspace():
-                return None
-            if at:
-                parts.append(self._piece("\n", at - 1))
+                raise OtherSpace
             body = line.rstrip(string.punctuation)
-            if body and len(body) < len(line) and body[-1].lower().isalpha():
-                parts += [self._piece(body, at), self._piece(line[len(body) :], at + len(body))]
-            else:
-                parts.append(self._piece(line, at))
+            ends = bool(body) and len(body) < len(line) and body[-1].lower().isalpha()
+            if not ends and len(line) == len(text):
+                return self._encode(text)
+            if at:
+                parts.append((at - 1, self.line_break))
+            for begin, piece in [(at, body), (at + len(body), line[len(body) :])] if ends else [(at, line)]:
+                parts.append((begin, self.words[piece[1:]] if piece[0] == " " else self.starts[piece]))
             at += len(line) + 1
-        return b"".join(parts)
+        if self.spans:
+            return b"".join((np.frombuffer(tokens, "<i4") + np.int32(begin)).tobytes() for begin, tokens in parts)
+        return b"".join(tokens for _, tokens in parts)
 
     def _packed(self, text: str) -> tuple[list[bytes], list[str]] | None:
         """The tokens of each word and the words, or None where the text has to be encoded whole."""
-        words = text.split(" ")
-        parts = list(map(self.words.get, words))
-        parts[0] = self._between_spaces(words[0])
-        if parts[0] is None:
+        first, *words = text.split(" ")
+        try:
+            return [self._between_spaces(first), *map(self.words.__getitem__, words)], [first, *words]
+        except OtherSpace:
             return None
-        for i in [i for i, part in enumerate(parts) if part is None]:
-            word = " " + words[i]
-            packed = self._piece(word, 0) if words[i].isalpha() else self._between_spaces(word)
-            if packed is None:
-                return None
-            parts[i] = packed
-            if "\n" not in words[i]:
-                if len(self.words) >= self.limit:
-                    self.words.clear()
-                self.words[words[i]] = packed
-        return parts, words
 
     def ids(self, text: str) -> np.ndarray:
         """All token ids of `text` as little-endian unsigned 32-bit integers."""
