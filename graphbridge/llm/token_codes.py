@@ -110,13 +110,15 @@ def write_token_blocks(
     Documents with equal ids are ordered by a hash of their text; null ids come
     first. Null and empty texts are `end_id` alone. Each row of the table is a block
     with the ids (`doc_ids`) and token counts (`doc_tokens`) of its documents, and
-    `part` and `block` number it in order. A block closes after the document that
+    `part` and `block` number it in order; `before` counts the ids of earlier blocks
+    of its part. A block closes after the document that
     takes it to `block_tokens`. An empty table gives a table without blocks.
     """
     id_type = docs.schema[id_col].dataType
     schema = T.StructType([
         T.StructField("block", T.LongType()), T.StructField("doc_ids", T.ArrayType(id_type)),
-        T.StructField("doc_tokens", T.ArrayType(T.LongType())), T.StructField("tokens", T.LongType()), T.StructField("codes", T.BinaryType()),
+        T.StructField("doc_tokens", T.ArrayType(T.LongType())), T.StructField("before", T.LongType()),
+        T.StructField("tokens", T.LongType()), T.StructField("codes", T.BinaryType()),
     ])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,12 +126,12 @@ def write_token_blocks(
         names: list = []
         parts: list[np.ndarray] = []
         counts: list[int] = []
-        number = size = 0
+        number = before = size = 0
         arrow = None
 
         def block() -> pa.RecordBatch:
-            row = [[number], [names], [counts], [size], [encode_block(np.concatenate(parts))]]
-            types = [pa.int64(), pa.list_(arrow), pa.list_(pa.int64()), pa.int64(), pa.binary()]
+            row = [[number], [names], [counts], [before], [size], [encode_block(np.concatenate(parts))]]
+            types = [pa.int64(), pa.list_(arrow), pa.list_(pa.int64()), pa.int64(), pa.int64(), pa.binary()]
             return pa.record_batch([pa.array(v, t) for v, t in zip(row, types)], names=schema.names)
 
         for batch in batches:
@@ -142,7 +144,7 @@ def write_token_blocks(
                 size += len(ids) + 1
                 if size >= block_tokens:
                     yield block()
-                    names, parts, counts, size, number = [], [], [], 0, number + 1
+                    names, parts, counts, size, before, number = [], [], [], 0, before + size, number + 1
         if names:
             yield block()
 
@@ -158,29 +160,25 @@ def read_token_documents(spark: SparkSession, path: str, id_col: str = "doc_id")
     """
     blocks = spark.read.parquet(path)
     totals = blocks.groupBy("part").agg(F.sum("tokens").alias("in_part"))
-    parts = totals.select("part", (F.sum("in_part").over(Window.orderBy("part")) - F.col("in_part")).alias("before_part"))
-    inside = F.sum("tokens").over(Window.partitionBy("part").orderBy("block")) - F.col("tokens")
-    starts = blocks.select("part", "block", "tokens").select("part", "block", inside.alias("before")).join(parts, "part")
-    starts = starts.select("part", "block", (F.col("before") + F.col("before_part")).alias("first"))
+    parts = totals.select("part", (F.sum("in_part").over(Window.orderBy("part")) - F.col("in_part")).alias("before_part"))  # a row per writing task
     id_type = blocks.schema["doc_ids"].dataType.elementType
     schema = T.StructType([
-        T.StructField("part", T.IntegerType()), T.StructField("block", T.LongType()), T.StructField(id_col, id_type),
-        T.StructField("inside", T.LongType()), T.StructField("n_tokens", T.LongType()), T.StructField("ids", T.BinaryType()),
+        T.StructField("part", T.IntegerType()), T.StructField(id_col, id_type), T.StructField("inside", T.LongType()),
+        T.StructField("n_tokens", T.LongType()), T.StructField("ids", T.BinaryType()),
     ])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                part, number, names, counts, codes = (batch.column(i)[row] for i in range(5))
+                part, before, names, counts, codes = (batch.column(i)[row] for i in range(5))
                 reader, counts = TokenBlock(codes.as_py()), counts.values.to_numpy()
                 at = np.cumsum(counts) - counts
-                n = len(counts)
                 yield pa.record_batch([
-                    pa.array([part.as_py()] * n, pa.int32()), pa.array([number.as_py()] * n, pa.int64()), names.values,
-                    pa.array(at), pa.array(counts), pa.array([reader.slice(a, a + c).tobytes() for a, c in zip(at, counts)], pa.binary()),
+                    pa.array([part.as_py()] * len(at), pa.int32()), names.values, pa.array(at + before.as_py()), pa.array(counts),
+                    pa.array([reader.slice(a, a + c).tobytes() for a, c in zip(at, counts)], pa.binary()),
                 ], names=schema.names)
 
-    read = blocks.select("part", "block", "doc_ids", "doc_tokens", "codes").mapInArrow(decode, schema)
-    return read.join(starts, ["part", "block"]).select(
-        id_col, (F.col("first") + F.col("inside")).alias("start"), "n_tokens", "ids"
+    read = blocks.select("part", "before", "doc_ids", "doc_tokens", "codes").mapInArrow(decode, schema)
+    return read.join(F.broadcast(parts), "part").select(
+        id_col, (F.col("before_part") + F.col("inside")).alias("start"), "n_tokens", "ids"
     )
