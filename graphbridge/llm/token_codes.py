@@ -156,7 +156,7 @@ def read_token_documents(spark: SparkSession, path: str, id_col: str = "doc_id")
     """One row per document from the blocks at `path`: `id_col`, `start`, `n_tokens` and `ids`.
 
     `start` counts the ids of all documents before it; `ids` are little-endian
-    unsigned 32-bit. Each document is read from its block by random access.
+    unsigned 32-bit. Each block is decoded once; `TokenBlock` reads single tokens.
     """
     blocks = spark.read.parquet(path)
     totals = blocks.groupBy("part").agg(F.sum("tokens").alias("in_part"))
@@ -172,10 +172,10 @@ def read_token_documents(spark: SparkSession, path: str, id_col: str = "doc_id")
             for row in range(batch.num_rows):
                 part, before, names, counts, codes = (batch.column(i)[row] for i in range(5))
                 reader, counts = TokenBlock(codes.as_py()), counts.values.to_numpy()
-                at = np.cumsum(counts) - counts
+                ids, at = reader.slice(0, reader.size).tobytes(), np.cumsum(counts) - counts
                 yield pa.record_batch([
                     pa.array([part.as_py()] * len(at), pa.int32()), names.values, pa.array(at + before.as_py()), pa.array(counts),
-                    pa.array([reader.slice(a, a + c).tobytes() for a, c in zip(at, counts)], pa.binary()),
+                    pa.array([ids[4 * a : 4 * (a + c)] for a, c in zip(at.tolist(), counts.tolist())], pa.binary()),
                 ], names=schema.names)
 
     read = blocks.select("part", "before", "doc_ids", "doc_tokens", "codes").mapInArrow(decode, schema)
