@@ -249,7 +249,7 @@ def _count_level(docs: DataFrame, text_col: str, trie: Trie, order: int) -> Data
     return docs.select(text_col).mapInArrow(count, "shard int, keys binary, counts binary")
 
 
-def _write_level(counted: DataFrame, trie: Trie, order: int, least: int) -> list:
+def _write_level(counted: DataFrame, trie: Trie, order: int) -> list:
     """Add up the counts of each shard and write its level; gives (shard, n-grams, tokens)."""
 
     def build(key: tuple, table: pa.Table) -> pa.Table:
@@ -261,7 +261,7 @@ def _write_level(counted: DataFrame, trie: Trie, order: int, least: int) -> list
         if order == 1:
             write_arrays(f"{trie.folder}/1/{shard}", {"hashes": keys.astype("<u8"), "counts": counts})
         else:
-            _write_ngrams(trie, order, shard, keys, counts, least)
+            _write_ngrams(trie, order, shard, keys, counts)
         return pa.table({"shard": pa.array([shard], pa.int32()), "ngrams": [len(keys)], "tokens": [total]})
 
     every = docs_of_shards(counted.sparkSession, trie.shards)
@@ -274,14 +274,12 @@ def docs_of_shards(spark, shards: int) -> DataFrame:
     return spark.range(shards).select(F.col("id").cast("int").alias("shard"), F.lit(b"").alias("keys"), F.lit(b"").alias("counts"))
 
 
-def _write_ngrams(trie: Trie, order: int, shard: int, keys: np.ndarray, counts: np.ndarray, least: int) -> None:
-    """Discount the counts of one shard, keep n-grams seen `least` times, and give the rest to shorter contexts."""
+def _write_ngrams(trie: Trie, order: int, shard: int, keys: np.ndarray, counts: np.ndarray) -> None:
+    """Discount the counts of one shard and give the rest to shorter contexts."""
     above = trie.level(order - 1, shard)
     seen = above["counts"]
     once, twice = int((counts == 1).sum()), int((counts == 2).sum())
-    discount = once / (once + 2 * twice) if once else 0.5
-    kept = counts >= least
-    keys, counts = keys[kept], counts[kept]
+    discount = once / (once + 2 * twice) if once and twice else 0.5
     context = keys // trie.vocabulary
     share = (counts - discount) / np.maximum(seen[context], 1)
     codes = np.maximum(np.searchsorted(CODES, share, side="right") - 1, 0).astype(np.uint8)  # rounded down
@@ -290,23 +288,22 @@ def _write_ngrams(trie: Trie, order: int, shard: int, keys: np.ndarray, counts:
     write_arrays(f"{trie.folder}/{order}/{shard}", arrays | {"codes": codes, "rest": rest.astype("<f8"), "counts": counts})
 
 
-def train(docs: DataFrame, order: int = 3, least: int = 2, shards: int | None = None, text_col: str = "text") -> Trie:
+def train(docs: DataFrame, order: int = 3, shards: int | None = None, text_col: str = "text") -> Trie:
     """Count all n-grams up to `order` in every text of `docs` and write the trie to the shared folder.
 
     Words are runs without ASCII white space, with A-Z lower-cased; every text ends
-    with an end mark. Longer n-grams are kept from `least` occurrences on. A null text
-    counts as empty. Without any text the model knows nothing and scores every token
-    alike. `shards` is a power of two and follows the session's shuffle partitions.
+    with an end mark. Every n-gram is kept, also one seen once. A null text counts as
+    empty. Without any text the model knows nothing and scores every token alike. `shards` is a power of two and follows the session's shuffle partitions.
     """
     spark = docs.sparkSession
     shards = shards or 1 << (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
     trie = Trie(fresh_path(spark, "ngram-trie"), shards)
-    sizes = _write_level(_count_level(docs, text_col, trie, 1), trie, 1, 1)
+    sizes = _write_level(_count_level(docs, text_col, trie, 1), trie, 1)
     offsets = np.cumsum([0, *(r["ngrams"] for r in sizes)])
     trie.offsets, trie.tokens, trie.order = tuple(int(x) for x in offsets), sum(r["tokens"] for r in sizes), 1
     for n in range(2, order + 1):
         if trie.vocabulary:
-            _write_level(_count_level(docs, text_col, trie, n), trie, n, least)
+            _write_level(_count_level(docs, text_col, trie, n), trie, n)
             trie.order = n
     return trie
 

@@ -233,6 +233,14 @@ def test_language_model_is_a_distribution(spark, empty):
     assert ngram_trie.score_texts(spark.createDataFrame([(1, "a b")], "k long, text string"), unseen).first()["n_tokens"] == 3
 
 
+def test_language_model_keeps_ngrams_seen_once(spark):
+    words = [f"w{i}" for i in range(40)]
+    model = ngram_trie.train(spark.createDataFrame([(" ".join(words),), (" ".join(words[::-1]),)], "text string"), shards=4)
+    for text in (words, words[::-1]):
+        found = model.walk(ngram_trie.hashes_of(" ".join(text)), np.full(41, 40))
+        assert (found["share2"][:40] > 0).all() and (found["share3"][:39] > 0).all()
+
+
 def test_elias_fano_finds_exactly_its_values():
     draw = np.random.default_rng(1)
     for universe, n in ((10, 4), (5000, 5000), (1 << 40, 3000), (1 << 62, 50), (300, 0)):
