@@ -1,12 +1,16 @@
 """N-gram language model kept as a trie of Elias-Fano levels.
 
-Words are numbered by their hash, which also deals them to shards; a shard holds
-all n-grams that begin with its words. In a level every n-gram is the number
+Words are numbered by their hash. In a level every n-gram is the number
 `context * vocabulary + word`, where `context` is the place of the n-gram without
 its last word in the level above. These numbers ascend, so Elias-Fano coding stores
 them in a few bits each, and a successor search relative to the context finds a word
-after it. Beside them lie one byte a word for its discounted probability and, per
-context, the weight that is left for the shorter context.
+after it. Beside them lie the n-gram's count, mostly in one byte, and for each context
+how many different words follow it. Both give the discounted probability of a word
+and the weight that is left for the shorter context.
+
+A level is divided into files by ranges of these numbers. The ranges follow the counts
+of the level above, and one that falls inside a frequent context divides the words
+after it, so no file grows with the most frequent word.
 
 Levels are counted one after the other over the whole corpus. Tasks count what they
 read, and only sums move. Level files lie in the shared folder and are mapped into
@@ -33,7 +37,7 @@ from graphbridge.session import fresh_path
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 END = b"\n"  # no word holds white space
-CODES = 2.0 ** (-np.arange(255, -1, -1) / 8)  # one byte for a probability: steps of an eighth of a halving
+SLICES = 64  # equal parts of the tokens of a file, between which the next level can be divided
 
 
 def _store(uri: str) -> tuple[pafs.FileSystem, str]:
@@ -124,28 +128,43 @@ def hashes_of(text: str | None) -> np.ndarray:
     """A 62-bit hash of every word and of the end of the text."""
     words = (text or "").encode("utf-8", "replace").translate(_LOWER).split()
     words.append(END)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).astype(np.uint64) >> np.uint64(2)
+    return (np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)) >> np.uint64(2)).astype(np.int64)
+
+
+@dataclass
+class Level:
+    """What all files of a level share."""
+
+    bounds: np.ndarray  # the least number that each file can hold
+    offsets: np.ndarray  # n-grams in all files before each, then in all
+    discount: float = 0.5
+    edges: np.ndarray | None = None  # contexts at the ends of files, which can go on in the next file
+    edge_kinds: np.ndarray | None = None  # different words after each of them, over all files
 
 
 @dataclass
 class Trie:
-    """Where the levels lie and the sizes that all shards share; small, and sent to every task."""
+    """Where the levels lie and how they are divided; small, and sent to every task."""
 
     folder: str
-    shards: int
-    order: int = 0
-    offsets: tuple[int, ...] = ()  # words in all shards before each, then in all
+    levels: list[Level]
     tokens: int = 0
 
     @property
-    def vocabulary(self) -> int:
-        return self.offsets[-1]
+    def order(self) -> int:
+        return len(self.levels)
 
-    def level(self, order: int, shard: int) -> dict[str, np.ndarray]:
-        return read_arrays(f"{self.folder}/{order}/{shard}")
+    @property
+    def vocabulary(self) -> int:
+        return int(self.levels[0].offsets[-1])
 
-    def shard_of(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> np.uint64(62 - (self.shards.bit_length() - 1))).astype(np.int64)
+    def _files(self, order: int, keys: np.ndarray) -> Iterator[tuple[dict[str, np.ndarray], int, np.ndarray]]:
+        """The files of a level that `keys` fall into: arrays, number, and where in `keys` their keys stand."""
+        by = np.argsort(keys, kind="stable")
+        cuts = [*np.searchsorted(keys[by], self.levels[order - 1].bounds).tolist(), len(keys)]
+        for number, (start, stop) in enumerate(zip(cuts, cuts[1:])):
+            if start < stop:
+                yield read_arrays(f"{self.folder}/{order}/{number}"), number, by[start:stop]
 
     def walk(self, hashes: np.ndarray, last: np.ndarray) -> dict[str, np.ndarray]:
         """What the trie holds for the n-grams that start at each token.
@@ -156,35 +175,38 @@ class Trie:
         `context`, the place of the longest n-gram in its level or -1.
         """
         size = len(hashes)
-        shard = self.shard_of(hashes)
-        order = np.argsort(hashes, kind="stable")
-        bounds = np.searchsorted(shard[order], np.arange(self.shards + 1))
-        word = np.full(size, -1, np.int64)
-        context = np.full(size, -1, np.int64)
-        out = {"count": np.zeros(size, np.int64)}
-        for s in range(self.shards):
-            if (at := order[bounds[s] : bounds[s + 1]]).size and len(known := self.level(1, s)["hashes"]):
+        word, count = np.full(size, -1, np.int64), np.zeros(size, np.int64)
+        for file, number, at in self._files(1, hashes):
+            if len(known := file["hashes"]):
                 place = np.minimum(np.searchsorted(known, hashes[at]), len(known) - 1)
                 hit = known[place] == hashes[at]
                 at, place = at[hit], place[hit]
-                context[at], word[at] = place, place + self.offsets[s]
-                out["count"][at] = self.level(1, s)["counts"][place]
+                word[at], count[at] = place + self.levels[0].offsets[number], file["counts"][place]
+        out = {"word": word, "count": count}
+        context, seen = word, count
         for n in range(2, self.order + 1):
-            out[f"share{n}"], out[f"rest{n - 1}"] = np.zeros(size), np.ones(size)
-            for s in range(self.shards):
-                at = order[bounds[s] : bounds[s + 1]]
-                at = at[(context[at] >= 0) & (at + n - 1 <= last[at])]
-                if not at.size:
-                    continue
-                level = self.level(n, s)
-                out[f"rest{n - 1}"][at] = level["rest"][context[at]]
-                follower = word[at + n - 1]
-                place = np.where(follower >= 0, find(level, context[at] * self.vocabulary + np.maximum(follower, 0)), -1)
-                out[f"share{n}"][at] = np.where(place >= 0, CODES[level["codes"][place]] if len(level["codes"]) else 0.0, 0.0)
-                context[at] = place
-            gone = np.arange(size) + n - 1 > last
-            context[gone] = -1
-        return out | {"word": word, "context": context, "shard": shard}
+            level = self.levels[n - 1]
+            at = np.flatnonzero(context >= 0)
+            at = at[at + n - 1 <= last[at]]
+            above, follower = context[at], word[at + n - 1]
+            keys = above * self.vocabulary + np.maximum(follower, 0)
+            places, counts, kinds = np.full(len(at), -1, np.int64), np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
+            for file, number, own in self._files(n, keys):
+                least = int(level.bounds[number])
+                kinds[own] = file["kinds"][above[own] - least // self.vocabulary]
+                own = own[follower[own] >= 0]
+                place = find(file, keys[own] - least)
+                own, place = own[place >= 0], place[place >= 0]
+                places[own], counts[own] = place + level.offsets[number], file["values"][file["codes"][place]]
+            edge = np.minimum(np.searchsorted(level.edges, above), len(level.edges) - 1)
+            kinds = np.where(level.edges[edge] == above, level.edge_kinds[edge], kinds)
+            share, rest = np.zeros(size), np.ones(size)
+            share[at] = np.maximum(counts - level.discount, 0) / seen[at]
+            rest[at] = level.discount * kinds / seen[at]
+            out[f"share{n}"], out[f"rest{n - 1}"] = share, rest
+            context, seen = np.full(size, -1, np.int64), np.zeros(size, np.int64)
+            context[at], seen[at] = places, counts
+        return out | {"context": context}
 
 
 def _texts(batches: Iterator[pa.RecordBatch], column: int, tokens: int = 400_000) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
@@ -210,82 +232,110 @@ def _sum_by(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[first], (np.add.reduceat(counts, first) if len(first) else counts)
 
 
-def _count_level(docs: DataFrame, text_col: str, trie: Trie, order: int) -> DataFrame:
-    """Counts of all n-grams of length `order`, packed per shard and task as ascending keys and their counts."""
+def _pack(values: np.ndarray) -> bytes:
+    """Numbers by their first bytes, then their second and so on, which compresses well for small ones."""
+    return np.ascontiguousarray(values.astype("<i8").view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+
+
+def _count_level(docs: DataFrame, text_col: str, trie: Trie, bounds: np.ndarray) -> DataFrame:
+    """Counts of all n-grams one word longer than the trie's, packed per file and task as steps between ascending keys and counts."""
+    order = trie.order + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        held: list[tuple[np.ndarray, np.ndarray]] = []
 
-        def packed() -> pa.RecordBatch:
-            rows = [(s, *_sum_by(*(np.concatenate(x) for x in zip(*parts)))) for s, parts in held.items()]
+        def packed() -> Iterator[pa.RecordBatch]:
+            keys, counts = _sum_by(*(np.concatenate(x) for x in zip(*held)))
             held.clear()
-            columns = [[s for s, _, _ in rows], [k.tobytes() for _, k, _ in rows], [c.astype("<u4").tobytes() for _, _, c in rows]]
-            return pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.binary(), pa.binary()))], names=["shard", "keys", "counts"])
+            cuts = [*np.searchsorted(keys, bounds).tolist(), len(keys)]
+            for number, (start, stop) in enumerate(zip(cuts, cuts[1:])):
+                if start < stop:
+                    columns = [[number], [_pack(np.diff(keys[start:stop], prepend=0))], [_pack(counts[start:stop])]]
+                    yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.binary(), pa.binary()))], names=["file", "keys", "counts"])
 
         size = 0
         for _, hashes, lengths in _texts(batches, 0):
-            if order == 1:
-                shard, key = trie.shard_of(hashes), hashes.astype(np.int64)
-            else:
+            key = hashes
+            if order > 1:
                 last = _ends(lengths)
                 found = trie.walk(hashes, last)
                 at = np.flatnonzero(found["context"] >= 0)
                 at = at[at + order - 1 <= last[at]]
-                at = at[found["word"][at + order - 1] >= 0]
-                shard, key = found["shard"][at], found["context"][at] * trie.vocabulary + found["word"][at + order - 1]
-            by = np.lexsort((key, shard))
-            shard, key = shard[by], key[by]
-            bounds = np.searchsorted(shard, np.arange(trie.shards + 1))
-            for s in np.unique(shard).tolist():
-                own = key[bounds[s] : bounds[s + 1]]
-                held.setdefault(s, []).append(_sum_by(own, np.ones(len(own), np.int64)))
-            size += len(key)
+                key = found["context"][at] * trie.vocabulary + found["word"][at + order - 1]
+            held.append(_sum_by(key, np.ones(len(key), np.int64)))
+            size += len(held[-1][0])
             if size >= 8_000_000:
-                yield packed()
+                yield from packed()
                 size = 0
         if held:
-            yield packed()
+            yield from packed()
 
-    return docs.select(text_col).mapInArrow(count, "shard int, keys binary, counts binary")
+    return docs.select(text_col).mapInArrow(count, "file int, keys binary, counts binary")
 
 
-def _write_level(counted: DataFrame, trie: Trie, order: int) -> list:
-    """Add up the counts of each shard and write its level; gives (shard, n-grams, tokens)."""
+def _write_level(counted: DataFrame, trie: Trie, bounds: np.ndarray, end: int) -> tuple[Level, list[tuple[int, float, float]], int]:
+    """Add up the counts of each file and write it; `end` is above all keys.
+
+    Gives the level, where to divide the next one, and the number of tokens. The
+    places to divide at are rows of a place in the level, the part of its followers
+    that comes before, and the tokens up to the next row.
+    """
+    order, vocabulary = trie.order + 1, trie.vocabulary if trie.levels else 0
+    ends = [*bounds[1:].tolist(), end]
 
     def build(key: tuple, table: pa.Table) -> pa.Table:
-        shard = key[0].as_py()
-        keys = np.concatenate([np.frombuffer(k.as_py(), "<i8") for k in table["keys"]])
-        counts = np.concatenate([np.frombuffer(c.as_py(), "<u4") for c in table["counts"]]).astype(np.int64)
-        keys, counts = _sum_by(keys, counts)
-        total = int(counts.sum())
+        number = key[0].as_py()
+        keys = np.concatenate([np.cumsum(_unpack(k.as_py())) for k in table["keys"]])
+        keys, counts = _sum_by(keys, np.concatenate([_unpack(c.as_py()) for c in table["counts"]]))
+        kinds = np.zeros(1, np.int64)
         if order == 1:
-            write_arrays(f"{trie.folder}/1/{shard}", {"hashes": keys.astype("<u8"), "counts": counts})
+            arrays = {"hashes": keys, "counts": counts}
         else:
-            _write_ngrams(trie, order, shard, keys, counts)
-        return pa.table({"shard": pa.array([shard], pa.int32()), "ngrams": [len(keys)], "tokens": [total]})
-
-    every = docs_of_shards(counted.sparkSession, trie.shards)
-    rows = counted.unionByName(every).groupBy("shard").applyInArrow(build, "shard int, ngrams long, tokens long")
-    return sorted(rows.collect())
-
-
-def docs_of_shards(spark, shards: int) -> DataFrame:
-    """An empty count for each shard, so that every shard has a file."""
-    return spark.range(shards).select(F.col("id").cast("int").alias("shard"), F.lit(b"").alias("keys"), F.lit(b"").alias("counts"))
-
-
-def _write_ngrams(trie: Trie, order: int, shard: int, keys: np.ndarray, counts: np.ndarray) -> None:
-    """Discount the counts of one shard and give the rest to shorter contexts."""
-    above = trie.level(order - 1, shard)
-    seen = above["counts"]
-    once, twice = int((counts == 1).sum()), int((counts == 2).sum())
-    discount = once / (once + 2 * twice) if once and twice else 0.5
-    context = keys // trie.vocabulary
-    share = (counts - discount) / np.maximum(seen[context], 1)
-    codes = np.maximum(np.searchsorted(CODES, share, side="right") - 1, 0).astype(np.uint8)  # rounded down
-    rest = 1 - np.bincount(context, CODES[codes], len(seen))
-    arrays = elias_fano(keys, len(seen) * trie.vocabulary)
-    write_arrays(f"{trie.folder}/{order}/{shard}", arrays | {"codes": codes, "rest": rest.astype("<f8"), "counts": counts})
+            least = int(bounds[number])
+            first = least // vocabulary
+            kinds = np.bincount(keys // vocabulary - first, minlength=(ends[number] - 1) // vocabulary - first + 1)
+            values, codes = np.unique(counts, return_inverse=True)
+            small = {"codes": (codes, len(values)), "kinds": (kinds, int(kinds.max()))}
+            arrays = elias_fano(keys - least, ends[number] - least) | {"values": values}
+            arrays |= {name: a.astype(np.min_scalar_type(most)) for name, (a, most) in small.items()}
+        write_arrays(f"{trie.folder}/{order}/{number}", arrays)
+        upto = np.cumsum(counts)
+        total = int(upto[-1]) if len(upto) else 0
+        marks = np.arange(SLICES if total else 0) * (total / SLICES)
+        place = np.searchsorted(upto, marks, side="right")
+        part = (marks - (upto[place] - counts[place])) / counts[place]
+        sums = [number, len(keys), total, int((counts == 1).sum()), int((counts == 2).sum()), int(kinds[0]), int(kinds[-1])]
+        return pa.table([*(pa.array([x], pa.int64()) for x in sums), pa.array([place.tolist()], pa.list_(pa.int64())), pa.array([part.tolist()], pa.list_(pa.float64()))], names=names)
+
+    names = ["file", "ngrams", "tokens", "once", "twice", "first", "last", "place", "part"]
+    schema = ", ".join(f"{n} long" for n in names[:7]) + ", place array<long>, part array<double>"
+    # An empty count for each file, so that every file is written.
+    every = counted.sparkSession.range(len(bounds)).select(F.col("id").cast("int").alias("file"), F.lit(b"").alias("keys"), F.lit(b"").alias("counts"))
+    rows = sorted(counted.unionByName(every).groupBy("file").applyInArrow(build, schema).collect())
+    level = Level(bounds, np.cumsum([0, *(r["ngrams"] for r in rows)]))
+    once, twice = sum(r["once"] for r in rows), sum(r["twice"] for r in rows)
+    level.discount = once / (once + 2 * twice) if once and twice else 0.5
+    if order > 1:
+        kinds: dict[int, int] = {}
+        for r, least, stop in zip(rows, bounds.tolist(), ends):
+            for context, n in {least // vocabulary: r["first"], (stop - 1) // vocabulary: r["last"]}.items():
+                kinds[context] = kinds.get(context, 0) + n
+        level.edges = np.array(sorted(kinds))
+        level.edge_kinds = np.array([kinds[c] for c in level.edges.tolist()])
+    slices = [(int(at) + p, part, r["tokens"] / SLICES) for r, at in zip(rows, level.offsets) for p, part in zip(r["place"], r["part"])]
+    return level, slices, sum(r["tokens"] for r in rows)
+
+
+def _divide(slices: list[tuple[int, float, float]], files: int, vocabulary: int) -> np.ndarray:
+    """Least keys of at most `files` ranges of the next level, with about equally many tokens each."""
+    upto = np.cumsum([0.0, *(tokens for _, _, tokens in slices)])
+    chosen = np.searchsorted(upto[:-1], upto[-1] / files * np.arange(1, files))
+    keys = {slices[i][0] * vocabulary + min(int(slices[i][1] * vocabulary), vocabulary - 1) for i in chosen.tolist() if i < len(slices)}
+    return np.array(sorted(keys | {0}), np.int64)
 
 
 def train(docs: DataFrame, order: int = 3, shards: int | None = None, text_col: str = "text") -> Trie:
@@ -293,18 +343,25 @@ def train(docs: DataFrame, order: int = 3, shards: int | None = None, text_col:
 
     Words are runs without ASCII white space, with A-Z lower-cased; every text ends
     with an end mark. Every n-gram is kept, also one seen once. A null text counts as
-    empty. Without any text the model knows nothing and scores every token alike. `shards` is a power of two and follows the session's shuffle partitions.
+    empty. Without any text the model knows nothing and scores every token alike.
+    `shards`, the most files of a level, is a power of two and follows the session's
+    shuffle partitions.
     """
     spark = docs.sparkSession
     shards = shards or 1 << (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
-    trie = Trie(fresh_path(spark, "ngram-trie"), shards)
-    sizes = _write_level(_count_level(docs, text_col, trie, 1), trie, 1)
-    offsets = np.cumsum([0, *(r["ngrams"] for r in sizes)])
-    trie.offsets, trie.tokens, trie.order = tuple(int(x) for x in offsets), sum(r["tokens"] for r in sizes), 1
-    for n in range(2, order + 1):
-        if trie.vocabulary:
-            _write_level(_count_level(docs, text_col, trie, n), trie, n)
-            trie.order = n
+    trie = Trie(fresh_path(spark, "ngram-trie"), [])
+    bounds, end = np.arange(shards, dtype=np.int64) * ((1 << 62) // shards), 1 << 62
+    for n in range(1, order + 1):
+        if n > 1:
+            end = int(level.offsets[-1]) * trie.vocabulary
+            if end >= 1 << 63:
+                raise OverflowError("the n-grams of this corpus can't be numbered in 64 bits")
+            bounds = _divide(slices, shards, trie.vocabulary)
+        level, slices, tokens = _write_level(_count_level(docs, text_col, trie, bounds), trie, bounds, end)
+        trie.levels.append(level)
+        trie.tokens = trie.tokens or tokens
+        if not trie.vocabulary:
+            break
     return trie
 
 

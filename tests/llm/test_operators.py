@@ -241,6 +241,29 @@ def test_language_model_keeps_ngrams_seen_once(spark):
         assert (found["share2"][:40] > 0).all() and (found["share3"][:39] > 0).all()
 
 
+def test_language_model_divides_the_followers_of_a_frequent_word(spark):
+    texts = [" ".join(f"the w{50 * i + k}" for k in range(50)) for i in range(40)]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    model = ngram_trie.train(rows, shards=8)
+    for level in model.levels[1:]:
+        assert np.diff(level.offsets).max() < 0.3 * level.offsets[-1]
+    counts = [Counter(), Counter(), Counter(), Counter()]
+    for words in ([*t.split(), None] for t in texts):
+        for n in (1, 2, 3):
+            counts[n].update(tuple(words[i : i + n]) for i in range(len(words) - n + 1))
+    words = texts[7].split()
+    found = model.walk(ngram_trie.hashes_of(texts[7]), np.full(101, 100))
+    for n in (2, 3):
+        once, twice = (sum(c == k for c in counts[n].values()) for k in (1, 2))
+        discount = once / (once + 2 * twice) if once and twice else 0.5
+        kinds = Counter(g[:-1] for g in counts[n])
+        for i in range(100 - n + 1):
+            gram = tuple(words[i : i + n])
+            seen = counts[n - 1][gram[:-1]]
+            assert math.isclose(found[f"share{n}"][i], (counts[n][gram] - discount) / seen)
+            assert math.isclose(found[f"rest{n - 1}"][i], discount * kinds[gram[:-1]] / seen)
+
+
 def test_elias_fano_finds_exactly_its_values():
     draw = np.random.default_rng(1)
     for universe, n in ((10, 4), (5000, 5000), (1 << 40, 3000), (1 << 62, 50), (300, 0)):
