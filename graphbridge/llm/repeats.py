@@ -8,7 +8,9 @@ are dealt out by anchor: only texts that can hold equal windows meet.
 A task sorts what follows each anchor, and what precedes it read backwards, with two
 suffix arrays. In that order, texts that agree for some number of bytes are
 neighbours, so two windows are equal exactly when both parts of them fall into the
-same runs of neighbours. The suffix arrays are built in linear time by grouping
+same runs of neighbours. An anchor with very many stretches is dealt into blocks; each
+block gives its distinct windows as digests with counts, which are added up over all
+blocks. The suffix arrays are built in linear time by grouping
 suffixes with equal Lyndon prefixes from the greatest group down, along pointers to
 the previous smaller suffix; the groups then give the order directly.
 """
@@ -155,8 +157,8 @@ def _neighbours(parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows, np.concatenate([[0], common])
 
 
-def repeated_windows(texts: list[bytes], anchors: np.ndarray, copies: np.ndarray, length: int) -> np.ndarray:
-    """For each stretch and window in it whether the window also starts anywhere else; anchors must agree."""
+def count_windows(texts: list[bytes], anchors: np.ndarray, copies: np.ndarray, length: int) -> np.ndarray:
+    """How often each window of each stretch occurs in all of them, 0 where a stretch has ended."""
     span = length - GRAM + 1
     after, before = -(-length // 32) * 32, -(-span // 32) * 32
     right, left = np.zeros((len(texts), after), np.uint8), np.zeros((len(texts), before), np.uint8)
@@ -166,7 +168,7 @@ def repeated_windows(texts: list[bytes], anchors: np.ndarray, copies: np.ndarray
         left[i, :place] = data[:place][::-1]
     (right_rows, right_common), (left_rows, left_common) = _neighbours(right), _neighbours(left)
     windows = np.array([len(t) for t in texts]) - length + 1
-    found = np.zeros((len(texts), span), bool)
+    found = np.zeros((len(texts), span), np.int64)
     right_class, left_class = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
     for back in range(span):  # windows that start so many bytes before the anchor
         start = anchors - back
@@ -176,11 +178,18 @@ def repeated_windows(texts: list[bytes], anchors: np.ndarray, copies: np.ndarray
         right_class[right_rows] = np.cumsum(right_common < length - back)
         left_class[left_rows] = np.cumsum(left_common < back)
         _, same = np.unique(right_class[rows] * (len(texts) + 1) + left_class[rows], return_inverse=True)
-        times = np.bincount(same, copies[rows])[same]
-        found[rows, start[rows]] = times > 1
+        found[rows, start[rows]] = np.bincount(same, copies[rows])[same]
     return found
 
 
+def deal_out(merged: DataFrame, most: int) -> DataFrame:
+    """Stretches whose anchor occurs more than once, with a `block` of about `most` of one anchor, or -1 for all of them."""
+    same = Window.partitionBy("anchor")
+    counted = merged.withColumn("_all", F.sum("copies").over(same)).withColumn("_blocks", F.ceil(F.count("*").over(same) / most))
+    block = F.when(F.col("_blocks") > 1, F.pmod("digest", "_blocks")).otherwise(-1).cast("long")
+    return counted.where("_all > 1").withColumn("block", block).drop("_all", "_blocks")
+
+
 def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text", batch_bytes: int = 4_000_000) -> DataFrame:
     """One row per document with the bytes that are left: `id_col`, `n_bytes`, `n_removed`, `n_spans`, `kept`.
 
@@ -192,7 +201,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     empty table gives an empty result; other columns are not read.
 
     Equal stretches are merged before their bytes move, so a passage shared by many
-    documents is compared once. Stretches of one anchor that differ meet in one task.
+    documents is compared once. Stretches of one anchor that differ meet in blocks of about
+    `batch_bytes`.
     """
     if length <= GRAM + 8:
         raise ValueError(f"length must be over {GRAM + 8}")
@@ -216,53 +226,66 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     listed.write.parquet(f"{folder}/listed")
     listed = spark.read.parquet(f"{folder}/listed")
     merged = listed.groupBy("anchor", "digest").agg(F.sum("n").alias("copies"), F.min("source").alias("source"))
-    shared = merged.withColumn("_all", F.sum("copies").over(Window.partitionBy("anchor"))).where("_all > 1")
-    wanted = shared.groupBy("source").agg(F.collect_list(F.struct("digest", "copies")).alias("wanted"))
+    shared = deal_out(merged, max(2, batch_bytes // (2 * length)))  # a stretch has less than two windows' bytes
+    wanted = shared.groupBy("source").agg(F.collect_list(F.struct("digest", "copies", "block")).alias("wanted"))
 
     def read_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for data, wished in zip(batch.column(0), batch.column(1)):
-                data, copies = data.as_py(), {w["digest"]: w["copies"] for w in wished.as_py()}
+                data, copies = data.as_py(), {w["digest"]: (w["block"], w["copies"]) for w in wished.as_py()}
                 found = stretches(data, length)
                 out = {}
                 for a, b, c, h, d in zip(*(x.tolist() for x in (*found, _digests(data, found, length)))):
                     if d in copies:
-                        out[h, d] = (copies[d], c - a, data[a : b + length])
-                columns = zip(*((h, d, *rest) for (h, d), rest in out.items())) if out else [[]] * 5
-                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
-                yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=["anchor", "digest", "copies", "place", "bytes"])
+                        out[h, d] = (*copies[d], c - a, data[a : b + length])
+                columns = zip(*((h, d, *rest) for (h, d), rest in out.items())) if out else [[]] * 6
+                kinds = (*[pa.int64()] * 5, pa.binary())
+                yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=["anchor", "digest", "block", "copies", "place", "bytes"])
 
     one_each = rows.select("source", "data").join(wanted, "source").select("data", "wanted")
-    texts = one_each.mapInArrow(read_stretches, "anchor long, digest long, copies long, place long, bytes binary")
+    texts = one_each.mapInArrow(read_stretches, "anchor long, digest long, block long, copies long, place long, bytes binary")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[tuple[int, int], tuple] = {}
         size, newest = 0, None
 
-        def decided() -> pa.RecordBatch:
-            keys, values = list(held), list(held.values())
-            found = repeated_windows([v[2] for v in values], np.array([v[1] for v in values]), np.array([v[0] for v in values]), length)
-            edges = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
+        def decided() -> Iterator[pa.RecordBatch]:
+            keys, values = np.array(list(held), np.int64).reshape(-1, 2), list(held.values())
+            times = count_windows([v[3] for v in values], np.array([v[2] for v in values]), np.array([v[1] for v in values]), length)
+            edges = np.diff(np.pad(times > 1, ((0, 0), (1, 1))).astype(np.int8), axis=1)
             (row, low), (_, high) = np.nonzero(edges == 1), np.nonzero(edges == -1)
+            none = np.zeros(len(row), np.int64)
+            yield pa.record_batch([*map(pa.array, (*keys[row].T, low, high, none, none))], names=names)
+            # Other blocks can hold the same windows. One stretch stands for all that have a window here.
+            parts = np.array([v[0] >= 0 for v in values])
+            if parts.any():
+                row, low = np.nonzero((times > 0) & parts[:, None])
+                digests = [xxhash.xxh3_64_intdigest(values[i][3][a : a + length]) for i, a in zip(row.tolist(), low.tolist())]
+                windows, at = np.unique(np.array(digests, np.uint64).view(np.int64), return_index=True)
+                row, low = row[at], low[at]
+                yield pa.record_batch([*map(pa.array, (*keys[row].T, low, low + 1, windows, times[row, low]))], names=names)
             held.clear()
-            names = np.array(keys, np.int64).reshape(-1, 2)[row]
-            return pa.record_batch([pa.array(names[:, 0]), pa.array(names[:, 1]), pa.array(low), pa.array(high)], names=["anchor", "digest", "low", "high"])
 
         for batch in batches:
-            for anchor, digest, copies, place, data in zip(*(c.to_pylist() for c in batch.columns)):
-                if size >= batch_bytes and anchor != newest:
-                    yield decided()
+            for anchor, digest, block, copies, place, data in zip(*(c.to_pylist() for c in batch.columns)):
+                if size >= batch_bytes and (anchor, block) != newest:
+                    yield from decided()
                     size = 0
-                newest = anchor
+                newest = anchor, block
                 if (anchor, digest) not in held:
-                    held[anchor, digest] = (copies, place, data)
+                    held[anchor, digest] = (block, copies, place, data)
                     size += len(data)
         if held:
-            yield decided()
+            yield from decided()
 
-    judged = texts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(judge, "anchor long, digest long, low long, high long")
+    names = ["anchor", "digest", "low", "high", "window", "times"]
+    judged = texts.repartition("anchor", "block").sortWithinPartitions("anchor", "block").mapInArrow(judge, ", ".join(f"{n} long" for n in names))
     judged.write.parquet(f"{folder}/judged")
-    ranges = listed.select("source", "anchor", "digest").join(spark.read.parquet(f"{folder}/judged"), ["anchor", "digest"]).distinct()
+    judged = spark.read.parquet(f"{folder}/judged")
+    across = judged.where("times > 0").groupBy("anchor", "window").agg(F.sum("times").alias("times"), F.collect_list(F.struct("digest", "low", "high")).alias("held"))
+    across = across.where("times > 1").select("anchor", F.inline("held"))
+    repeated = judged.where("times = 0").select("anchor", "digest", "low", "high").unionByName(across)
+    ranges = listed.select("source", "anchor", "digest").join(repeated, ["anchor", "digest"]).distinct()
     by_text = ranges.groupBy("source").agg(F.collect_list(F.struct("digest", "low", "high")).alias("ranges"))
 
     id_type = docs.schema[id_col].dataType

@@ -323,6 +323,19 @@ def test_repeats_match_brute_force(spark, docs, empty):
     assert repeats.remove_repeats(docs).count() == docs.count() and repeats.remove_repeats(empty).count() == 0
 
 
+def test_repeats_around_a_common_passage_meet_in_blocks(spark):
+    stretches = spark.range(3000).selectExpr("id % 2 * (id % 100) as anchor", "xxhash64(id) as digest", "1L as copies", "id as source")
+    sizes = repeats.deal_out(stretches, 50).groupBy("anchor", "block").count().collect()
+    assert sum(r["count"] for r in sizes) == 3000 and max(r["count"] for r in sizes) < 100
+    passage = prose(70, 40)[:90]
+    texts = [f"{prose(200 + i % 40, 30)} {passage} {prose(300 + i % 31, 30)}" for i in range(120)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r["doc_id"]: bytes(r["kept"]) for r in repeats.remove_repeats(rows, length=100, batch_bytes=1000).collect()}
+    data = [t.encode() for t in texts]
+    for i, (text, gone) in enumerate(zip(data, removed(data, 100))):
+        assert got[i] == bytes(b for b, g in zip(text, gone) if not g)
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_words_encode_like_whole_texts(name):
     path, draw = vocabulary(name), random.Random(4)
