@@ -28,7 +28,7 @@ _WORD = re.compile(r"\S+")
 def statistics(text: str, words: list[str], distinct: int) -> list[float]:
     """Structure and size of a text; each value lies between 0 and 1."""
     chars, n = max(len(text), 1), max(len(words), 1)
-    letters = sum(map(str.isalpha, text)) if len(text) < 2000 else len(re.findall(r"[^\W\d_]", text))
+    letters = sum(map(str.isalpha, text))
     repeats = sum(map(str.__eq__, words, words[1:]))
     return [
         min(1.0, np.log2(1 + len(text)) / 20),

@@ -291,6 +291,12 @@ def test_quality_model_learns(spark, docs, empty):
     assert math.isclose(float(model.raw(index, value, start)[0][0]), model.bias + float(model.linear[index] @ value) + pairs, rel_tol=1e-3, abs_tol=1e-3)
 
 
+def test_letters_are_counted_alike_at_every_length():
+    for times in (10, 1000):
+        text = "ab²½ " * times
+        assert quality.statistics(text, text.split(), 1)[3] == 0.4
+
+
 def test_suffix_array():
     draw = random.Random(4)
     for _ in range(400):
