@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphbridge.llm import chat, decontamination, exact_dedup, ngram_trie, packing, quality, repeats, simhash, token_codes, token_counts
+from graphbridge.functions.rows import number_rows
+from graphbridge.llm import chat, decontamination, exact_dedup, mixing, ngram_trie, packing, periodic_runs, quality, repeats, simhash, spelling, token_codes, token_counts
 from graphbridge.session import fresh_path
 
 
@@ -101,3 +102,31 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that occur more than once."""
     cut = repeats.remove_repeats(_table(spark, sf_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words a mix takes from each document when its sources weigh 1, 2, 3 and so on again, in order of name."""
+    docs = _table(spark, sf_dir, "documents")
+    named = number_rows(docs.select("source").distinct(), [F.col("source").asc_nulls_last()])
+    weights = named.select("source", ((F.col("position") - 1) % 3 + 1).alias("weight"))
+    return mixing.mix_sources(docs, weights).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The strongest periodic run of each document, and digests of all its runs and of the text without their repeats."""
+    found = periodic_runs.collapse_runs(docs)
+    best = F.aggregate("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    found = found.withColumn("best", F.when(F.size("runs") > 0, best))
+    told = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(told, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def variant_groups(docs: DataFrame) -> DataFrame:
+    """Words of five letters or more that occur three times, each with its more frequent spelling and how many words are near."""
+    words = spelling.count_words(docs).where(F.char_length("word") >= 5)
+    words = words.groupBy("word").agg(F.sum("n").alias("n")).where("n >= 3")
+    return spelling.group_variants(words)
