@@ -729,12 +729,11 @@ def _feed(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _change_log(spark: SparkSession, sf_dir: str) -> tuple[Warehouse, DataFrame]:
     wh = _wh(spark, "changes")
-    log = feed_sync.sync_change_log(spark, _feed(spark, sf_dir), wh, "changes", f"{wh.root}/_stream/log")
-    return wh, log
+    return wh, feed_sync.sync_change_log(_feed(spark, sf_dir), wh, "changes", f"{wh.root}/_stream/log")
 
 
 def base_nodes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Person and Movie nodes in the change-sync layout."""
+    """Person and Movie nodes in the layout of the change log."""
     nodes = patterns.all_nodes_scan(movie_graph(spark, sf_dir))
     return nodes.select(F.col(ID).alias("node_id"), *feed_sync.NODE_COLUMNS[1:])
 
@@ -744,9 +743,10 @@ def base_acted_in(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def sync_nodes_from(spark: SparkSession, sf_dir: str, feed: DataFrame, wh: Warehouse, checkpoint: str) -> DataFrame:
-    """Apply a streamed feed to the base nodes; can be called again to resume."""
-    feed_sync.sync_graph(spark, feed, base_nodes(spark, sf_dir), None, wh, "changes", checkpoint)
-    return feed_sync.current_table(wh, "changes", "nodes")
+    """Apply a streamed feed to the base nodes and store the result; can be called again to resume."""
+    log = feed_sync.sync_change_log(feed, wh, "changes", checkpoint)
+    nodes = feed_sync.current_nodes(log, base_nodes(spark, sf_dir)).select(*feed_sync.NODE_COLUMNS)
+    return wh.replace_table("changes", "nodes", nodes)
 
 
 def apply_node_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -755,23 +755,19 @@ def apply_node_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sync_nodes_from(spark, sf_dir, _feed(spark, sf_dir), wh, f"{wh.root}/_stream/nodes")
 
 
-def _synced_graph(spark: SparkSession, sf_dir: str, export: bool = False) -> Warehouse:
-    wh = _wh(spark, "changes")
-    feed_sync.sync_graph(spark, _feed(spark, sf_dir), base_nodes(spark, sf_dir), base_acted_in(spark, sf_dir), wh,
-                         "changes", f"{wh.root}/_stream/graph", export=export)
-    return wh
-
-
 def apply_acted_in_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Current ACTED_IN relationships whose endpoints are present after the feed."""
-    wh = _synced_graph(spark, sf_dir)
-    return feed_sync.present_rels(feed_sync.current_table(wh, "changes", "nodes"), feed_sync.current_table(wh, "changes", "rels"))
+    """Current ACTED_IN relationships whose endpoints are present after the feed, as stored."""
+    wh, log = _change_log(spark, sf_dir)
+    nodes = feed_sync.current_nodes(log, base_nodes(spark, sf_dir))
+    rels = feed_sync.present_rels(nodes, feed_sync.current_rels(log, base_acted_in(spark, sf_dir)))
+    return wh.replace_table("changes", "acted_in", rels)
 
 
 def sync_export_from_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The exported acted_in table kept current from the feed by rewriting only affected rows."""
-    wh = _synced_graph(spark, sf_dir, export=True)
-    return feed_sync.current_table(wh, "changes", "acted_in_export").select("person", "movie", "roles")
+    """The exported acted_in table kept current from the feed by writing only affected rows."""
+    wh, _ = _change_log(spark, sf_dir)
+    rows = feed_sync.refresh_export(wh, "changes", base_nodes(spark, sf_dir), base_acted_in(spark, sf_dir))
+    return rows.select("person", "movie", "roles")
 
 
 def dedup_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -805,7 +801,7 @@ def stream_person_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
     """person_rows streamed into the Person nodes; an older load arriving late never wins."""
     wh = _wh(spark, "loads")
     loads = feed_sync.table_stream(spark, sf_dir, "person_rows", SCHEMAS["person_rows"])
-    persons = movie_table(spark, sf_dir, "person_nodes").select("node_id", "name", "born")
-    load_sync.sync_keyed_loads(spark, loads, persons, "name", ["loaded_at"], wh, "loads", f"{wh.root}/_stream/loads")
-    return wh.table("loads", "nodes").select("name", "born", "country", "existed")
-
+    rows = load_sync.take_in_loads(loads, ["name"], ["loaded_at"], wh, "loads", "person_rows", f"{wh.root}/_stream/persons")
+    merged = mutate.upsert_nodes(movie_graph(spark, sf_dir), PERSON, rows, ["name"], order_by=["loaded_at"], existed_flag=True)
+    stored = graph_io.save_graph(merged, wh, GRAPH_NS, labels={PERSON}, kinds=set())
+    return stored.node(PERSON).select("name", "born", "country", "existed")

@@ -1,4 +1,4 @@
-WITH ch AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY change_id ORDER BY received_at, committed_at, tx_id, op, kind, label) AS k FROM graph_changes) WHERE k = 1),
+WITH ch AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY change_id ORDER BY received_at, tx_id DESC NULLS LAST, committed_at DESC NULLS LAST, op DESC NULLS LAST, kind DESC NULLS LAST, label DESC NULLS LAST, node_id DESC NULLS LAST, rel_id DESC NULLS LAST, start_id DESC NULLS LAST, end_id DESC NULLS LAST, props DESC NULLS LAST) AS k FROM graph_changes) WHERE k = 1),
 nw AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY node_id ORDER BY committed_at DESC, change_id DESC) AS r
        FROM ch WHERE kind = 'node' AND node_id IS NOT NULL) WHERE r = 1),
 base AS (SELECT node_id, 'Person' AS label, name, born, CAST(NULL AS VARCHAR) AS title, CAST(NULL AS BIGINT) AS released, CAST(NULL AS VARCHAR) AS tagline FROM person_nodes

@@ -1,29 +1,27 @@
 """Keeping a graph and its exported tables current from a change feed, with Structured Streaming.
 
-The feed is read with `readStream`, one micro-batch at a time, and the query's
-checkpoint records which files were consumed, so a stopped sync resumes where it
-left off. Delivery is at least once, and changes can arrive late and out of
-order. A change counts once, as its first-received copy, and per node or
-relationship id the change with the greatest (committed_at, change_id) decides,
-so arrival order does not matter. The change log and the current tables are
-bucketed on their keys; a micro-batch rewrites only the buckets it touches, and
-replaying a batch after a failure changes nothing.
+The feed is read with `readStream`. Each micro-batch is appended to a log with one row for
+each change it names, and the query's checkpoint records what was consumed, so a stopped
+sync resumes where it left off. Delivery is at least once, late and out of order, so nothing is decided
+while streaming and the stream keeps no state of its own: reading the log reduces the copies of a change to the one received
+first, and the changes of a node or relationship to the one with the greatest
+(committed_at, change_id). The order of arrival therefore doesn't matter.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from graphbridge.session import shared_root
-from graphbridge.sources.buckets import BUCKET, EPOCH, LIVE, BucketedTable
 from graphbridge.sources.movies import SCHEMAS
 from graphbridge.sources.warehouse import Warehouse
+from graphbridge.streaming.epochs import EPOCH, EpochLog, take_in
 
 FEED_SCHEMA = SCHEMAS["graph_changes"]
-_ORDER = ["committed_at", "change_id"]
+_COPY_FIELDS = [c for c in FEED_SCHEMA.names if c not in ("change_id", "received_at")]
+NODE_COLUMNS = ["node_id", "label", "name", "born", "title", "released", "tagline"]
+NODE_LABELS = {"Person": ["name", "born"], "Movie": ["title", "released", "tagline"]}
+REL_COLUMNS = ["rel_id", "person_id", "movie_id", "roles"]
 
 
 def read_stream(
@@ -54,100 +52,37 @@ def table_stream(spark: SparkSession, folder: str, name: str, schema, max_files_
     return read_stream(spark, folder, schema, f"{name}.parquet", max_files_per_trigger)
 
 
-def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> None:
-    """Process everything available now, batch by batch, then stop; progress is saved at `checkpoint`."""
-    query = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
-def _has_table(wh: Warehouse, namespace: str, name: str) -> bool:
-    try:
-        wh.current_path(namespace, name)
-        return True
-    except KeyError:
-        return False
-
-
-# -- the deduplicated change log ------------------------------------------
-_COPY_FIELDS = ["received_at", "committed_at", "tx_id", "op", "kind", "label", "node_id", "rel_id", "start_id", "end_id", "props"]
-LOG_COLUMNS = ["change_id", "tx_id", "committed_at", "op", "kind", "label", "node_id", "rel_id", "start_id", "end_id",
-               "props", "first_received_at", "deliveries"]
+# -- the change log -----------------------------------------------------------
+def _first_copies(feed: DataFrame) -> DataFrame:
+    """One row per change of a batch: its first copy and how many copies there are.
 
+    Of copies received at once the greatest by the other columns counts, nulls lowest. Time
+    runs backwards in `copy`, so that its greatest value is the copy that decides.
+    """
+    copy = F.struct((-F.unix_micros("received_at")).alias("earliness"), *_COPY_FIELDS)
+    return feed.groupBy("change_id").agg(F.max(copy).alias("copy"), F.count(F.lit(1)).alias("deliveries"))
 
-def _table(wh: Warehouse, namespace: str, name: str, key: str, buckets: int | None = None) -> BucketedTable:
-    return BucketedTable(wh.spark, f"{wh.root}/{namespace}/{name}", key, buckets)
 
+def _log(wh: Warehouse, namespace: str) -> EpochLog:
+    return EpochLog(wh.spark, f"{wh.root}/{namespace}/change_log")
 
-def merge_change_log(
-    wh: Warehouse, namespace: str, batch: DataFrame, epoch: int, buckets: int | None = None
-) -> DataFrame | None:
-    """Fold a micro-batch of the feed into `change_log`; return the changes whose first copy moved.
 
-    A change is its first-received copy (ties broken by the other columns,
-    smallest first); `deliveries` counts every copy. The log is bucketed on
-    change_id and each batch rewrites only the buckets it touches. Every bucket
-    records the last batch it absorbed, so a batch replayed after a failure
-    skips the buckets it already wrote instead of counting them twice. Returns
-    rows `change_id`, `new` and `old` (first copies as structs, `old` null for a
-    change first seen now). They are stored before the log is touched, so a
-    replayed batch reports the same changes even where the log already holds them.
-    """
-    report = f"{wh.root}/{namespace}/change_log_moved/{epoch}"
-    reported = wh._exists(f"{report}/_SUCCESS")
-    log = _table(wh, namespace, "change_log", "change_id", buckets)
-    fresh = batch.groupBy("change_id").agg(
-        F.min(F.struct(*_COPY_FIELDS)).alias("new"), F.count(F.lit(1)).alias("_n")
-    )
-    if not log.exists():
-        none = F.lit(None).cast(fresh.schema["new"].dataType)
-        fresh.select("change_id", "new", none.alias("old")).write.mode("overwrite").parquet(report)
-        log.create(fresh.select("change_id", F.col("new").alias("first"), F.col("_n").alias("deliveries")), epoch)
-        return wh.spark.read.parquet(report)
-    done = [r[0] for r in log.bucket_epochs().where(F.col(EPOCH) >= epoch).select(BUCKET).collect()]
-    fresh = fresh.where(~log.bucket_of(F.col("change_id")).isin(done)) if done else fresh
-    touched = [r[0] for r in fresh.select(log.bucket_of(F.col("change_id"))).distinct().collect()]
-    old = log.raw().where(F.col(BUCKET).isin(touched) & F.col(LIVE)).select(
-        "change_id", F.col("first").alias("old"), F.col("deliveries").alias("_d"))
-    joined = fresh.join(old, "change_id", "left")
-    moved = F.col("old").isNull() | (F.col("new") < F.col("old"))
-    merged = joined.select(
-        "change_id",
-        F.when(moved, F.col("new")).otherwise(F.col("old")).alias("first"),
-        (F.coalesce("_d", F.lit(0)) + F.col("_n")).alias("deliveries"),
-        moved.alias("_moved"),
-        F.when(moved, F.col("old")).alias("_was"),
-    ).checkpoint(eager=True)
-    if not reported:
-        moved_now = merged.where("_moved").select("change_id", F.col("first").alias("new"), F.col("_was").alias("old"))
-        moved_now.write.mode("overwrite").parquet(report)
-    log.replace_keys(merged.select("change_id", "first", "deliveries"), epoch=epoch)
-    return wh.spark.read.parquet(report)
+def _merged(copies: DataFrame) -> DataFrame:
+    """Rows of the log reduced to one per change, with the columns of its first copy."""
+    one = copies.groupBy("change_id").agg(F.max("copy").alias("copy"), F.sum("deliveries").alias("deliveries"))
+    fields = [F.col(f"copy.{c}").alias(c) for c in _COPY_FIELDS]
+    return one.select("change_id", *fields, F.timestamp_micros(-F.col("copy.earliness")).alias("first_received_at"), "deliveries")
 
 
 def change_log(wh: Warehouse, namespace: str) -> DataFrame:
-    """The stored log, one row per change: its first copy's columns, first arrival and deliveries."""
-    log = _table(wh, namespace, "change_log", "change_id").read()
-    return log.select(
-        "change_id", *[F.col(f"first.{c}").alias(c) for c in _COPY_FIELDS if c != "received_at"],
-        F.col("first.received_at").alias("first_received_at"), "deliveries",
-    )
+    """One row per change taken in so far: its first copy's columns, first arrival and deliveries."""
+    return _merged(_log(wh, namespace).read())
 
 
-def sync_change_log(spark: SparkSession, feed: DataFrame, wh: Warehouse, namespace: str, checkpoint: str) -> DataFrame:
-    """Maintain `change_log` from the feed stream and return it (see `merge_change_log`).
-
-    The log is the only state: it must remember every change to count
-    redeliveries exactly, however late they come.
-    """
-    shared_root(spark)
+def sync_change_log(feed: DataFrame, wh: Warehouse, namespace: str, checkpoint: str) -> DataFrame:
+    """Take in what the feed stream has to offer and return the whole `change_log`."""
     wh.create_namespace(namespace)
-    run_available(feed, lambda batch, epoch: merge_change_log(wh, namespace, batch, epoch), checkpoint)
+    take_in(feed, _log(wh, namespace), _first_copies, checkpoint)
     return change_log(wh, namespace)
 
 
@@ -180,151 +115,103 @@ def transaction_summary(log: DataFrame) -> DataFrame:
     )
 
 
-# -- applying changes to the graph ----------------------------------------
-NODE_COLUMNS = ["node_id", "label", "name", "born", "title", "released", "tagline"]
-REL_COLUMNS = ["rel_id", "person_id", "movie_id", "roles"]
+# -- the graph after the changes ----------------------------------------------
+def _node_changes(log: DataFrame) -> DataFrame:
+    """Changes that name a node; one without an id names nothing."""
+    return log.where((F.col("kind") == "node") & F.col("node_id").isNotNull())
 
 
-def _recompute(wh: Warehouse, namespace: str, moved: DataFrame, kind_filter, key: str, fields: list[str]) -> DataFrame:
-    """Winners for the ids touched by moved changes, from all first copies of those ids.
+def _rel_changes(log: DataFrame, label: str) -> DataFrame:
+    return log.where((F.col("kind") == "relationship") & (F.col("label") == label) & F.col("rel_id").isNotNull())
 
-    Returns one row per touched id: `key` and `w` (null when no change names it any more).
-    """
-    touched = (
-        moved.where(kind_filter("new")).select(F.col(f"new.{key}").alias(key))
-        .unionByName(moved.where(F.col("old").isNotNull() & kind_filter("old")).select(F.col(f"old.{key}").alias(key)))
-        .distinct()
-    )
-    log = _table(wh, namespace, "change_log", "change_id").read().select("change_id", "first")
-    mine = log.where(kind_filter("first")).select(F.col(f"first.{key}").alias(key), "change_id", "first")
-    winners = mine.join(touched, key, "left_semi").groupBy(key).agg(
-        F.max(F.struct("first.committed_at", "change_id", *[f"first.{f}" for f in fields])).alias("w")
-    )
-    return touched.join(winners, key, "left")
-
-
-def _node_rows(winners: DataFrame) -> DataFrame:
-    p = "w.props"
-    return winners.where(F.col("w.op") != "delete").select(
-        "node_id",
-        F.col("w.label").alias("label"),
-        F.when(F.col("w.label") == "Person", F.col(f"{p}.name")).alias("name"),
-        F.when(F.col("w.label") == "Person", F.col(f"{p}.born")).alias("born"),
-        F.when(F.col("w.label") == "Movie", F.col(f"{p}.title")).alias("title"),
-        F.when(F.col("w.label") == "Movie", F.col(f"{p}.released")).alias("released"),
-        F.when(F.col("w.label") == "Movie", F.col(f"{p}.tagline")).alias("tagline"),
-    )
 
+def _properties() -> list:
+    """The properties in `props` that the node's label has; the others are null."""
+    return [F.when(F.col("label") == label, F.col(f"props.{p}")).alias(p) for label, own in NODE_LABELS.items() for p in own]
 
-def _rel_rows(winners: DataFrame) -> DataFrame:
-    return winners.where(F.col("w.op") != "delete").select(
-        "rel_id",
-        F.col("w.start_id").alias("person_id"),
-        F.col("w.end_id").alias("movie_id"),
-        F.col("w.props.roles").alias("roles"),
-    )
 
+def current_nodes(log: DataFrame, base: DataFrame) -> DataFrame:
+    """The nodes of `base` with the changes of `log` applied, and `changed_at`, null for untouched ones.
 
-def _apply(wh: Warehouse, namespace: str, table: str, key: str, touched: DataFrame, rows: DataFrame) -> None:
-    """Rewrite the touched ids: a winner's row, the base row when no change names the id, or removal."""
-    base = wh.table(namespace, f"base_{table}")
-    reverted = base.join(touched.where(F.col("w").isNull()).select(key), key, "left_semi")
-    gone = touched.where(F.col("w").isNotNull() & (F.col("w.op") == "delete")).select(key)
-    _table(wh, namespace, table, key).replace_keys(rows.unionByName(reverted), gone)
-
-
-def current_table(wh: Warehouse, namespace: str, table: str) -> DataFrame:
-    """A table kept by `sync_graph`: `nodes`, `rels` or `acted_in_export`."""
-    key = {"nodes": "node_id"}.get(table, "rel_id")
-    return _table(wh, namespace, table, key).read()
-
-
-def _is(kind: str, key: str, label: str | None = None):
-    """Changes of a kind (and label) that name an id; a change without an id names nothing to apply."""
-
-    def test(col: str):
-        cond = (F.col(f"{col}.kind") == kind) & F.col(f"{col}.{key}").isNotNull()
-        return cond & (F.col(f"{col}.label") == label) if label else cond
-
-    return test
-
-
-def sync_graph(
-    spark: SparkSession,
-    feed: DataFrame,
-    base_nodes: DataFrame,
-    base_rels: DataFrame | None,
-    wh: Warehouse,
-    namespace: str,
-    checkpoint: str,
-    rel_label: str = "ACTED_IN",
-    export: bool = False,
-) -> None:
-    """Keep `nodes` (and, with `base_rels`, `rels` of `rel_label`) current from the feed.
-
-    `nodes` has columns node_id, label, name, born, title, released, tagline;
-    `rels` has rel_id, person_id, movie_id, roles. Each micro-batch is folded
-    into the change log; only ids named by changes whose first copy moved are
-    recomputed, from all first copies naming them: the greatest (committed_at,
-    change_id) decides, a delete removes the row, a create or update sets it
-    from the change's full state. With `export`, the table `acted_in_export`
-    (rel_id, person, movie, roles) is kept equal to an export of the current
-    graph by recomputing only the rows of relationships that changed or whose
-    person or movie changed.
+    Per node the latest change decides: a delete removes it, a create or update sets its label
+    and all its properties.
     """
-    shared_root(spark)
-    wh.create_namespace(namespace)
-    nodes_t = _table(wh, namespace, "nodes", "node_id")
-    if not nodes_t.exists():
-        stored = wh.replace_table(namespace, "base_nodes", base_nodes.select(*NODE_COLUMNS))
-        nodes_t.create(stored, splits=stored.rdd.getNumPartitions())  # a plain scan: no job runs
-    rels_t = _table(wh, namespace, "rels", "rel_id")
-    if base_rels is not None and not rels_t.exists():
-        stored = wh.replace_table(namespace, "base_rels", base_rels.select(*REL_COLUMNS))
-        rels_t.create(stored, splits=stored.rdd.getNumPartitions())
-    export_t = _table(wh, namespace, "acted_in_export", "rel_id", rels_t.buckets if base_rels is not None else None)
-    if export and base_rels is not None and not export_t.exists():
-        export_t.create(acted_in_export(nodes_t.read(), rels_t.read(), keep_id=True))
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        moved = merge_change_log(wh, namespace, batch, epoch)
-        if moved is None:
-            return
-        nodes_w = _recompute(wh, namespace, moved, _is("node", "node_id"), "node_id", ["op", "label", "props"])
-        nodes_w = nodes_w.checkpoint(eager=True)
-        _apply(wh, namespace, "nodes", "node_id", nodes_w, _node_rows(nodes_w.where(F.col("w").isNotNull())))
-        if base_rels is not None:
-            rels_w = _recompute(wh, namespace, moved, _is("relationship", "rel_id", rel_label), "rel_id",
-                                ["op", "start_id", "end_id", "props"])
-            rels_w = rels_w.checkpoint(eager=True)
-            _apply(wh, namespace, "rels", "rel_id", rels_w, _rel_rows(rels_w.where(F.col("w").isNotNull())))
-            if export:
-                _refresh_export(wh, namespace, nodes_w.select("node_id"), rels_w.select("rel_id"))
-
-    run_available(feed, handle, checkpoint)
-
-
-def _refresh_export(wh: Warehouse, namespace: str, changed_nodes: DataFrame, changed_rels: DataFrame) -> None:
-    nodes, rels = current_table(wh, namespace, "nodes"), current_table(wh, namespace, "rels")
-    by_person = rels.join(changed_nodes.withColumnRenamed("node_id", "person_id"), "person_id", "left_semi")
-    by_movie = rels.join(changed_nodes.withColumnRenamed("node_id", "movie_id"), "movie_id", "left_semi")
-    touched = changed_rels.unionByName(by_person.select("rel_id")).unionByName(by_movie.select("rel_id")).distinct()
-    touched = touched.checkpoint(eager=True)
-    fresh = acted_in_export(nodes, rels.join(touched, "rel_id", "left_semi"), keep_id=True)
-    _table(wh, namespace, "acted_in_export", "rel_id").replace_keys(fresh, gone=touched)
+    last = _node_changes(log).groupBy("node_id").agg(F.max(F.struct("committed_at", "change_id", "op", "label", "props")).alias("w"))
+    last = last.select("node_id", "w.*")
+    kept = base.select(*NODE_COLUMNS).join(last.select("node_id"), "node_id", "left_anti")
+    changed = last.where("op <> 'delete'").select("node_id", "label", *_properties(), F.col("committed_at").alias("changed_at"))
+    return kept.unionByName(changed, allowMissingColumns=True)
+
+
+def current_rels(log: DataFrame, base: DataFrame, label: str = "ACTED_IN") -> DataFrame:
+    """The relationships of `base` with the changes of `log` applied as in `current_nodes`."""
+    last = _rel_changes(log, label).groupBy("rel_id").agg(F.max(F.struct("committed_at", "change_id", "op", "start_id", "end_id", "props")).alias("w"))
+    kept = base.select(*REL_COLUMNS).join(last.select("rel_id"), "rel_id", "left_anti")
+    changed = last.where("w.op <> 'delete'").select(
+        "rel_id", F.col("w.start_id").alias("person_id"), F.col("w.end_id").alias("movie_id"), F.col("w.props.roles").alias("roles"))
+    return kept.unionByName(changed)
 
 
 def present_rels(nodes: DataFrame, rels: DataFrame) -> DataFrame:
     """Relationships whose person is a present Person node and movie a present Movie node."""
     persons = nodes.where(F.col("label") == "Person").select(F.col("node_id").alias("person_id"))
     movies = nodes.where(F.col("label") == "Movie").select(F.col("node_id").alias("movie_id"))
-    return rels.join(persons, "person_id", "left_semi").join(movies, "movie_id", "left_semi").select(*REL_COLUMNS)
+    return rels.join(persons, "person_id", "left_semi").join(movies, "movie_id", "left_semi").select(*rels.columns)
 
 
+def node_history(log: DataFrame, base: DataFrame) -> DataFrame:
+    """Every version that a node ever had: `NODE_COLUMNS`, `valid_from` and `valid_to`.
+
+    A base node holds from before all changes (`valid_from` null) and each create or update from
+    its commit, both until the node's next change (`valid_to` null: it still holds). A delete
+    ends a version and starts none. Of a node's changes committed at once only the
+    last by change_id counts.
+    """
+    changes = _node_changes(log).groupBy("node_id", "committed_at").agg(F.max(F.struct("change_id", "op", "label", "props")).alias("w"))
+    versions = changes.select("node_id", F.col("committed_at").alias("valid_from"), "w.op", "w.label", "w.props")
+    versions = versions.select("node_id", "valid_from", "op", "label", *_properties())
+    versions = base.select(*NODE_COLUMNS).unionByName(versions, allowMissingColumns=True)
+    following = F.lead("valid_from").over(Window.partitionBy("node_id").orderBy(F.col("valid_from").asc_nulls_first()))
+    held = versions.withColumn("valid_to", following).where("op is null or op <> 'delete'")
+    return held.select(*NODE_COLUMNS, "valid_from", "valid_to")
+
+
+# -- an exported table that follows the feed ------------------------------------
 def acted_in_export(nodes: DataFrame, rels: DataFrame, keep_id: bool = False) -> DataFrame:
     """The exported acted_in rows of the current graph: person name, movie title, roles."""
-    live = present_rels(nodes, rels)
     persons = nodes.where(F.col("label") == "Person").select(F.col("node_id").alias("person_id"), F.col("name").alias("person"))
     movies = nodes.where(F.col("label") == "Movie").select(F.col("node_id").alias("movie_id"), F.col("title").alias("movie"))
-    out = live.join(persons, "person_id").join(movies, "movie_id")
+    out = rels.join(persons, "person_id").join(movies, "movie_id")
     return out.select(*(["rel_id"] if keep_id else []), "person", "movie", "roles")
+
+
+def refresh_export(wh: Warehouse, namespace: str, base_nodes: DataFrame, base_rels: DataFrame) -> DataFrame:
+    """Bring the stored acted_in export up to date with the change log and return its rows.
+
+    The export holds one folder of rows for each refresh. A refresh looks only at changes taken in since
+    the last one: it finds the relationships they name, and those whose person or movie they
+    name, and writes these rows anew, with `present` false for those that are gone. The latest row of
+    a relationship counts. A refresh that stopped midway is repeated whole.
+    """
+    log, stored = _log(wh, namespace), EpochLog(wh.spark, f"{wh.root}/{namespace}/acted_in_export")
+    if not stored.exists():
+        stored.write(acted_in_export(base_nodes, base_rels, keep_id=True).withColumn("present", F.lit(True)), -1)
+    newest = log.read().agg(F.max(EPOCH)).first()[0]
+    done = stored.read().agg(F.max(EPOCH)).first()[0]
+    if newest is not None and newest > (-1 if done is None else done):
+        news = log.read(after=done).select("change_id").distinct()
+        # Every copy counts here: one that no longer decides may have named another node.
+        named = log.read().join(news, "change_id", "left_semi").select("copy.*")
+        nodes = _node_changes(named).select("node_id").distinct()
+        changes = change_log(wh, namespace)
+        rels = current_rels(changes, base_rels)
+        touched = _rel_changes(named, "ACTED_IN").select("rel_id")
+        for end in ("person_id", "movie_id"):
+            touched = touched.unionByName(rels.join(nodes.withColumnRenamed("node_id", end), end, "left_semi").select("rel_id"))
+        touched = touched.distinct()
+        live = acted_in_export(current_nodes(changes, base_nodes), rels.join(touched, "rel_id", "left_semi"), keep_id=True)
+        rows = touched.join(live.withColumn("_there", F.lit(True)), "rel_id", "left")
+        stored.write(rows.select("rel_id", "person", "movie", "roles", F.col("_there").isNotNull().alias("present")), newest)
+    rows = stored.read()
+    latest = rows.groupBy("rel_id").agg(F.max(EPOCH).alias(EPOCH))
+    return rows.where("present").join(latest, ["rel_id", EPOCH], "left_semi").select("rel_id", "person", "movie", "roles")

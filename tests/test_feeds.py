@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,8 +11,9 @@ from pyspark.errors import StreamingQueryException
 from graphbridge import jobs
 from graphbridge.operators import approx, mutate
 from graphbridge.session import fresh_path
-from graphbridge.sources.buckets import BucketedTable
 from graphbridge.sources.warehouse import Warehouse
+from graphbridge.streaming import changes
+from graphbridge.streaming.epochs import EpochLog
 from tests.rows import bag, diff, spark_rows
 
 
@@ -33,24 +35,81 @@ def test_folder_equals_file(spark, sf_small, folders, job):
     assert one == many, diff(one, many)
 
 
-@pytest.mark.parametrize("write", [1, 2])
-def test_node_sync_loses_nothing_when_stopped(spark, sf_small, monkeypatch, write):
-    want = bag(spark_rows(jobs.apply_node_changes(spark, sf_small)))
-    wh, calls, real = Warehouse(spark, fresh_path(spark, "stopped")), [], BucketedTable._write
+@pytest.mark.parametrize("job", [jobs.apply_node_changes, jobs.sync_export_from_changes])
+@pytest.mark.parametrize("stop", [2, 3, 5])
+def test_sync_loses_nothing_when_stopped(spark, folders, monkeypatch, job, stop):
+    """Stopped after one of its writes, then started again on the same folders."""
+    want = bag(spark_rows(job(spark, folders)))
+    wh, calls, real = Warehouse(spark, fresh_path(spark, "stopped")), [], EpochLog.write
+    monkeypatch.setattr(jobs, "_wh", lambda *_: Warehouse(spark, wh.root))
+    monkeypatch.setattr(jobs, "_feed", lambda s, d: changes.table_stream(s, d, "graph_changes", changes.FEED_SCHEMA, 1))
 
-    def failing(self, rows):
-        calls.append(1)
-        if len(calls) == write + 1:  # the first write stores the nodes before the feed starts
+    def failing(self, rows, epoch):
+        real(self, rows, epoch)
+        calls.append(epoch)
+        if len(calls) == stop:
             raise OSError("stopped for the test")
-        real(self, rows)
-
-    monkeypatch.setattr(BucketedTable, "_write", failing)
-    with pytest.raises(StreamingQueryException):
-        jobs.sync_nodes_from(spark, sf_small, jobs._feed(spark, sf_small), wh, f"{wh.root}/_stream/nodes")
-    monkeypatch.setattr(BucketedTable, "_write", real)
-    again = Warehouse(spark, wh.root)
-    got = bag(spark_rows(jobs.sync_nodes_from(spark, sf_small, jobs._feed(spark, sf_small), again, f"{wh.root}/_stream/nodes")))
-    assert got == want, diff(got, want)
+
+    monkeypatch.setattr(EpochLog, "write", failing)
+    try:
+        job(spark, folders)
+    except (StreamingQueryException, OSError):
+        assert len(calls) == stop
+    again = bag(spark_rows(job(spark, folders)))
+    assert again == want, diff(again, want)
+    assert bag(spark_rows(job(spark, folders))) == want  # nothing new: nothing changes
+
+
+def test_a_batch_reads_nothing_that_came_before(spark, folders, monkeypatch):
+    wh = Warehouse(spark, fresh_path(spark, "batches"))
+    feed = changes.table_stream(spark, folders, "graph_changes", changes.FEED_SCHEMA, 1)
+    monkeypatch.setattr(changes, "change_log", lambda *_: None)
+    monkeypatch.setattr(EpochLog, "read", lambda *_: pytest.fail("a batch read the log"))
+    changes.sync_change_log(feed, wh, "changes", f"{wh.root}/_stream/log")
+    monkeypatch.undo()
+    log = EpochLog(spark, f"{wh.root}/changes/change_log")
+    assert {r[0] for r in log.read().select("epoch").distinct().collect()} == {0, 1, 2}
+    assert "PartitionFilters: [isnotnull(epoch" in log.read(after=1)._jdf.queryExecution().toString()
+
+
+def change(change_id, committed, received, op="update", node_id=1, name="n", tx_id=1, label="Person"):
+    """A made-up change of a person; times are hours of one day."""
+    at = [datetime(2024, 1, 1, h, tzinfo=timezone.utc) for h in (committed, received)]
+    return (change_id, tx_id, *at, op, "node", label, node_id, None, None, None, None if op == "delete" else (name, 1900, None, None, None, None))
+
+
+def log_of(spark, *batches):
+    """The log after made-up micro-batches."""
+    wh = Warehouse(spark, fresh_path(spark, "made-up"))
+    log = EpochLog(spark, f"{wh.root}/changes/change_log")
+    for epoch, rows in enumerate(batches):
+        log.write(changes._first_copies(spark.createDataFrame(rows, changes.FEED_SCHEMA)), epoch)
+    return changes.change_log(wh, "changes")
+
+
+@pytest.fixture(scope="module")
+def base(spark):
+    return spark.createDataFrame([(1, "Person", "old", 1900, None, None, None), (9, "Movie", None, None, "t", 2000, None)],
+                                 "node_id long, label string, name string, born long, title string, released long, tagline string")
+
+
+def test_copies_received_at_once_are_chosen_by_their_other_columns(spark, base):
+    first = [change(5, 2, 3, name="b", tx_id=7), change(5, 4, 3, name="z", tx_id=6), change(5, 1, 9, name="zz", tx_id=9)]
+    second = [change(5, 1, 3, name="c", tx_id=7), change(5, 2, 3, name="b", tx_id=7)]
+    for batches in ([first, second], [second, first], [first + second]):
+        log = log_of(spark, *batches)
+        (row,) = log.collect()
+        assert (row["tx_id"], row["committed_at"].hour, row["props"]["name"], row["deliveries"]) == (7, 2, "b", 5)
+        nodes = {r["node_id"]: r["name"] for r in changes.current_nodes(log, base).collect()}
+        assert nodes == {1: "b", 9: None}
+
+
+def test_history_has_no_gap_and_no_overlap(spark, base):
+    rows = [change(1, 5, 6, name="b"), change(2, 8, 8, "delete"), change(3, 10, 11, "create", name="c"), change(4, 10, 10, name="d"),
+            change(5, 3, 20, name="a"), change(6, 1, 1, "delete", node_id=None), change(7, 2, 2, "create", node_id=3, name="new")]
+    log = log_of(spark, rows[:3], rows[3:])
+    got = sorted(((r["node_id"], r["valid_from"] and r["valid_from"].hour, r["valid_to"] and r["valid_to"].hour, r["name"]) for r in changes.node_history(log, base).collect()), key=str)
+    assert got == sorted([(1, None, 3, "old"), (1, 3, 5, "a"), (1, 5, 8, "b"), (1, 10, None, "d"), (3, 2, None, "new"), (9, None, None, None)], key=str)
 
 
 def test_warehouses_that_share_a_namespace_keep_their_own_rows(spark):

@@ -15,7 +15,6 @@ from graphbridge.operators import counts, mutate, patterns
 from graphbridge.functions.rows import numbered_top
 from graphbridge.plans import graph_io, verify
 from graphbridge.session import fresh_path
-from graphbridge.sources.buckets import BucketedTable
 from graphbridge.sources.warehouse import Warehouse
 
 ACTED = EdgeKind("ACTED_IN", "Person", "Movie")
@@ -198,21 +197,3 @@ def test_replace_table_from_its_own_rows(spark):
     assert [r["table_name"] for r in wh.list_tables("ns").collect()] == ["t"]
     fresh = Warehouse(spark, wh.root)
     assert [r["row_count"] for r in fresh.history("ns", "t").orderBy("version").collect()] == [10, 3]
-
-
-def test_bucketed_table_rewrites_only_touched_buckets(spark):
-    path = fresh_path(spark, "b")
-    table = BucketedTable(spark, path, "k", buckets=4)
-    table.create(spark.range(40).selectExpr("id AS k", "id * 10 AS v"))
-    files = {r[0] for r in spark.read.parquet(path).select(F.input_file_name()).distinct().collect()}
-    hit = table.raw().where("k = 5").select("_bucket").first()[0]
-    table.replace_keys(spark.createDataFrame([(5, -1)], "k long, v long"), gone=spark.createDataFrame([(6,)], "k long"))
-    # Another handle with a different count reads the stored one.
-    again = BucketedTable(spark, path, "k", buckets=99)
-    assert again.buckets == 4
-    rows = {r["k"]: r["v"] for r in again.read().collect()}
-    assert rows[5] == -1 and 6 not in rows and len(rows) == 39
-    assert all(rows[k] == k * 10 for k in rows if k != 5)
-    after = spark.read.parquet(path).select(F.input_file_name(), "_bucket").distinct().collect()
-    touched = {hit} | {r[0] for r in table.raw().where("k = 6").select("_bucket").collect()}
-    assert {f for f, b in after if b not in touched} <= files
