@@ -113,6 +113,7 @@ def import_graph(
     order_by: Sequence[str] = ("loaded_at",),
     phases: Sequence[str] = ("nodes", "edges"),
     quarantine_namespace: str | None = None,
+    replace: bool = False,
 ) -> DataFrame:
     """Rebuild a graph from tables into the stored graph of `namespace`; report what it holds.
 
@@ -121,11 +122,15 @@ def import_graph(
     before any edge is resolved. Edge rows resolve to existing nodes by key and
     merge one per node pair; rows with a null or unknown endpoint are rejected.
     With `quarantine_namespace`, rejected rows are written there with their reason
-    as `rejected_<table>`.
+    as `rejected_<table>`. With `replace`, the nodes and relationships that the tables no longer
+    name are gone afterwards; else they stay.
     Running it again, or again after stopping between phases, leaves the same
     graph. Returns `element`, `written` (count stored afterwards) and `rejected`.
     """
     g = load_stored_graph(wh, namespace)
+    if replace:
+        nodes = {} if "nodes" in phases else g.nodes
+        g = Graph(nodes, {} if "edges" in phases else g.edges)
     wh.create_namespace(namespace)
     rejected: list[tuple[str, DataFrame]] = []
     if "nodes" in phases:
@@ -165,7 +170,6 @@ def import_frames(wh: Warehouse, namespace: str, mapping: Mapping) -> dict[str,
     return {name: wh.table(namespace, name) for name in mapping.tables()}
 
 
-
 # -- round trip -------------------------------------------------------------
 def round_trip(
     g: Graph,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,3 +46,22 @@ def inspect_report(
         F.lit("sample").alias("section"), "position", F.col(s_item).cast("string").alias("item"),
         F.col(s_detail).cast("string").alias("detail"))
     return ns.unionByName(listed).unionByName(counts).unionByName(ordered).unionByName(first)
+
+
+def describe_tables(wh: Warehouse) -> DataFrame:
+    """One row per column of every stored table, found from the storage location alone.
+
+    Columns `namespace`, `table_name`, `position` (from 1), `column_name`, `type`, `row_count` and `null_count`.
+    Each table is read once.
+    """
+    parts = []
+    for namespace in wh.namespaces():
+        for table in wh.stored_tables(namespace):
+            rows = wh.table(namespace, table)
+            each = [
+                F.struct(F.lit(k).cast("bigint").alias("position"), F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("type"),
+                         F.count(F.lit(1)).alias("row_count"), F.count_if(F.col(f.name).isNull()).alias("null_count"))
+                for k, f in enumerate(rows.schema.fields, 1)
+            ]
+            parts.append(rows.agg(F.array(*each).alias("c")).select(F.lit(namespace).alias("namespace"), F.lit(table).alias("table_name"), F.inline("c")))
+    return reduce(DataFrame.unionByName, parts)

@@ -44,6 +44,22 @@ def diff_rows(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Data
     return out.where(F.col("left_count") != F.col("right_count"))
 
 
+def compare_keys(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What became of each key between two versions of a table: `keys` and `change`.
+
+    `change` is `added`, `removed`, `changed` or `unchanged`. All rows of a key compare whole, with
+    their number: nulls equal nulls, lists by elements and order. Null is a key like any
+    other. Rows are counted before they are compared, so a key with very many rows is never gathered.
+    """
+    sides = old.withColumn("_old", F.lit(1)).withColumn("_new", F.lit(0)).unionByName(
+        new.select(*old.columns).withColumn("_old", F.lit(0)).withColumn("_new", F.lit(1)))
+    rows = sides.groupBy(*old.columns).agg(F.sum("_old").alias("_old"), F.sum("_new").alias("_new"))
+    each = rows.groupBy(*keys).agg(
+        F.sum("_old").alias("_old"), F.sum("_new").alias("_new"), F.max(F.col("_old") != F.col("_new")).alias("_differs"))
+    change = F.when(F.col("_old") == 0, "added").when(F.col("_new") == 0, "removed").when(F.col("_differs"), "changed").otherwise("unchanged")
+    return each.select(*keys, change.alias("change"))
+
+
 def compare_nodes(left: DataFrame, right: DataFrame, label: str, key: str, properties: Sequence[str]) -> DataFrame:
     """Each node of `left` and property whose value the copy `right` changed or lost.
 

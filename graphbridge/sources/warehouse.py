@@ -1,25 +1,23 @@
-"""Named Parquet tables with whole-table replacement and a history of writes.
+"""Named tables with whole-table replacement, a history of writes, and readable earlier versions.
 
-Stock Spark cannot replace a Parquet table in place while a plan reads it, and
-has no snapshot log. A `Warehouse` gives both with ordinary calls:
+Stock Spark cannot replace a table in place while a plan reads it, and has no
+snapshot log. A `Warehouse` gives both with ordinary calls:
 
-1. every write goes to a fresh folder `<root>/<namespace>/<table>/v-<id>`;
-2. only after the write has finished is the name `namespace.table` pointed at
-   that folder with `CREATE OR REPLACE VIEW`, so readers see the old or the new
-   table whole, never a part;
-3. one row per completed write is added to the namespace's history table, a
-   folder of one-line JSON files (one file per write, created through the Hadoop
-   FileSystem API so a metadata row costs no Spark job); a new session finds the
-   current versions there.
+1. every write goes to a fresh folder `<root>/<namespace>/<table>/v_<id>`;
+2. when it has finished, one file of one line is added to the namespace's history (through
+   the Hadoop FileSystem API, so it costs no Spark job). This file is the commit: readers find the newest version
+   there and see the old or the new table whole, never a part;
+3. the SQL name `namespace.table` follows the history. It is set again before any statement
+   runs, so every process that knows `root` finds all tables, whoever wrote them.
 
-It assumes one writer per table and gives no transaction across tables.
+It assumes one writer per table at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -29,31 +27,24 @@ from pyspark.sql import types as T
 HISTORY = "_history"
 NAMESPACES = "_namespaces"
 
-_HISTORY_SCHEMA = T.StructType(
-    [
-        T.StructField("table_name", T.StringType()),
-        T.StructField("version", T.LongType()),
-        T.StructField("committed_at", T.TimestampType()),
-        T.StructField("row_count", T.LongType()),
-        T.StructField("path", T.StringType()),
-    ]
-)
-
-
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _nullable(columns: T.StructType) -> T.StructType:
+    """The same columns, each of which may be null, as in any file."""
+    return T.StructType([T.StructField(f.name, f.dataType, True) for f in columns.fields])
+
+
 class Warehouse:
-    """Tables under `root`, named `namespace.table` in the session catalog."""
+    """Tables under `root`, named `namespace.table` in SQL."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._namespaces: set[str] | None = None
-        self._versions: dict[str, dict[str, tuple[int, str]]] = {}
+        self._read: dict[str, list[dict]] = {}
 
-    # -- namespaces -------------------------------------------------------
+    # -- records -----------------------------------------------------------
     def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
         jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -63,143 +54,165 @@ class Warehouse:
         fs, jpath = self._fs_path(path)
         return fs.exists(jpath)
 
-    def _put(self, path: str, record: dict) -> None:
-        """Create a one-line JSON file; fails rather than overwrite an existing one."""
+    def _put(self, path: str, records: list[dict]) -> None:
+        """Create a file with one line of JSON; fails rather than overwrite an existing one."""
         fs, jpath = self._fs_path(path)
         out = fs.create(jpath, False)
         try:
-            out.write(bytearray((json.dumps(record) + "\n").encode("utf-8")))
+            out.write(bytearray((json.dumps(records) + "\n").encode("utf-8")))
         finally:
             out.close()
 
+    def _records(self, folder: str) -> list[dict]:
+        """All records in the files of a folder. Files never change, so each is opened once."""
+        fs, jpath = self._fs_path(folder)
+        found = []
+        for status in fs.listStatus(jpath) if fs.exists(jpath) else []:
+            path = status.getPath().toString()
+            if path not in self._read:
+                opened = fs.open(status.getPath())
+                try:
+                    text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(opened, "UTF-8")
+                finally:
+                    opened.close()
+                if not text.endswith("\n"):  # still being written
+                    continue
+                self._read[path] = json.loads(text)
+            found += self._read[path]
+        return found
+
+    # -- namespaces -------------------------------------------------------
     def create_namespace(self, namespace: str) -> None:
-        """Create the namespace unless it exists, in the catalog and in this warehouse's record."""
-        if namespace in self._own_namespaces():
-            return
+        """Create the namespace unless it exists, in this warehouse's record and as a SQL name."""
+        if not self._exists(f"{self.root}/{NAMESPACES}/{namespace}.json"):
+            self._put(f"{self.root}/{NAMESPACES}/{namespace}.json", [{"namespace": namespace}])
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote(namespace)}")
-        self._put(f"{self.root}/{NAMESPACES}/{uuid.uuid4().hex}.json", {"namespace": namespace})
-        self._namespaces.add(namespace)
-
-    def _own_namespaces(self) -> set[str]:
-        if self._namespaces is None:
-            path = f"{self.root}/{NAMESPACES}"
-            found = set()
-            if self._exists(path):
-                found = {r[0] for r in self.spark.read.schema("namespace string").json(path).distinct().collect()}
-            self._namespaces = found
-        return self._namespaces
+
+    def namespaces(self) -> list[str]:
+        """Namespaces created through this warehouse, in any process."""
+        return sorted(r["namespace"] for r in self._records(f"{self.root}/{NAMESPACES}"))
 
     def list_namespaces(self) -> DataFrame:
         """`default` and the namespaces created through this warehouse, as column `namespace`."""
-        shown = self.spark.sql("SHOW NAMESPACES").withColumnRenamed("namespace", "namespace")
-        keep = sorted(self._own_namespaces() | {"default"})
-        return shown.where(F.col("namespace").isin(keep)).select("namespace")
+        return self.spark.createDataFrame([(n,) for n in sorted({"default", *self.namespaces()})], "namespace string")
 
     # -- writes -----------------------------------------------------------
-    def replace_table(self, namespace: str, name: str, df: DataFrame) -> DataFrame:
+    def replace_table(
+        self, namespace: str, name: str, df: DataFrame, format: str = "parquet",
+        options: Mapping[str, str] | None = None, partition_by: Sequence[str] = (),
+    ) -> DataFrame:
         """Create the table or replace its rows and schema whole; return the new version's rows.
 
-        The new rows are written to a fresh folder before the name moves, so a
+        The new rows are written to a fresh folder before the history names it, so a
         table rebuilt from its own current rows is safe, and a failed write leaves
-        the old version in place with no history entry.
+        the old version in place with no history entry. Any Spark file `format` will do that holds the
+        columns, with its `options`. Reading one value of a `partition_by` column opens only its files.
         """
         self.create_namespace(namespace)
-        path = f"{self.root}/{namespace}/{name}/v-{uuid.uuid4().hex[:12]}"
+        self.commit(namespace, [self.stage(namespace, name, df, format, options, partition_by)])
+        return self.table(namespace, name)
+
+    def stage(
+        self, namespace: str, name: str, df: DataFrame, format: str = "parquet",
+        options: Mapping[str, str] | None = None, partition_by: Sequence[str] = (),
+    ) -> dict:
+        """Write the next version of a table where no reader looks; `commit` makes it current."""
+        path = f"{self.root}/{namespace}/{name}/v_{uuid.uuid4().hex[:12]}"
         written = Observation()
-        df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        counted = df.observe(written, F.count(F.lit(1)).alias("rows"))
+        counted.write.mode("errorifexists").format(format).options(**(options or {})).partitionBy(*partition_by).save(path)
         rows = written.get["rows"]  # counted while writing, without a second pass
-        version = self._known(namespace).get(name, (0, ""))[0] + 1
-        self._point(namespace, name, path)
-        committed = datetime.now(timezone.utc).isoformat(timespec="milliseconds")
-        self._put(
-            f"{self._history_path(namespace)}/{name}-v{version:08d}.json",
-            {"table_name": name, "version": version, "committed_at": committed, "row_count": rows, "path": path},
-        )
-        self._known(namespace)[name] = (version, path)
-        return self.spark.read.parquet(path)
-
-    def _point(self, namespace: str, name: str, path: str) -> None:
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {_quote(namespace)}.{_quote(name)} AS SELECT * FROM parquet.{_quote(path)}"
-        )
-
-    def _history_path(self, namespace: str) -> str:
-        return f"{self.root}/{namespace}/{HISTORY}"
-
-    def _history_rows(self, namespace: str) -> DataFrame | None:
-        path = self._history_path(namespace)
-        if not self._exists(path):
-            return None
-        return self.spark.read.schema(_HISTORY_SCHEMA).json(path)
-
-    def _known(self, namespace: str) -> dict[str, tuple[int, str]]:
-        """Latest (version, path) per table of a namespace, read once from its history."""
-        if namespace not in self._versions:
-            rows = self._history_rows(namespace)
-            latest: dict[str, tuple[int, str]] = {}
-            if rows is not None:
-                best = rows.groupBy("table_name").agg(F.max(F.struct("version", "path")).alias("v"))
-                for r in best.collect():  # one row per table: metadata, not data
-                    latest[r["table_name"]] = (r["v"]["version"], r["v"]["path"])
-            self._versions[namespace] = latest
-        return self._versions[namespace]
+        return {"table_name": name, "row_count": rows, "path": path, "format": format, "options": dict(options or {}), "columns": df.schema.json()}
+
+    def read_staged(self, staged: dict) -> DataFrame:
+        """The rows of a version, committed or not, with the columns they were written with."""
+        columns = T.StructType.fromJson(json.loads(staged["columns"]))
+        rows = self.spark.read.format(staged["format"]).options(**staged["options"]).schema(_nullable(columns)).load(staged["path"])
+        return rows.select(*columns.names)
+
+    def commit(self, namespace: str, staged: Iterable[dict]) -> None:
+        """Make staged versions current, all at once: one history file holds them all."""
+        current = self._current(namespace)
+        now = datetime.now(timezone.utc).isoformat(timespec="milliseconds")
+        entries = [{**s, "version": (current[s["table_name"]]["version"] if s["table_name"] in current else 0) + 1, "committed_at": now} for s in staged]
+        # The file's name holds the next versions, so of two writers that started from the same ones, one fails.
+        names = "+".join(f"{e['table_name']}-v{e['version']:08d}" for e in entries)
+        self._put(f"{self.root}/{namespace}/{HISTORY}/{names}.json", entries)
+        for entry in entries:
+            self._point(namespace, entry)
+
+    def _point(self, namespace: str, entry: dict) -> None:
+        """Let the SQL name of a table stand for one of its versions."""
+        name, path = entry["table_name"], entry["path"]
+        source = f"parquet.{_quote(path)}"
+        if entry["format"] != "parquet":  # other formats don't keep their columns' types, so a table declares them
+            source = f"{_quote(namespace)}.{_quote(path.rsplit('/', 1)[1])}"
+            columns = _nullable(T.StructType.fromJson(json.loads(entry["columns"])))
+            if not self.spark.catalog.tableExists(source):
+                self.spark.catalog.createTable(source, path, entry["format"], columns, **entry["options"])
+        self.spark.sql(f"CREATE OR REPLACE VIEW {_quote(namespace)}.{_quote(name)} AS SELECT * FROM {source}")
+
+    def _history(self, namespace: str) -> list[dict]:
+        """The entries of all completed writes, older versions first."""
+        return sorted(self._records(f"{self.root}/{namespace}/{HISTORY}"), key=lambda e: e["version"])
+
+    def _current(self, namespace: str) -> dict[str, dict]:
+        """The newest history entry of each table of a namespace."""
+        return {e["table_name"]: e for e in self._history(namespace)}
 
     def stored_tables(self, namespace: str) -> list[str]:
         """Names of the tables stored in a namespace, exactly as written."""
-        return sorted(self._known(namespace))
+        return sorted(self._current(namespace))
 
     # -- reads ------------------------------------------------------------
-    def table(self, namespace: str, name: str) -> DataFrame:
-        """Current rows of `namespace.name`, found in this warehouse's history, whoever wrote them."""
-        return self.spark.read.parquet(self.current_path(namespace, name))
+    def table(self, namespace: str, name: str, version: int | None = None) -> DataFrame:
+        """Rows of `namespace.name`, the current ones or those of an earlier `version`, whoever wrote them."""
+        return self.read_staged(self._entry(namespace, name, version))
+
+    def _entry(self, namespace: str, name: str, version: int | None = None) -> dict:
+        found = [e for e in self._history(namespace) if e["table_name"] == name and version in (None, e["version"])]
+        if not found:
+            raise KeyError(f"no table {namespace}.{name}" + (f" with version {version}" if version is not None else ""))
+        return found[-1]
 
     def current_path(self, namespace: str, name: str) -> str:
-        known = self._known(namespace)
-        if name not in known:
-            raise KeyError(f"no table {namespace}.{name}")
-        return known[name][1]
+        return self._entry(namespace, name)["path"]
 
     def history(self, namespace: str, name: str) -> DataFrame:
         """One row per completed write of the table: version, row_count, committed_at."""
-        rows = self._history_rows(namespace)
-        if rows is None:
-            return self.spark.createDataFrame([], "version bigint, row_count bigint, committed_at timestamp")
-        return rows.where(F.col("table_name") == name).select("version", "row_count", "committed_at")
+        writes = [(e["version"], e["row_count"], datetime.fromisoformat(e["committed_at"])) for e in self._history(namespace) if e["table_name"] == name]
+        return self.spark.createDataFrame(writes, "version bigint, row_count bigint, committed_at timestamp")
 
     def list_tables(self, namespace: str) -> DataFrame:
         """The tables this warehouse stores in a namespace, as `table_name`.
 
-        Temporary views, the history and names other warehouses registered in the
-        same session namespace are left out.
+        Temporary views, the history and names that other warehouses use in the same session are left out.
         """
-        own = [t.lower() for t in self.stored_tables(namespace)]
-        shown = self.spark.sql(f"SHOW TABLES IN {_quote(namespace)}")
-        registered = ~F.col("isTemporary") & (F.col("namespace") == namespace)
-        return shown.where(registered & F.col("tableName").isin(own)).select(F.col("tableName").alias("table_name"))
+        return self.spark.createDataFrame([(t,) for t in self.stored_tables(namespace)], "table_name string")
 
     def table_files(self, namespace: str, name: str) -> DataFrame:
         """One row per data file of the current version: file_name, file_size, row_count."""
-        files = self.spark.read.parquet(self.current_path(namespace, name)).select(
-            "_metadata.file_name", "_metadata.file_size"
-        )
+        files = self.table(namespace, name).select("_metadata.file_name", "_metadata.file_size")
         return files.groupBy("file_name", "file_size").agg(F.count(F.lit(1)).alias("row_count"))
 
     def attach(self, namespaces: Sequence[str] | None = None) -> None:
-        """Register the current version of every stored table, as a new session must."""
-        for ns in namespaces if namespaces is not None else sorted(self._own_namespaces()):
+        """Let the SQL names of all stored tables stand for their current versions."""
+        for ns in namespaces if namespaces is not None else self.namespaces():
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote(ns)}")
-            for name, (_, path) in self._known(ns).items():
-                self._point(ns, name, path)
+            for entry in self._current(ns).values():
+                self._point(ns, entry)
 
     # -- SQL --------------------------------------------------------------
     def sql(self, statements: Sequence[str]) -> DataFrame:
-        """Run statements one by one and return the last one's rows.
+        """Run statements one by one over the stored tables and return the last one's rows.
 
-        A failing statement stops the run with its error. The session's current
+        Table names stand for this warehouse's current versions, in a process that wrote none of
+        them too. A failing statement stops the run with its error. The session's current
         namespace is restored afterwards, so a `USE` applies to these statements only.
         """
         if not statements:
             raise ValueError("no statement to run")
+        self.attach()
         before = self.spark.catalog.currentDatabase()
         try:
             result = None

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import pytest
 
-from graphbridge import jobs
+from graphbridge import copy_jobs, jobs
 from graphbridge.sql import expected_sql
 from tests.rows import bag, diff, duck, spark_rows
 
-CASES = sorted(name for name in expected_sql() if hasattr(jobs, name))
+JOBS = {name: getattr(jobs, name, None) or getattr(copy_jobs, name, None) for name in expected_sql()}
+CASES = sorted(name for name, job in JOBS.items() if job)
 
 
 @pytest.mark.parametrize("name", CASES)
 def test_job_matches_sql(spark, sf_medium, name):
-    got = getattr(jobs, name)(spark, sf_medium)
+    got = JOBS[name](spark, sf_medium)
     want = duck(sf_medium, expected_sql()[name])
     a, b = bag(spark_rows(got)), bag(want)
     assert a == b, f"{name}: {len(got.columns)} columns\n" + diff(a, b)
@@ -22,7 +23,7 @@ def test_job_matches_sql(spark, sf_medium, name):
 @pytest.mark.parametrize("name", CASES)
 def test_job_matches_sql_on_odd_rows(spark, data_root, name):
     folder = f"{data_root}/odd"
-    got = getattr(jobs, name)(spark, folder)
+    got = JOBS[name](spark, folder)
     want = duck(folder, expected_sql()[name])
     a, b = bag(spark_rows(got)), bag(want)
     assert a == b, f"{name}\n" + diff(a, b)
