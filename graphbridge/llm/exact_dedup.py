@@ -82,6 +82,7 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nothing, so exactly one of them is returned.
     """
     groups = duplicate_groups(docs, id_col, text_col).where("kept").select(F.col(id_col).alias("_keep"), F.col("digest").alias("_digest")).distinct()
-    tagged = docs.withColumn("_own", sha256_of(without_spaces(F.col(text_col))))
-    joined = tagged.join(groups, tagged[id_col].eqNullSafe(groups["_keep"]) & (tagged["_own"] == groups["_digest"]), "left_semi")
-    return joined.dropDuplicates([id_col, "_own"]).select(*docs.columns)
+    # The document is one column here, so its own columns can have any names.
+    tagged = docs.select(F.struct(*docs.columns).alias("doc"), F.col(id_col).alias("id"), sha256_of(without_spaces(F.col(text_col))).alias("digest"))
+    joined = tagged.join(groups, tagged["id"].eqNullSafe(groups["_keep"]) & (tagged["digest"] == groups["_digest"]), "left_semi")
+    return joined.dropDuplicates(["id", "digest"]).select("doc.*")

@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -183,11 +183,10 @@ def count_windows(texts: list[bytes], anchors: np.ndarray, copies: np.ndarray, l
 
 
 def deal_out(merged: DataFrame, most: int) -> DataFrame:
-    """Stretches whose anchor occurs more than once, with a `block` of about `most` of one anchor, or -1 for all of them."""
-    same = Window.partitionBy("anchor")
-    counted = merged.withColumn("_all", F.sum("copies").over(same)).withColumn("_blocks", F.ceil(F.count("*").over(same) / most))
-    block = F.when(F.col("_blocks") > 1, F.pmod("digest", "_blocks")).otherwise(-1).cast("long")
-    return counted.where("_all > 1").withColumn("block", block).drop("_all", "_blocks")
+    """Stretches with a `block` of about `most` of one anchor, or -1 where one block holds them all."""
+    crowded = merged.groupBy("anchor").agg(F.ceil(F.count(F.lit(1)) / most).alias("_blocks")).where("_blocks > 1")
+    block = F.coalesce(F.pmod("digest", "_blocks"), F.lit(-1)).cast("long")
+    return merged.join(crowded, "anchor", "left").withColumn("block", block).drop("_blocks")
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text", batch_bytes: int = 4_000_000) -> DataFrame:
@@ -225,13 +224,22 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     listed = rows.select("source", "data").mapInArrow(list_stretches, "source long, anchor long, digest long, n long")
     listed.write.parquet(f"{folder}/listed")
     listed = spark.read.parquet(f"{folder}/listed")
-    merged = listed.groupBy("anchor", "digest").agg(F.sum("n").alias("copies"), F.min("source").alias("source"))
-    shared = deal_out(merged, max(2, batch_bytes // (2 * length)))  # a stretch has less than two windows' bytes
+    # An anchor that occurs once has no equal window anywhere. Most do, and go no further.
+    again = listed.groupBy("anchor").agg(F.sum("n").alias("_all")).where("_all > 1").select("anchor")
+    merged = listed.join(again, "anchor", "left_semi").groupBy("anchor", "digest").agg(F.sum("n").alias("copies"), F.min("source").alias("source"))
+    merged.write.parquet(f"{folder}/merged")
+    shared = deal_out(spark.read.parquet(f"{folder}/merged"), max(2, batch_bytes // (2 * length)))  # a stretch has less than two windows' bytes
     wanted = shared.groupBy("source").agg(F.collect_list(F.struct("digest", "copies", "block")).alias("wanted"))
+    # One row stands for all that have the same text.
+    wanted = wanted.join(rows.groupBy("source").agg(F.min("id").alias("_id")), "source")
 
     def read_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = set()  # rows that repeat an id as well
         for batch in batches:
-            for data, wished in zip(batch.column(0), batch.column(1)):
+            for data, wished, source in zip(*batch.columns):
+                if source.as_py() in done:
+                    continue
+                done.add(source.as_py())
                 data, copies = data.as_py(), {w["digest"]: (w["block"], w["copies"]) for w in wished.as_py()}
                 found = stretches(data, length)
                 out = {}
@@ -242,7 +250,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
                 kinds = (*[pa.int64()] * 5, pa.binary())
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=["anchor", "digest", "block", "copies", "place", "bytes"])
 
-    one_each = rows.select("source", "data").join(wanted, "source").select("data", "wanted")
+    one_each = rows.join(wanted, ["source"]).where(F.col("id").eqNullSafe(F.col("_id"))).select("data", "wanted", "source")
     texts = one_each.mapInArrow(read_stretches, "anchor long, digest long, block long, copies long, place long, bytes binary")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -32,6 +32,8 @@ from graphbridge.session import fresh_path
 
 SEGMENTS = ((0, 22), (22, 21), (43, 21))  # first bit and length
 MAX_DISTANCE = 4
+CROWD = 64  # fingerprints that are compared with each other in one key
+TURN = 11  # bits by which the second cut of a fingerprint is moved
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _GENERATOR = 0b101011100011  # x^11 + x^9 + x^7 + x^6 + x^5 + x + 1
 
@@ -81,8 +83,10 @@ def near_codewords(words: np.ndarray) -> np.ndarray:
     return np.where(errors < 0, -1, (words.astype(np.int64)[:, None] ^ errors) >> 11)
 
 
-def keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All keys of unsigned fingerprints, and the place of the fingerprint that each belongs to."""
+def keys(fingerprints: np.ndarray, turn: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """All keys of unsigned fingerprints turned by `turn` bits, and the place of the fingerprint that each belongs to."""
+    if turn:
+        fingerprints = fingerprints << np.uint64(turn) | fingerprints >> np.uint64(64 - turn)
     found = [near_codewords((fingerprints >> np.uint64(at)) & np.uint64((1 << n) - 1)) for at, n in SEGMENTS]
     all_keys, owners = [], []
     for number, (a, b) in enumerate(combinations(found, 2)):
@@ -93,17 +97,18 @@ def keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(all_keys), np.concatenate(owners)
 
 
-def _with_keys(nodes: DataFrame) -> DataFrame:
-    """A row per key of each node (`fp`, `id`, `component`)."""
+def _with_keys(nodes: DataFrame, name: str = "key", turn: int = 0) -> DataFrame:
+    """A row per key of each row of `nodes`, whose first column is the fingerprint; all columns are numbers."""
+    names = [name, *nodes.columns]
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 5_000):
                 part = batch.slice(at, 5_000)
-                key, owner = keys(part.column(0).to_numpy().view(np.uint64))
-                yield pa.record_batch([pa.array(key), *part.take(pa.array(owner)).columns], names=["key", "fp", "id", "component"])
+                key, owner = keys(part.column(0).to_numpy().view(np.uint64), turn)
+                yield pa.record_batch([pa.array(key), *part.take(pa.array(owner)).columns], names=names)
 
-    return nodes.select("fp", "id", "component").mapInArrow(emit, "key long, fp long, id long, component long")
+    return nodes.mapInArrow(emit, ", ".join(f"{n} long" for n in names))
 
 
 def _near(a: Column, b: Column, distance: int) -> Column:
@@ -111,52 +116,82 @@ def _near(a: Column, b: Column, distance: int) -> Column:
 
 
 def _merge(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """`nodes` with the components that `links` (pairs of components) join, each named by its smallest id."""
+    """`nodes` with the components that `links` (pairs of components) join, each named by its smallest one."""
     ends = links.select(F.col(SRC).alias(ID)).union(links.select(DST)).distinct()
     merged = connected_components(ends, links).select(F.col(ID).alias("component"), F.col("component").alias("_root"))
-    return nodes.join(merged, "component", "left").select("fp", "id", F.coalesce("_root", "component").alias("component"))
+    return nodes.join(merged, "component", "left").select("fp", F.coalesce("_root", "component").alias("component"))
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = MAX_DISTANCE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: `id_col`, `fingerprint` (signed 64-bit) and `component_id`.
+def link_fingerprints(fingerprints: DataFrame, distance: int = MAX_DISTANCE, crowd: int = CROWD) -> DataFrame:
+    """The distinct `fp` (signed 64-bit) of `fingerprints` with `component`, one number for all that links join.
 
-    Fingerprints that differ in at most `distance` (up to 4) bits are linked, and
-    `component_id` is the smallest id that links reach. Null and empty texts have
-    fingerprint zero and are linked like any other. `id_col` holds integers; rows that
-    repeat an id each return a row. A row without an id joins the component of its
-    fingerprint and links nothing itself; alone, it has no component. An empty table
-    gives an empty result; other columns of `docs` are not read.
+    Keys that more than `crowd` fingerprints share are divided by the keys of the same
+    fingerprints turned by some bits. A link has a key in common there too, so none is lost.
     """
-    if not 0 <= distance <= MAX_DISTANCE:
-        raise ValueError(f"distance must lie between 0 and {MAX_DISTANCE}")
-    spark = docs.sparkSession
-    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("fp", T.LongType())])
-
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = np.array([fingerprint(t.as_py() or "", shingle) for t in batch.column(1)], np.uint64)
-            yield pa.record_batch([batch.column(0), pa.array(found.view(np.int64))], names=["id", "fp"])
-
-    folder = fresh_path(spark, "simhash")
-    docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(sketch, schema).write.parquet(f"{folder}/documents")
-    sketched = spark.read.parquet(f"{folder}/documents")
-    named = sketched.where("id is not null").groupBy("fp").agg(F.min("id").alias("id"))
-    named.withColumn("component", F.col("id")).write.parquet(f"{folder}/nodes")
+    spark, folder = fingerprints.sparkSession, fresh_path(fingerprints.sparkSession, "simhash-links")
+    fingerprints.select("fp").distinct().withColumn("component", F.col("fp")).write.parquet(f"{folder}/nodes")
     nodes = spark.read.parquet(f"{folder}/nodes")
 
     order = Window.partitionBy("key").orderBy("fp")
-    chained = _with_keys(nodes).select("id", "fp", F.lag("id").over(order).alias("_id"), F.lag("fp").over(order).alias("_fp"))
-    chain = chained.where(_near(F.col("fp"), F.col("_fp"), distance)).select(F.col("id").alias(SRC), F.col("_id").alias(DST)).distinct()
-    chain.write.parquet(f"{folder}/chain")
+    chained = _with_keys(nodes.select("fp")).select("fp", F.lag("fp").over(order).alias("_fp"))
+    chained.where(_near(F.col("fp"), F.col("_fp"), distance)).select(F.col("fp").alias(SRC), F.col("_fp").alias(DST)).distinct().write.parquet(f"{folder}/chain")
     _merge(nodes, spark.read.parquet(f"{folder}/chain")).write.parquet(f"{folder}/chained")
     nodes = spark.read.parquet(f"{folder}/chained")
 
     same = Window.partitionBy("key")
-    mixed = _with_keys(nodes).select("key", "fp", "component", F.min("component").over(same).alias("_low"), F.max("component").over(same).alias("_high"))
-    mixed = mixed.where("_low < _high").select("key", "fp", "component")
-    other = mixed.select("key", F.col("fp").alias("_fp"), F.col("component").alias("_component"))
+    spread = [F.min("component").over(same).alias("_low"), F.max("component").over(same).alias("_high"), F.count(F.lit(1)).over(same).alias("_members")]
+    _with_keys(nodes.select("fp", "component")).select("fp", "component", "key", *spread).where("_low < _high").drop("_low", "_high").write.parquet(f"{folder}/mixed")
+    mixed = spark.read.parquet(f"{folder}/mixed")
+    divided = _with_keys(mixed.where(F.col("_members") > crowd).select("fp", "component", "key"), "turned", TURN)
+    mixed = mixed.where(F.col("_members") <= crowd).select(F.lit(-1).cast("long").alias("turned"), "fp", "component", "key").unionByName(divided)
+    other = mixed.select(F.col("key").alias("_key"), F.col("turned").alias("_turned"), F.col("fp").alias("_fp"), F.col("component").alias("_component"))
     apart = (F.col("component") < F.col("_component")) & _near(F.col("fp"), F.col("_fp"), distance)
-    rest = mixed.join(other, (mixed["key"] == other["key"]) & apart).select(F.col("component").alias(SRC), F.col("_component").alias(DST)).distinct()
-    rest.write.parquet(f"{folder}/rest")
-    linked = _merge(nodes, spark.read.parquet(f"{folder}/rest")).select("fp", "component")
-    return sketched.join(linked, "fp", "left").select(F.col("id").alias(id_col), F.col("fp").alias("fingerprint"), F.col("component").alias("component_id"))
+    met = mixed.join(other, (F.col("key") == F.col("_key")) & (F.col("turned") == F.col("_turned")) & apart)
+    met.select(F.col("component").alias(SRC), F.col("_component").alias(DST)).distinct().write.parquet(f"{folder}/rest")
+    return _merge(nodes, spark.read.parquet(f"{folder}/rest"))
+
+
+def near_duplicates(
+    docs: DataFrame, shingle: int = 4, distance: int = MAX_DISTANCE, id_col: str = "doc_id", text_col: str = "text", crowd: int = CROWD
+) -> DataFrame:
+    """One row per document: `id_col`, `text_hash`, `fingerprint` (signed 64-bit), `component_id` and `component`.
+
+    Fingerprints that differ in at most `distance` (up to 4) bits are linked. `component` is the
+    same number for all documents that links join, and `component_id` the smallest id among them. Null and
+    empty texts have fingerprint zero and are linked like any other. `id_col` holds integers; rows that
+    repeat an id each return a row. A row without an id is linked as well; where no row of a
+    component has one, `component_id` is null. An empty table gives an empty result; other columns of `docs` are not read.
+    """
+    if not 0 <= distance <= MAX_DISTANCE:
+        raise ValueError(f"distance must lie between 0 and {MAX_DISTANCE}")
+    spark, folder = docs.sparkSession, fresh_path(docs.sparkSession, "simhash")
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = np.array([fingerprint(t.as_py() or "", shingle) for t in batch.column(2)], np.uint64)
+            yield pa.record_batch([*batch.columns[:2], pa.array(found.view(np.int64))], names=["id", "text_hash", "fp"])
+
+    read = docs.select(F.col(id_col).cast("long"), F.xxhash64(text_col), text_col)
+    read.mapInArrow(sketch, "id long, text_hash long, fp long").write.parquet(folder)
+    sketched = spark.read.parquet(folder)
+    linked = link_fingerprints(sketched, distance, crowd)
+    first = sketched.groupBy("fp").agg(F.min("id").alias("id")).join(linked, "fp").groupBy("component").agg(F.min("id").alias("component_id"))
+    return sketched.join(linked.join(first, "component"), "fp").select(F.col("id").alias(id_col), "text_hash", F.col("fp").alias("fingerprint"), "component_id", "component")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, shingle: int = 4, distance: int = MAX_DISTANCE, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """One row of `docs` of each component of near-duplicates, with all its columns.
+
+    The row with the smallest id stays; one without an id only where none has any. Of rows that share the id
+    the one with the smallest text hash stays, of rows that share the text too, any one.
+    """
+    rows = near_duplicates(docs, shingle, distance, id_col, text_col).groupBy("component", id_col, "text_hash").agg(F.count(F.lit(1)).alias("n"))
+    best = F.min(F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), "text_hash", "n")).alias("b")
+    path = fresh_path(docs.sparkSession, "simhash-kept")
+    rows.groupBy("component").agg(best).select("b.*").write.parquet(path)
+    best = docs.sparkSession.read.parquet(path)
+    chosen = docs[id_col].eqNullSafe(best["id"]) & (F.xxhash64(docs[text_col]) == best["text_hash"])
+    kept = docs.join(best, chosen, "left_semi")
+    return kept if best.where("n > 1").isEmpty() else kept.dropDuplicates([id_col, text_col])

@@ -161,30 +161,73 @@ def test_simhash_components(spark, docs, empty):
             low = min(root[j] for j in prints if (prints[i] ^ prints[j]).bit_count() <= 4)
             changed |= low < root[i]
             root[i] = min(root[i], low)
-    got = {r["doc_id"]: (r["fingerprint"] % (1 << 64), r["component_id"]) for r in simhash.near_duplicates(rows).collect()}
-    assert got == {i: (prints[i], root[i]) for i in prints}
+    for crowd in (simhash.CROWD, 1):
+        found = simhash.near_duplicates(rows, crowd=crowd).collect()
+        assert {r["doc_id"]: (r["fingerprint"] % (1 << 64), r["component_id"]) for r in found} == {i: (prints[i], root[i]) for i in prints}
     assert simhash.near_duplicates(docs).count() == docs.count()
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_links_within_crowded_keys(spark):
+    """Fingerprints that share a key and form chains of near ones, as a dense corpus has."""
+    draw = random.Random(3)
+    prints = {0}
+    for _ in range(150):
+        at = draw.choice(sorted(prints))
+        for bit in draw.sample(range(0, 64, 3), draw.choice([1, 4, 5, 7])):
+            at ^= 1 << bit
+        prints.add(at)
+    order = sorted(prints)
+    root = {p: p for p in order}
+
+    def top(p):
+        while root[p] != p:
+            p = root[p]
+        return p
+
+    for i, a in enumerate(order):
+        for b in order[:i]:
+            if (a ^ b).bit_count() <= 4:
+                root[max(top(a), top(b))] = min(top(a), top(b))
+    groups = defaultdict(set)
+    for p in order:
+        groups[top(p)].add(p)
+    signed = np.array(order, np.uint64).view(np.int64).tolist()
+    nodes = spark.createDataFrame([(p,) for p in signed], "fp long")
+    for crowd in (3, 1000):
+        got = defaultdict(set)
+        for r in simhash.link_fingerprints(nodes, crowd=crowd).collect():
+            got[r["component"]].add(r["fp"] % (1 << 64))
+        assert sorted(map(sorted, got.values())) == sorted(map(sorted, groups.values()))
+
+
+def test_one_of_each_group_of_near_copies_stays(spark):
+    long = prose(1, 900)
+    texts = {1: long, 2: long + " end", 3: prose(2, 300), 4: prose(4, 200)}
+    rows = [(2, texts[2], "b"), (1, texts[1], "a"), (None, texts[2], "n"), (None, texts[3], "n"), (None, texts[3] + " x", "n"), (4, texts[4], "c"), (4, texts[4], "c"), (4, texts[4] + " y", "d")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, component_id string").repartition(4)).collect()
+    assert Counter(r["doc_id"] for r in kept) == {1: 1, None: 1, 4: 1} and {r["component_id"] for r in kept if r["doc_id"] == 1} == {"a"}
+
+
 def test_contained_items(spark, docs, empty):
     item, other = prose(50, 40), prose(51, 33)
     broken = " ".join(w if k != 20 else "changed" for k, w in enumerate(item.split()))
-    holders = [(200, f"{prose(60, 500)}\n{item.upper()}! {prose(61, 500)}"), (201, broken), (202, prose(62, 100) + " " + " ".join(item.split()[:25])), (203, "one. TWO")]
+    holders = [(200, f"{prose(60, 500)}\n{item.upper()}! {prose(61, 500)}"), (201, broken), (202, prose(62, 100) + " " + " ".join(item.split()[:25])), (203, "one. TWO"), (204, prose(63, 300) + " One, two; " + prose(64, 300)), (205, "two one")]
     items = spark.createDataFrame([(1, item), (1, item), (2, other), (3, None), (4, ""), (5, "one two")], "item_id long, text string")
     rows = docs.select("doc_id", "text").union(spark.createDataFrame(holders, "doc_id long, text string"))
 
-    def shingles(text):
+    def shingles(text, size=5):
         words = re.findall(r"[^\W_]+", (text or "").lower())
-        return {" ".join(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+        return {" ".join(words[i : i + size]) for i in range(len(words) - size + 1)}
 
     want = set()
     for i, text in {(r["doc_id"], r["text"]) for r in rows.collect()}:
         for k, t in ((1, item), (2, other), (5, "one two")):
-            if len(shingles(text) & shingles(t)) >= 0.8 * len(shingles(t)) - 1e-9:
+            size = min(5, len(t.split()))
+            if len(shingles(text, size) & shingles(t, size)) >= 0.8 * len(shingles(t, size)) - 1e-9:
                 want.add((i, k))
     got = decontamination.find_contained(rows, items).collect()
-    assert {(r["doc_id"], r["item_id"]) for r in got} == want and len(got) == len(want) and {(200, 1), (201, 1), (203, 5)} <= want
+    assert {(r["doc_id"], r["item_id"]) for r in got} == want and len(got) == len(want) and {(200, 1), (201, 1), (203, 5), (204, 5)} <= want and (205, 5) not in want
     left = decontamination.drop_contaminated(docs, items)
     assert left.columns == docs.columns and left.count() == docs.count() - 1
     assert decontamination.find_contained(empty, items).count() == 0
@@ -329,6 +372,27 @@ def test_repeats_match_brute_force(spark, docs, empty):
     assert repeats.remove_repeats(docs).count() == docs.count() and repeats.remove_repeats(empty).count() == 0
 
 
+def test_copies_of_a_text_send_their_stretches_once(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(repeats, "fresh_path", lambda *_: sent.append(fresh_path(spark, "repeats")) or sent[-1])
+    text = prose(7, 400)
+    for copies in (2, 60):
+        rows = spark.createDataFrame([(i, text) for i in range(copies)] + [(0, text)], "doc_id long, text string").repartition(8)
+        assert {(r["n_removed"], r["n_spans"]) for r in repeats.remove_repeats(rows).collect()} == {(len(text.encode()), 1)}
+    read = [spark.read.parquet(f"{folder}/judged").count() for folder in sent]
+    assert read[0] == read[1] > 0
+
+
+def test_repeats_of_400_bytes(spark):
+    passage, other = prose(70, 200), prose(71, 200)
+    texts = [f"{prose(80, 90)} {passage[:402]} {prose(81, 20)}", f"{passage[3:399]} {prose(82, 90)}", f"{other[:450]}!{passage[1:401]}", f"{prose(83, 70)}{other[20:470]}", passage[:200]]
+    got = {r["doc_id"]: r for r in repeats.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    data = [t.encode() for t in texts]
+    for i, (text, gone) in enumerate(zip(data, removed(data, 400))):
+        assert (got[i]["n_removed"], bytes(got[i]["kept"])) == (sum(gone), bytes(b for b, g in zip(text, gone) if not g))
+    assert got[0]["n_removed"] and got[2]["n_removed"] and got[3]["n_removed"] and not got[4]["n_removed"]
+
+
 def test_repeats_around_a_common_passage_meet_in_blocks(spark):
     stretches = spark.range(3000).selectExpr("id % 2 * (id % 100) as anchor", "xxhash64(id) as digest", "1L as copies", "id as source")
     sizes = repeats.deal_out(stretches, 50).groupBy("anchor", "block").count().collect()
