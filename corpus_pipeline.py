@@ -21,7 +21,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier trained on `labels` scores 0.3 or more; null and empty texts are scored too."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = quality.fit(docs, labels, "quality")
-    return quality.score_documents(docs, model, score_col="_quality").where("_quality >= 0.3").drop("_quality")
+    score = "score"
+    while score in map(str.lower, docs.columns):  # a column of that name stays
+        score += "_"
+    return quality.score_documents(docs, model, score_col=score).where(F.col(score) >= 0.3).drop(score)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,10 +33,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near copies; documents without an id stay."""
-    first = simhash.near_duplicates(docs.where("doc_id is not null")).where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))
-    return kept.select(*docs.columns)
+    """The first document of each group of near copies."""
+    return simhash.drop_near_duplicates(docs)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
