@@ -32,7 +32,7 @@ from graphbridge.session import fresh_path
 
 SEGMENTS = ((0, 22), (22, 21), (43, 21))  # first bit and length
 MAX_DISTANCE = 4
-CROWD = 64  # fingerprints that are compared with each other in one key
+CROWD = 1000  # from so many fingerprints in a key on, some 85 further keys for each cost less than comparing all
 TURN = 11  # bits by which the second cut of a fingerprint is moved
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _GENERATOR = 0b101011100011  # x^11 + x^9 + x^7 + x^6 + x^5 + x + 1
@@ -140,14 +140,18 @@ def link_fingerprints(fingerprints: DataFrame, distance: int = MAX_DISTANCE, cro
 
     same = Window.partitionBy("key")
     spread = [F.min("component").over(same).alias("_low"), F.max("component").over(same).alias("_high"), F.count(F.lit(1)).over(same).alias("_members")]
-    _with_keys(nodes.select("fp", "component")).select("fp", "component", "key", *spread).where("_low < _high").drop("_low", "_high").write.parquet(f"{folder}/mixed")
-    mixed = spark.read.parquet(f"{folder}/mixed")
-    divided = _with_keys(mixed.where(F.col("_members") > crowd).select("fp", "component", "key"), "turned", TURN)
-    mixed = mixed.where(F.col("_members") <= crowd).select(F.lit(-1).cast("long").alias("turned"), "fp", "component", "key").unionByName(divided)
-    other = mixed.select(F.col("key").alias("_key"), F.col("turned").alias("_turned"), F.col("fp").alias("_fp"), F.col("component").alias("_component"))
-    apart = (F.col("component") < F.col("_component")) & _near(F.col("fp"), F.col("_fp"), distance)
-    met = mixed.join(other, (F.col("key") == F.col("_key")) & (F.col("turned") == F.col("_turned")) & apart)
-    met.select(F.col("component").alias(SRC), F.col("_component").alias(DST)).distinct().write.parquet(f"{folder}/rest")
+    mixed = _with_keys(nodes.select("fp", "component")).select("fp", "component", "key", *spread).where("_low < _high")
+
+    def apart(members: DataFrame, *by: str) -> DataFrame:
+        """Pairs of components that a link joins, among members with the same values of `by`."""
+        other = members.select(*[F.col(c).alias(f"_{c}") for c in (*by, "fp", "component")])
+        met = (F.col("component") < F.col("_component")) & _near(F.col("fp"), F.col("_fp"), distance)
+        for c in by:
+            met = met & (F.col(c) == F.col(f"_{c}"))
+        return members.join(other, met).select(F.col("component").alias(SRC), F.col("_component").alias(DST))
+
+    few, many = (mixed.where(c).select("fp", "component", "key") for c in (F.col("_members") <= crowd, F.col("_members") > crowd))
+    apart(few, "key").unionByName(apart(_with_keys(many, "turned", TURN), "key", "turned")).distinct().write.parquet(f"{folder}/rest")
     return _merge(nodes, spark.read.parquet(f"{folder}/rest"))
 
 
