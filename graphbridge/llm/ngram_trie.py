@@ -1,16 +1,17 @@
 """N-gram language model kept as a trie of Elias-Fano levels.
 
-Words are numbered by their hash. In a level every n-gram is the number
-`context * vocabulary + word`, where `context` is the place of the n-gram without
-its last word in the level above. These numbers ascend, so Elias-Fano coding stores
-them in a few bits each, and a successor search relative to the context finds a word
-after it. Beside them lie the n-gram's count, mostly in one byte, and for each context
-how many different words follow it. Both give the discounted probability of a word
-and the weight that is left for the shorter context.
-
-A level is divided into files by ranges of these numbers. The ranges follow the counts
-of the level above, and one that falls inside a frequent context divides the words
-after it, so no file grows with the most frequent word.
+Words are numbered by their hash. In a level every n-gram is a pair of `context`, the
+place of the n-gram without its last word in the level above, and `word`. A level is
+divided into files by ranges of these pairs. The ranges follow the counts of the level
+above, and one that falls inside a frequent context divides the words after it, so no
+file grows with the most frequent word. More text makes more files, not larger ones.
+
+In its file a pair is the number of pairs since the file's first, which fits in 64 bits
+however large the corpus. These numbers ascend, so Elias-Fano coding stores them in a
+few bits each, and a successor search relative to the context finds a word after it.
+Beside them lie the n-gram's count, mostly in one byte, and for each context how many
+different words follow it. Both give the discounted probability of a word and the
+weight that is left for the shorter context.
 
 Levels are counted one after the other over the whole corpus. Tasks count what they
 read, and only sums move. Level files lie in the shared folder and are mapped into
@@ -133,14 +134,36 @@ def hashes_of(text: str | None) -> np.ndarray:
 
 @dataclass
 class Level:
-    """What all files of a level share."""
+    """What all files of a level share; each file begins with a context and a word."""
 
-    bounds: np.ndarray  # the least number that each file can hold
-    offsets: np.ndarray  # n-grams in all files before each, then in all
+    contexts: np.ndarray
+    words: np.ndarray
+    width: int  # above every word
+    offsets: np.ndarray | None = None  # n-grams in all files before each, then in all
     discount: float = 0.5
     edges: np.ndarray | None = None  # contexts at the ends of files, which can go on in the next file
     edge_kinds: np.ndarray | None = None  # different words after each of them, over all files
 
+    def place(self, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The file of each n-gram, and its number there."""
+        file = np.searchsorted(self.contexts, context, side="right") - 1
+        divided = np.flatnonzero(self.contexts[file] == context)  # its words decide
+        first = np.searchsorted(self.contexts, self.contexts)
+        begins = first * self.width + self.words
+        file[divided] = np.searchsorted(begins, first[file[divided]] * self.width + word[divided], side="right") - 1
+        return file, (context - self.contexts[file]) * self.width + word - self.words[file]
+
+    def sizes(self, contexts: int) -> list[int]:
+        """How many numbers each file has room for, if the level above holds `contexts` n-grams."""
+        begins = [*zip(self.contexts.tolist(), self.words.tolist()), (contexts, 0)]
+        return [(c1 - c0) * self.width + w1 - w0 for (c0, w0), (c1, w1) in zip(begins, begins[1:])]
+
+
+def _by_file(file: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """The order of n-grams by file, then number."""
+    order = np.argsort(numbers)
+    return order[np.argsort(file[order].astype(np.min_scalar_type(int(file.max(initial=0)))), kind="stable")]
+
 
 @dataclass
 class Trie:
@@ -158,13 +181,16 @@ class Trie:
     def vocabulary(self) -> int:
         return int(self.levels[0].offsets[-1])
 
-    def _files(self, order: int, keys: np.ndarray) -> Iterator[tuple[dict[str, np.ndarray], int, np.ndarray]]:
-        """The files of a level that `keys` fall into: arrays, number, and where in `keys` their keys stand."""
-        by = np.argsort(keys, kind="stable")
-        cuts = [*np.searchsorted(keys[by], self.levels[order - 1].bounds).tolist(), len(keys)]
+    def _files(self, order: int, context: np.ndarray, word: np.ndarray) -> Iterator[tuple[dict[str, np.ndarray], int, np.ndarray, np.ndarray]]:
+        """The files of a level that n-grams fall into: arrays, file number, where its n-grams stand, and their numbers there."""
+        level = self.levels[order - 1]
+        file, numbers = level.place(context, word)
+        by = _by_file(file, numbers)
+        cuts = np.searchsorted(file[by], np.arange(len(level.contexts) + 1)).tolist()
         for number, (start, stop) in enumerate(zip(cuts, cuts[1:])):
             if start < stop:
-                yield read_arrays(f"{self.folder}/{order}/{number}"), number, by[start:stop]
+                at = by[start:stop]
+                yield read_arrays(f"{self.folder}/{order}/{number}"), number, at, numbers[at]
 
     def walk(self, hashes: np.ndarray, last: np.ndarray) -> dict[str, np.ndarray]:
         """What the trie holds for the n-grams that start at each token.
@@ -176,10 +202,10 @@ class Trie:
         """
         size = len(hashes)
         word, count = np.full(size, -1, np.int64), np.zeros(size, np.int64)
-        for file, number, at in self._files(1, hashes):
+        for file, number, at, wanted in self._files(1, np.zeros(size, np.int64), hashes):
             if len(known := file["hashes"]):
-                place = np.minimum(np.searchsorted(known, hashes[at]), len(known) - 1)
-                hit = known[place] == hashes[at]
+                place = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+                hit = known[place] == wanted
                 at, place = at[hit], place[hit]
                 word[at], count[at] = place + self.levels[0].offsets[number], file["counts"][place]
         out = {"word": word, "count": count}
@@ -189,13 +215,11 @@ class Trie:
             at = np.flatnonzero(context >= 0)
             at = at[at + n - 1 <= last[at]]
             above, follower = context[at], word[at + n - 1]
-            keys = above * self.vocabulary + np.maximum(follower, 0)
             places, counts, kinds = np.full(len(at), -1, np.int64), np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
-            for file, number, own in self._files(n, keys):
-                least = int(level.bounds[number])
-                kinds[own] = file["kinds"][above[own] - least // self.vocabulary]
-                own = own[follower[own] >= 0]
-                place = find(file, keys[own] - least)
+            for file, number, own, wanted in self._files(n, above, np.maximum(follower, 0)):
+                kinds[own] = file["kinds"][above[own] - level.contexts[number]]
+                known = follower[own] >= 0
+                own, place = own[known], find(file, wanted[known])
                 own, place = own[place >= 0], place[place >= 0]
                 places[own], counts[own] = place + level.offsets[number], file["values"][file["codes"][place]]
             edge = np.minimum(np.searchsorted(level.edges, above), len(level.edges) - 1)
@@ -225,11 +249,14 @@ def _ends(lengths: np.ndarray) -> np.ndarray:
     return np.repeat(np.cumsum(lengths) - 1, lengths)
 
 
-def _sum_by(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
-    return keys[first], (np.add.reduceat(counts, first) if len(first) else counts)
+def _sum_by(file: np.ndarray, numbers: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Counts added up for each n-gram, by file and number."""
+    order = _by_file(file, numbers)
+    file, numbers, counts = file[order], numbers[order], counts[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (numbers[1:] != numbers[:-1]) | (file[1:] != file[:-1])
+    first = np.flatnonzero(new)
+    return file[first], numbers[first], (np.add.reduceat(counts, first) if len(first) else counts)
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -241,66 +268,65 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
 
 
-def _count_level(docs: DataFrame, text_col: str, trie: Trie, bounds: np.ndarray) -> DataFrame:
-    """Counts of all n-grams one word longer than the trie's, packed per file and task as steps between ascending keys and counts."""
+def _count_level(docs: DataFrame, text_col: str, trie: Trie, level: Level) -> DataFrame:
+    """Counts of all n-grams one word longer than the trie's, packed per file and task as steps between ascending numbers and counts."""
     order = trie.order + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+        held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
         def packed() -> Iterator[pa.RecordBatch]:
-            keys, counts = _sum_by(*(np.concatenate(x) for x in zip(*held)))
+            file, numbers, counts = _sum_by(*(np.concatenate(x) for x in zip(*held)))
             held.clear()
-            cuts = [*np.searchsorted(keys, bounds).tolist(), len(keys)]
+            cuts = np.searchsorted(file, np.arange(len(level.contexts) + 1)).tolist()
             for number, (start, stop) in enumerate(zip(cuts, cuts[1:])):
                 if start < stop:
-                    columns = [[number], [_pack(np.diff(keys[start:stop], prepend=0))], [_pack(counts[start:stop])]]
-                    yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.binary(), pa.binary()))], names=["file", "keys", "counts"])
+                    columns = [[number], [_pack(np.diff(numbers[start:stop], prepend=0))], [_pack(counts[start:stop])]]
+                    yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.binary(), pa.binary()))], names=["file", "numbers", "counts"])
 
         size = 0
         for _, hashes, lengths in _texts(batches, 0):
-            key = hashes
+            context, word = np.zeros(len(hashes), np.int64), hashes
             if order > 1:
                 last = _ends(lengths)
                 found = trie.walk(hashes, last)
                 at = np.flatnonzero(found["context"] >= 0)
                 at = at[at + order - 1 <= last[at]]
-                key = found["context"][at] * trie.vocabulary + found["word"][at + order - 1]
-            held.append(_sum_by(key, np.ones(len(key), np.int64)))
+                context, word = found["context"][at], found["word"][at + order - 1]
+            held.append(_sum_by(*level.place(context, word), np.ones(len(word), np.int64)))
             size += len(held[-1][0])
-            if size >= 8_000_000:
+            if size >= 6_000_000:
                 yield from packed()
                 size = 0
         if held:
             yield from packed()
 
-    return docs.select(text_col).mapInArrow(count, "file int, keys binary, counts binary")
+    return docs.select(text_col).mapInArrow(count, "file int, numbers binary, counts binary")
 
 
-def _write_level(counted: DataFrame, trie: Trie, bounds: np.ndarray, end: int) -> tuple[Level, list[tuple[int, float, float]], int]:
-    """Add up the counts of each file and write it; `end` is above all keys.
+def _write_level(counted: DataFrame, trie: Trie, level: Level) -> tuple[list[tuple[int, float, float]], int]:
+    """Add up the counts of each file, write it and complete `level`.
 
-    Gives the level, where to divide the next one, and the number of tokens. The
-    places to divide at are rows of a place in the level, the part of its followers
-    that comes before, and the tokens up to the next row.
+    Gives where to divide the next level, and the number of tokens. The places to
+    divide at are rows of a place in the level, the part of its followers that comes
+    before, and the tokens up to the next row.
     """
-    order, vocabulary = trie.order + 1, trie.vocabulary if trie.levels else 0
-    ends = [*bounds[1:].tolist(), end]
+    order = trie.order + 1
+    rooms = level.sizes(int(trie.levels[-1].offsets[-1]) if trie.levels else 1)
 
     def build(key: tuple, table: pa.Table) -> pa.Table:
         number = key[0].as_py()
-        keys = np.concatenate([np.cumsum(_unpack(k.as_py())) for k in table["keys"]])
-        keys, counts = _sum_by(keys, np.concatenate([_unpack(c.as_py()) for c in table["counts"]]))
+        keys = np.concatenate([np.cumsum(_unpack(k.as_py())) for k in table["numbers"]])
+        _, keys, counts = _sum_by(np.zeros(len(keys), np.uint8), keys, np.concatenate([_unpack(c.as_py()) for c in table["counts"]]))
         kinds = np.zeros(1, np.int64)
         if order == 1:
             arrays = {"hashes": keys, "counts": counts}
         else:
-            least = int(bounds[number])
-            first = least // vocabulary
-            kinds = np.bincount(keys // vocabulary - first, minlength=(ends[number] - 1) // vocabulary - first + 1)
+            skipped = int(level.words[number])  # words of the first context that lie in earlier files
+            kinds = np.bincount((keys + skipped) // level.width, minlength=max(rooms[number] - 1 + skipped, 0) // level.width + 1)
             values, codes = np.unique(counts, return_inverse=True)
             small = {"codes": (codes, len(values)), "kinds": (kinds, int(kinds.max()))}
-            arrays = elias_fano(keys - least, ends[number] - least) | {"values": values}
+            arrays = elias_fano(keys, rooms[number]) | {"values": values}
             arrays |= {name: a.astype(np.min_scalar_type(most)) for name, (a, most) in small.items()}
         write_arrays(f"{trie.folder}/{order}/{number}", arrays)
         upto = np.cumsum(counts)
@@ -308,61 +334,57 @@ def _write_level(counted: DataFrame, trie: Trie, bounds: np.ndarray, end: int) -
         marks = np.arange(SLICES if total else 0) * (total / SLICES)
         place = np.searchsorted(upto, marks, side="right")
         part = (marks - (upto[place] - counts[place])) / counts[place]
-        sums = [number, len(keys), total, int((counts == 1).sum()), int((counts == 2).sum()), int(kinds[0]), int(kinds[-1])]
+        sums = [number, len(keys), total, int((counts == 1).sum()), int((counts == 2).sum()), len(kinds), int(kinds[0]), int(kinds[-1])]
         return pa.table([*(pa.array([x], pa.int64()) for x in sums), pa.array([place.tolist()], pa.list_(pa.int64())), pa.array([part.tolist()], pa.list_(pa.float64()))], names=names)
 
-    names = ["file", "ngrams", "tokens", "once", "twice", "first", "last", "place", "part"]
-    schema = ", ".join(f"{n} long" for n in names[:7]) + ", place array<long>, part array<double>"
+    names = ["file", "ngrams", "tokens", "once", "twice", "contexts", "first", "last", "place", "part"]
+    schema = ", ".join(f"{n} long" for n in names[:8]) + ", place array<long>, part array<double>"
     # An empty count for each file, so that every file is written.
-    every = counted.sparkSession.range(len(bounds)).select(F.col("id").cast("int").alias("file"), F.lit(b"").alias("keys"), F.lit(b"").alias("counts"))
+    every = counted.sparkSession.range(len(rooms)).select(F.col("id").cast("int").alias("file"), F.lit(b"").alias("numbers"), F.lit(b"").alias("counts"))
     rows = sorted(counted.unionByName(every).groupBy("file").applyInArrow(build, schema).collect())
-    level = Level(bounds, np.cumsum([0, *(r["ngrams"] for r in rows)]))
+    level.offsets = np.cumsum([0, *(r["ngrams"] for r in rows)])
     once, twice = sum(r["once"] for r in rows), sum(r["twice"] for r in rows)
     level.discount = once / (once + 2 * twice) if once and twice else 0.5
     if order > 1:
         kinds: dict[int, int] = {}
-        for r, least, stop in zip(rows, bounds.tolist(), ends):
-            for context, n in {least // vocabulary: r["first"], (stop - 1) // vocabulary: r["last"]}.items():
-                kinds[context] = kinds.get(context, 0) + n
+        for r, context in zip(rows, level.contexts.tolist()):
+            for edge, n in {context: r["first"], context + r["contexts"] - 1: r["last"]}.items():
+                kinds[edge] = kinds.get(edge, 0) + n
         level.edges = np.array(sorted(kinds))
         level.edge_kinds = np.array([kinds[c] for c in level.edges.tolist()])
     slices = [(int(at) + p, part, r["tokens"] / SLICES) for r, at in zip(rows, level.offsets) for p, part in zip(r["place"], r["part"])]
-    return level, slices, sum(r["tokens"] for r in rows)
+    return slices, sum(r["tokens"] for r in rows)
 
 
-def _divide(slices: list[tuple[int, float, float]], files: int, vocabulary: int) -> np.ndarray:
-    """Least keys of at most `files` ranges of the next level, with about equally many tokens each."""
+def _divide(slices: list[tuple[int, float, float]], files: int, vocabulary: int) -> Level:
+    """The next level in at most `files` ranges with about equally many tokens each."""
     upto = np.cumsum([0.0, *(tokens for _, _, tokens in slices)])
     chosen = np.searchsorted(upto[:-1], upto[-1] / files * np.arange(1, files))
-    keys = {slices[i][0] * vocabulary + min(int(slices[i][1] * vocabulary), vocabulary - 1) for i in chosen.tolist() if i < len(slices)}
-    return np.array(sorted(keys | {0}), np.int64)
+    begins = {(slices[i][0], min(int(slices[i][1] * vocabulary), vocabulary - 1)) for i in chosen.tolist() if i < len(slices)}
+    contexts, words = np.array(sorted(begins | {(0, 0)}), np.int64).T
+    return Level(contexts, words, vocabulary)
 
 
-def train(docs: DataFrame, order: int = 3, shards: int | None = None, text_col: str = "text") -> Trie:
+def train(docs: DataFrame, order: int = 3, shards: int | None = None, text_col: str = "text", file_bytes: int = 32 << 20) -> Trie:
     """Count all n-grams up to `order` in every text of `docs` and write the trie to the shared folder.
 
     Words are runs without ASCII white space, with A-Z lower-cased; every text ends
     with an end mark. Every n-gram is kept, also one seen once. A null text counts as
     empty. Without any text the model knows nothing and scores every token alike.
-    `shards`, the most files of a level, is a power of two and follows the session's
-    shuffle partitions.
+    A level has at most `shards` files, by default one for every `file_bytes` of text.
     """
-    spark = docs.sparkSession
-    shards = shards or 1 << (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
-    trie = Trie(fresh_path(spark, "ngram-trie"), [])
-    bounds, end = np.arange(shards, dtype=np.int64) * ((1 << 62) // shards), 1 << 62
-    for n in range(1, order + 1):
-        if n > 1:
-            end = int(level.offsets[-1]) * trie.vocabulary
-            if end >= 1 << 63:
-                raise OverflowError("the n-grams of this corpus can't be numbered in 64 bits")
-            bounds = _divide(slices, shards, trie.vocabulary)
-        level, slices, tokens = _write_level(_count_level(docs, text_col, trie, bounds), trie, bounds, end)
+    if not shards:
+        size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+        shards = -(-size // file_bytes) or 1
+    trie = Trie(fresh_path(docs.sparkSession, "ngram-trie"), [])
+    level = Level(np.zeros(shards, np.int64), np.arange(shards) * ((1 << 62) // shards), 1 << 62)
+    while True:
+        slices, tokens = _write_level(_count_level(docs, text_col, trie, level), trie, level)
         trie.levels.append(level)
         trie.tokens = trie.tokens or tokens
-        if not trie.vocabulary:
-            break
-    return trie
+        if trie.order == order or not trie.vocabulary:
+            return trie
+        level = _divide(slices, shards, trie.vocabulary)
 
 
 def score_texts(docs: DataFrame, trie: Trie, text_col: str = "text", keep: list[Column] | None = None) -> DataFrame:
@@ -373,9 +395,13 @@ def score_texts(docs: DataFrame, trie: Trie, text_col: str = "text", keep: list[
     the vocabulary and one unknown word. `base_score` is that of single words with one
     added to each count. Null texts score as empty ones.
     """
-    kept = docs.select(*(keep or [F.col(c) for c in docs.columns if c != text_col]), F.col(text_col).alias("_text"))
+    kept = docs.select(*(keep or [F.col(c) for c in docs.columns if c != text_col]))
+    whole = "_text"
+    while whole in map(str.lower, kept.columns):  # a column of that name stays
+        whole += "_"
+    kept = docs.select(*(keep or [F.col(c) for c in docs.columns if c != text_col]), F.col(text_col).alias(whole))
     added = [("n_tokens", T.LongType()), ("n_known", T.LongType()), ("base_score", T.DoubleType()), ("score", T.DoubleType())]
-    fields = [f for f in kept.schema.fields if f.name != "_text"]
+    fields = kept.schema.fields[:-1]
     names = [f.name for f in fields] + [n for n, _ in added]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -284,6 +284,28 @@ def test_language_model_keeps_ngrams_seen_once(spark):
         assert (found["share2"][:40] > 0).all() and (found["share3"][:39] > 0).all()
 
 
+def test_ngram_numbers_stay_small_in_a_corpus_beyond_64_bits():
+    width, contexts = 10**9, 10**13  # their product is above 2^63
+    begins = sorted({(0, 0), (5, 7), (5, 900), (5, 901), (6, 0), (10**12, 3), (10**12 + 1, 0), (contexts - 10**6, 5)})
+    level = ngram_trie.Level(*np.array(begins, np.int64).T, width)
+    pairs = [(c + dc, min(max(w + dw, 0), width - 1)) for c, w in begins for dc in (0, 1) for dw in (-1, 0, 1, width)]
+    pairs = [p for p in pairs if any(b <= p < (b[0] + 10**6, 0) for b in begins)]
+    file, numbers = level.place(*np.array(pairs, np.int64).T)
+    for pair, f, number in zip(pairs, file.tolist(), numbers.tolist()):
+        own = max(b for b in begins if b <= pair)
+        assert begins[f] == own and number == (pair[0] - own[0]) * width + pair[1] - own[1]
+    assert sum(level.sizes(contexts)) == contexts * width
+
+
+def test_language_model_files_follow_the_text(spark):
+    texts = [(k, " ".join(f"w{k * i % 97}" for i in range(200)), "kept") for k in range(40)]
+    docs = spark.createDataFrame(texts, "k long, text string, _text string")
+    few, many = (ngram_trie.train(docs, file_bytes=size) for size in (1 << 20, 1 << 12))
+    assert len(few.levels[2].contexts) == 1 and len(many.levels[2].contexts) > 4
+    scores = [{r["k"]: (r["_text"], round(r["score"], 6)) for r in ngram_trie.score_texts(docs, m).collect()} for m in (few, many)]
+    assert scores[0] == scores[1] and scores[0][3][0] == "kept"
+
+
 def test_language_model_divides_the_followers_of_a_frequent_word(spark):
     texts = [" ".join(f"the w{50 * i + k}" for k in range(50)) for i in range(40)]
     rows = spark.createDataFrame([(t,) for t in texts], "text string")
