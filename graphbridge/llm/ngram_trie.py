@@ -6,8 +6,9 @@ divided into files by ranges of these pairs. The ranges follow the counts of the
 above, and one that falls inside a frequent context divides the words after it, so no
 file grows with the most frequent word. More text makes more files, not larger ones.
 
-In its file a pair is the number of pairs since the file's first, which fits in 64 bits
-however large the corpus. These numbers ascend, so Elias-Fano coding stores them in a
+In its file a pair is the number of pairs since the file's first. Files lie in blocks
+of as many contexts as can be numbered in 62 bits, so there is no largest corpus. These
+numbers ascend, so Elias-Fano coding stores them in a
 few bits each, and a successor search relative to the context finds a word after it.
 Beside them lie the n-gram's count, mostly in one byte, and for each context how many
 different words follow it. Both give the discounted probability of a word and the
@@ -115,14 +116,15 @@ def find(level: dict[str, np.ndarray], values: np.ndarray) -> np.ndarray:
     stop = _place_of_zero(level, high) - high
     if low_bytes == 0:
         return np.where(inside & (stop > first), first, -1)
-    wanted, low = values & ((1 << 8 * low_bytes) - 1) if low_bytes < 8 else values, level["low"]
-    left, right = first.copy(), stop.copy()
-    while np.any(open_ := left < right):
-        middle = (left + right) >> 1
-        less = open_ & (low[np.minimum(middle, size - 1)].astype(np.int64) < wanted)
-        left, right = np.where(less, middle + 1, left), np.where(open_ & ~less, middle, right)
-    hit = inside & (left < stop) & (low[np.minimum(left, size - 1)].astype(np.int64) == wanted)
-    return np.where(hit, left, -1)
+    low = level["low"]
+    wanted = (values & ((1 << 8 * low_bytes) - 1) if low_bytes < 8 else values).astype(low.dtype)
+    place = first.copy()
+    for bit in reversed(range(int((stop - first).max()).bit_length())):  # as many steps as keep to lesser values
+        ahead = place + (1 << bit)
+        less = (low.take(ahead - 1, mode="clip") < wanted) & (ahead <= stop)
+        place += less.astype(np.int64) << bit
+    hit = inside & (place < stop) & (low.take(place, mode="clip") == wanted)
+    return np.where(hit, place, -1)
 
 
 def hashes_of(text: str | None) -> np.ndarray:
@@ -134,35 +136,44 @@ def hashes_of(text: str | None) -> np.ndarray:
 
 @dataclass
 class Level:
-    """What all files of a level share; each file begins with a context and a word."""
+    """What all files of a level share.
 
-    contexts: np.ndarray
-    words: np.ndarray
-    width: int  # above every word
+    A file begins with an n-gram of its block: `begins` is
+    `context in the block * width + word`, and `width` is above every word.
+    """
+
+    blocks: np.ndarray
+    begins: np.ndarray
+    width: int
     offsets: np.ndarray | None = None  # n-grams in all files before each, then in all
     discount: float = 0.5
     edges: np.ndarray | None = None  # contexts at the ends of files, which can go on in the next file
     edge_kinds: np.ndarray | None = None  # different words after each of them, over all files
 
-    def place(self, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The file of each n-gram, and its number there."""
-        file = np.searchsorted(self.contexts, context, side="right") - 1
-        divided = np.flatnonzero(self.contexts[file] == context)  # its words decide
-        first = np.searchsorted(self.contexts, self.contexts)
-        begins = first * self.width + self.words
-        file[divided] = np.searchsorted(begins, first[file[divided]] * self.width + word[divided], side="right") - 1
-        return file, (context - self.contexts[file]) * self.width + word - self.words[file]
-
-    def sizes(self, contexts: int) -> list[int]:
+    def __post_init__(self) -> None:
+        self.block_size = (1 << 62) // self.width  # contexts in a block
+        self.contexts = self.blocks * self.block_size + self.begins // self.width  # the first of each file
+
+    def divide(self, context: np.ndarray, word: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """The files that n-grams fall into: file number, where its n-grams stand, and their numbers there, ascending."""
+        block = context // self.block_size if self.blocks[-1] else np.zeros(1, np.int64)
+        for b in np.unique(block).tolist():
+            own = np.flatnonzero(block == b) if self.blocks[-1] else slice(None)
+            numbers = (context[own] - b * self.block_size) * self.width + word[own]
+            by = np.argsort(numbers)
+            numbers = numbers[by]
+            at = own[by] if self.blocks[-1] else by
+            first, stop = np.searchsorted(self.blocks, [b, b + 1]).tolist()
+            cuts = [*np.searchsorted(numbers, self.begins[first:stop]).tolist(), len(numbers)]
+            for file, (i, j) in enumerate(zip(cuts, cuts[1:]), first):
+                if i < j:
+                    yield file, at[i:j], numbers[i:j] - self.begins[file]
+
+    def rooms(self, contexts: int) -> list[int]:
         """How many numbers each file has room for, if the level above holds `contexts` n-grams."""
-        begins = [*zip(self.contexts.tolist(), self.words.tolist()), (contexts, 0)]
-        return [(c1 - c0) * self.width + w1 - w0 for (c0, w0), (c1, w1) in zip(begins, begins[1:])]
-
-
-def _by_file(file: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-    """The order of n-grams by file, then number."""
-    order = np.argsort(numbers)
-    return order[np.argsort(file[order].astype(np.min_scalar_type(int(file.max(initial=0)))), kind="stable")]
+        begins = [*zip(self.blocks.tolist(), self.begins.tolist())]
+        ends = [min(self.block_size, contexts - b * self.block_size) * self.width for b, _ in begins]
+        return [(nxt[1] if nxt[0] == b else end) - begin for (b, begin), nxt, end in zip(begins, [*begins[1:], (-1, 0)], ends)]
 
 
 @dataclass
@@ -182,15 +193,9 @@ class Trie:
         return int(self.levels[0].offsets[-1])
 
     def _files(self, order: int, context: np.ndarray, word: np.ndarray) -> Iterator[tuple[dict[str, np.ndarray], int, np.ndarray, np.ndarray]]:
-        """The files of a level that n-grams fall into: arrays, file number, where its n-grams stand, and their numbers there."""
-        level = self.levels[order - 1]
-        file, numbers = level.place(context, word)
-        by = _by_file(file, numbers)
-        cuts = np.searchsorted(file[by], np.arange(len(level.contexts) + 1)).tolist()
-        for number, (start, stop) in enumerate(zip(cuts, cuts[1:])):
-            if start < stop:
-                at = by[start:stop]
-                yield read_arrays(f"{self.folder}/{order}/{number}"), number, at, numbers[at]
+        """`Level.divide` with the arrays of each file before it."""
+        for number, at, wanted in self.levels[order - 1].divide(context, word):
+            yield read_arrays(f"{self.folder}/{order}/{number}"), number, at, wanted
 
     def walk(self, hashes: np.ndarray, last: np.ndarray) -> dict[str, np.ndarray]:
         """What the trie holds for the n-grams that start at each token.
@@ -249,14 +254,11 @@ def _ends(lengths: np.ndarray) -> np.ndarray:
     return np.repeat(np.cumsum(lengths) - 1, lengths)
 
 
-def _sum_by(file: np.ndarray, numbers: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Counts added up for each n-gram, by file and number."""
-    order = _by_file(file, numbers)
-    file, numbers, counts = file[order], numbers[order], counts[order]
-    new = np.ones(len(order), bool)
-    new[1:] = (numbers[1:] != numbers[:-1]) | (file[1:] != file[:-1])
-    first = np.flatnonzero(new)
-    return file[first], numbers[first], (np.add.reduceat(counts, first) if len(first) else counts)
+def _sum_by(numbers: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(numbers, kind="stable")
+    numbers, counts = numbers[order], counts[order]
+    first = np.flatnonzero(np.concatenate([[True], numbers[1:] != numbers[:-1]])[: len(numbers)])
+    return numbers[first], (np.add.reduceat(counts, first) if len(first) else counts)
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -273,16 +275,13 @@ def _count_level(docs: DataFrame, text_col: str, trie: Trie, level: Level) -> Da
     order = trie.order + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
 
         def packed() -> Iterator[pa.RecordBatch]:
-            file, numbers, counts = _sum_by(*(np.concatenate(x) for x in zip(*held)))
-            held.clear()
-            cuts = np.searchsorted(file, np.arange(len(level.contexts) + 1)).tolist()
-            for number, (start, stop) in enumerate(zip(cuts, cuts[1:])):
-                if start < stop:
-                    columns = [[number], [_pack(np.diff(numbers[start:stop], prepend=0))], [_pack(counts[start:stop])]]
-                    yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.binary(), pa.binary()))], names=["file", "numbers", "counts"])
+            for file in sorted(held):
+                numbers, counts = _sum_by(*(np.concatenate(x) for x in zip(*held.pop(file))))
+                columns = [[file], [_pack(np.diff(numbers, prepend=0))], [_pack(counts)]]
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.binary(), pa.binary()))], names=["file", "numbers", "counts"])
 
         size = 0
         for _, hashes, lengths in _texts(batches, 0):
@@ -293,13 +292,14 @@ def _count_level(docs: DataFrame, text_col: str, trie: Trie, level: Level) -> Da
                 at = np.flatnonzero(found["context"] >= 0)
                 at = at[at + order - 1 <= last[at]]
                 context, word = found["context"][at], found["word"][at + order - 1]
-            held.append(_sum_by(*level.place(context, word), np.ones(len(word), np.int64)))
-            size += len(held[-1][0])
-            if size >= 6_000_000:
+            for file, _, numbers in level.divide(context, word):
+                first = np.flatnonzero(np.diff(numbers, prepend=-1))
+                held.setdefault(file, []).append((numbers[first], np.diff(first, append=len(numbers))))
+                size += len(first)
+            if size >= 8_000_000:
                 yield from packed()
                 size = 0
-        if held:
-            yield from packed()
+        yield from packed()
 
     return docs.select(text_col).mapInArrow(count, "file int, numbers binary, counts binary")
 
@@ -312,17 +312,17 @@ def _write_level(counted: DataFrame, trie: Trie, level: Level) -> tuple[list[tup
     before, and the tokens up to the next row.
     """
     order = trie.order + 1
-    rooms = level.sizes(int(trie.levels[-1].offsets[-1]) if trie.levels else 1)
+    rooms = level.rooms(int(trie.levels[-1].offsets[-1]) if trie.levels else 1)
 
     def build(key: tuple, table: pa.Table) -> pa.Table:
         number = key[0].as_py()
         keys = np.concatenate([np.cumsum(_unpack(k.as_py())) for k in table["numbers"]])
-        _, keys, counts = _sum_by(np.zeros(len(keys), np.uint8), keys, np.concatenate([_unpack(c.as_py()) for c in table["counts"]]))
+        keys, counts = _sum_by(keys, np.concatenate([_unpack(c.as_py()) for c in table["counts"]]))
         kinds = np.zeros(1, np.int64)
         if order == 1:
             arrays = {"hashes": keys, "counts": counts}
         else:
-            skipped = int(level.words[number])  # words of the first context that lie in earlier files
+            skipped = int(level.begins[number]) % level.width  # words of the first context that lie in earlier files
             kinds = np.bincount((keys + skipped) // level.width, minlength=max(rooms[number] - 1 + skipped, 0) // level.width + 1)
             values, codes = np.unique(counts, return_inverse=True)
             small = {"codes": (codes, len(values)), "kinds": (kinds, int(kinds.max()))}
@@ -356,13 +356,15 @@ def _write_level(counted: DataFrame, trie: Trie, level: Level) -> tuple[list[tup
     return slices, sum(r["tokens"] for r in rows)
 
 
-def _divide(slices: list[tuple[int, float, float]], files: int, vocabulary: int) -> Level:
-    """The next level in at most `files` ranges with about equally many tokens each."""
+def _divide(slices: list[tuple[int, float, float]], files: int, contexts: int, vocabulary: int) -> Level:
+    """The next level in `files` ranges with about equally many tokens each; blocks also begin a file."""
+    block_size = (1 << 62) // vocabulary
     upto = np.cumsum([0.0, *(tokens for _, _, tokens in slices)])
     chosen = np.searchsorted(upto[:-1], upto[-1] / files * np.arange(1, files))
-    begins = {(slices[i][0], min(int(slices[i][1] * vocabulary), vocabulary - 1)) for i in chosen.tolist() if i < len(slices)}
-    contexts, words = np.array(sorted(begins | {(0, 0)}), np.int64).T
-    return Level(contexts, words, vocabulary)
+    begins = {(b, 0) for b in range(max(-(-contexts // block_size), 1))}
+    for context, part, _ in (slices[i] for i in chosen.tolist() if i < len(slices)):
+        begins.add((context // block_size, context % block_size * vocabulary + min(int(part * vocabulary), vocabulary - 1)))
+    return Level(*np.array(sorted(begins), np.int64).T, vocabulary)
 
 
 def train(docs: DataFrame, order: int = 3, shards: int | None = None, text_col: str = "text", file_bytes: int = 32 << 20) -> Trie:
@@ -371,7 +373,7 @@ def train(docs: DataFrame, order: int = 3, shards: int | None = None, text_col:
     Words are runs without ASCII white space, with A-Z lower-cased; every text ends
     with an end mark. Every n-gram is kept, also one seen once. A null text counts as
     empty. Without any text the model knows nothing and scores every token alike.
-    A level has at most `shards` files, by default one for every `file_bytes` of text.
+    A level has about `shards` files, by default one for every `file_bytes` of text.
     """
     if not shards:
         size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
@@ -384,7 +386,7 @@ def train(docs: DataFrame, order: int = 3, shards: int | None = None, text_col:
         trie.tokens = trie.tokens or tokens
         if trie.order == order or not trie.vocabulary:
             return trie
-        level = _divide(slices, shards, trie.vocabulary)
+        level = _divide(slices, shards, int(level.offsets[-1]), trie.vocabulary)
 
 
 def score_texts(docs: DataFrame, trie: Trie, text_col: str = "text", keep: list[Column] | None = None) -> DataFrame:

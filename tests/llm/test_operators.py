@@ -284,17 +284,22 @@ def test_language_model_keeps_ngrams_seen_once(spark):
         assert (found["share2"][:40] > 0).all() and (found["share3"][:39] > 0).all()
 
 
-def test_ngram_numbers_stay_small_in_a_corpus_beyond_64_bits():
+def test_ngrams_of_a_corpus_beyond_64_bits_keep_their_order():
     width, contexts = 10**9, 10**13  # their product is above 2^63
-    begins = sorted({(0, 0), (5, 7), (5, 900), (5, 901), (6, 0), (10**12, 3), (10**12 + 1, 0), (contexts - 10**6, 5)})
-    level = ngram_trie.Level(*np.array(begins, np.int64).T, width)
-    pairs = [(c + dc, min(max(w + dw, 0), width - 1)) for c, w in begins for dc in (0, 1) for dw in (-1, 0, 1, width)]
-    pairs = [p for p in pairs if any(b <= p < (b[0] + 10**6, 0) for b in begins)]
-    file, numbers = level.place(*np.array(pairs, np.int64).T)
-    for pair, f, number in zip(pairs, file.tolist(), numbers.tolist()):
-        own = max(b for b in begins if b <= pair)
-        assert begins[f] == own and number == (pair[0] - own[0]) * width + pair[1] - own[1]
-    assert sum(level.sizes(contexts)) == contexts * width
+    slices = [(c, part, 1.0) for c in range(0, contexts, contexts // 50) for part in (0.0, 0.25, 0.5)]
+    level = ngram_trie._divide(slices, 100, contexts, width)
+    begins = list(zip(level.contexts.tolist(), (level.begins % width).tolist()))
+    assert begins == sorted(set(begins)) and len(begins) > 2000 and max(level.rooms(contexts)) < 1 << 62
+    assert sum(level.rooms(contexts)) == contexts * width
+    grams = [(c + dc, min(max(w + dw, 0), width - 1)) for c, w in begins for dc in (0, 1) for dw in (-1, 0, 1)]
+    seen = []
+    for file, at, numbers in level.divide(*np.array(grams, np.int64).T):
+        for i, number in zip(at.tolist(), numbers.tolist()):
+            context, word = begins[file]
+            assert begins[file] <= grams[i] < (begins + [(contexts + 2, 0)])[file + 1]
+            assert number == (grams[i][0] - context) * width + grams[i][1] - word
+            seen.append(i)
+    assert sorted(seen) == list(range(len(grams)))
 
 
 def test_language_model_files_follow_the_text(spark):
