@@ -29,7 +29,6 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs as pafs
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +37,6 @@ from pyspark.sql import types as T
 from graphbridge.session import fresh_path
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
-END = b"\n"  # no word holds white space
 SLICES = 64  # equal parts of the tokens of a file, between which the next level can be divided
 
 
@@ -77,23 +75,22 @@ def read_arrays(uri: str) -> dict[str, np.ndarray]:
 
 
 def elias_fano(values: np.ndarray, universe: int) -> dict[str, np.ndarray]:
-    """Ascending numbers below `universe`: low bits in whole bytes, high bits in unary, and counts of ones per word."""
+    """Ascending numbers below `universe`: low bits in whole bytes, high bits in unary, and the zeros before each of their words."""
     low_bytes = next(b for b in (0, 1, 2, 4, 8) if b == 8 or universe >> (8 * b) <= 2 * len(values) + 64)
     high = values >> (8 * low_bytes) if low_bytes < 8 else np.zeros_like(values)
     marks = high + np.arange(len(values))
     bits = np.zeros((int(marks[-1]) if len(marks) else 0) // 64 * 64 + 128, np.uint8)
     bits[marks] = 1
     words = np.packbits(bits, bitorder="little").view("<u8")
-    ones = np.cumsum(np.bitwise_count(words), dtype=np.int64) - np.bitwise_count(words)
+    blank = 64 - np.bitwise_count(words).astype(np.int64)
     low = (values & ((1 << 8 * low_bytes) - 1)).astype(f"<u{low_bytes}") if 0 < low_bytes < 8 else values[: 0 if low_bytes == 0 else None].astype("<u8")
-    return {"low": low, "high": words, "ones": ones.astype("<i8"), "form": np.array([low_bytes, len(values)], "<i8")}
+    return {"low": low, "high": words, "zeros": (np.cumsum(blank) - blank).astype("<i8"), "form": np.array([low_bytes, len(values)], "<i8")}
 
 
 def _place_of_zero(level: dict[str, np.ndarray], number: np.ndarray) -> np.ndarray:
     """Where in the unary bits the given zeros (counted from 0) stand."""
-    zeros = np.arange(len(level["ones"])) * 64 - level["ones"]
-    word = np.searchsorted(zeros, number, side="right") - 1
-    left = number - zeros[word]
+    word = np.searchsorted(level["zeros"], number, side="right") - 1
+    left = number - level["zeros"][word]
     bits, place = ~level["high"][word], np.zeros(len(number), np.uint64)
     for half in (32, 16, 8, 4, 2, 1):
         below = np.bitwise_count((bits >> place) & np.uint64((1 << half) - 1))
@@ -127,11 +124,42 @@ def find(level: dict[str, np.ndarray], values: np.ndarray) -> np.ndarray:
     return np.where(hit, place, -1)
 
 
+@lru_cache(maxsize=None)
+def _weights(size: int) -> np.ndarray:
+    """Fixed odd 64-bit numbers without a pattern, one for each of `size` places."""
+    x = (np.arange(1, size + 1, dtype=np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+    return (x ^ (x >> np.uint64(31))) | np.uint64(1)
+
+
+def token_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """A 62-bit hash of every word of the texts and of the end of each, and tokens per text.
+
+    The hash is a sum over the word's bytes, each byte's number times that of its place.
+    """
+    parts = [(t or "").encode("utf-8", "replace") for t in texts]
+    data = np.frombuffer(b"\n".join([*parts, b""]).translate(_LOWER), np.uint8)
+    ends = np.cumsum([len(p) + 1 for p in parts]) - 1
+    space = (data == 32) | ((data >= 9) & (data <= 13))
+    begins = ~space
+    begins[1:] &= space[:-1]
+    begins[ends] = True
+    starts = np.flatnonzero(begins)
+    sizes = np.diff(starts, append=len(data))
+    numbers = _weights(512)[256:].copy()
+    numbers[[9, 10, 11, 12, 13, 32]] = 0  # white space after a word adds nothing
+    values = numbers[data]
+    values[ends] = 1
+    place = np.arange(len(data) - starts[0]) - np.repeat(starts - starts[0], sizes)
+    values = values[starts[0] :] * _weights(1 << int(sizes.max()).bit_length())[place]
+    hashes = (np.add.reduceat(values, starts - starts[0]) >> np.uint64(2)).astype(np.int64)
+    return hashes, np.diff(np.searchsorted(starts, ends), prepend=-1)
+
+
 def hashes_of(text: str | None) -> np.ndarray:
-    """A 62-bit hash of every word and of the end of the text."""
-    words = (text or "").encode("utf-8", "replace").translate(_LOWER).split()
-    words.append(END)
-    return (np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)) >> np.uint64(2)).astype(np.int64)
+    """`token_hashes` of one text."""
+    return token_hashes([text])[0]
 
 
 @dataclass
@@ -238,16 +266,19 @@ class Trie:
         return out | {"context": context}
 
 
-def _texts(batches: Iterator[pa.RecordBatch], column: int, tokens: int = 400_000) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """Groups of whole texts: their first columns, the hashes of their tokens, and tokens per text."""
+def _texts(batches: Iterator[pa.RecordBatch], column: int, tokens: int = 800_000) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Groups of whole texts: their rows, the hashes of their tokens, and tokens per text."""
     for batch in batches:
-        start, parts, size = 0, [], 0
-        for row, text in enumerate(batch.column(column)):
-            parts.append(hashes_of(text.as_py()))
-            size += len(parts[-1])
-            if size >= tokens or row == batch.num_rows - 1:
-                yield batch.slice(start, row + 1 - start), np.concatenate(parts), np.array([len(p) for p in parts])
-                start, parts, size = row + 1, [], 0
+        start, parts, size, texts, letters = 0, [], 0, [], 0
+        for row, text in enumerate(batch.column(column), 1):
+            texts.append(text.as_py())
+            letters += len(texts[-1] or "")
+            if letters >= 500_000 or row == batch.num_rows:
+                parts.append(token_hashes(texts))
+                size, texts, letters = size + len(parts[-1][0]), [], 0
+                if size >= tokens or row == batch.num_rows:
+                    yield batch.slice(start, row - start), *map(np.concatenate, zip(*parts))
+                    start, parts, size = row, [], 0
 
 
 def _ends(lengths: np.ndarray) -> np.ndarray:
