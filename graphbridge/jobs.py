@@ -631,6 +631,16 @@ def co_actor_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pairs.select(F.col("a").alias("person_a"), F.col("b").alias("person_b"), "shared")
 
 
+def similar_movies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every movie the ten others whose casts are most like its own, with the persons they share."""
+    g = movie_graph(spark, sf_dir)
+    titles = g.node(MOVIE).select(F.col(ID).alias(DST), "title")
+    found = analytics.most_similar(g.edges[ACTED].join(titles, DST, "left_semi"))
+    others = titles.select(F.col(DST).alias("similar"), F.col("title").alias("similar_title"))
+    return found.join(titles, DST).join(others, "similar").select(
+        F.col(DST).alias("movie_id"), "title", "place", F.col("similar").alias("similar_id"), "similar_title", "shared", "similarity")
+
+
 def actor_director_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Actor and different director of the same movie, with the number of such movies."""
     g = movie_graph(spark, sf_dir)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter, defaultdict, deque
 
 import numpy as np
@@ -10,6 +11,7 @@ import pandas as pd
 import pytest
 
 from graphbridge import jobs
+from graphbridge.operators import analytics
 from tests.rows import bag, duck
 
 
@@ -285,3 +287,16 @@ def test_plans_hold_no_python_udf_or_cartesian_product(spark, sf_small, name):
     df = getattr(jobs, name)(spark, sf_small)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize("frequent", [0, 3, 1000])
+def test_most_similar_is_exact_at_every_limit(spark, frequent):
+    draw = random.Random(5)
+    casts = {m: {min(int(draw.expovariate(0.2)), 30) for _ in range(draw.randint(1, 6))} for m in range(60)}
+    rows = [(p, m) for m, cast in casts.items() for p in cast] * 2 + [(None, 1), (1, None)]
+    got = analytics.most_similar(spark.createDataFrame(rows, "_src long, _dst long"), k=4, frequent=frequent)
+    want = set()
+    for m, cast in casts.items():
+        others = sorted((-len(cast & c) / len(cast | c), o) for o, c in casts.items() if o != m and cast & c)
+        want |= {(m, i, o, len(cast & casts[o]), -s) for i, (s, o) in enumerate(others[:4], 1)}
+    assert {(r["_dst"], r["place"], r["similar"], r["shared"], r["similarity"]) for r in got.collect()} == want
