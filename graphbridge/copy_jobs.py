@@ -17,7 +17,7 @@ from graphbridge import jobs
 from graphbridge.jobs import COPY_NS, EXPORT_NS, GRAPH_NS, IMPORT_MAPPING, QUARANTINE_NS
 from graphbridge.model import DST, ID, SRC, Graph
 from graphbridge.operators import clean, mutate, patterns
-from graphbridge.plans import graph_io, inspect, verify
+from graphbridge.plans import graph_io, inspect, two_way, verify
 from graphbridge.sources.movies import ACTED, DIRECTS, MOVIE, MOVIE_MAPPING, PERSON, SCHEMAS, movie_graph, movie_table
 from graphbridge.sources.warehouse import Warehouse
 from graphbridge.streaming import changes as feed_sync
@@ -230,6 +230,33 @@ def repair_rejected_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
     return tried
 
 
+# ---------------------------------------------------------------- changes on both sides
+def merge_two_way_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Nodes changed by the feed merged with the import tables, the later change winning; conflicts are flagged.
+
+    Stores the merged nodes as a graph and as exported tables, and each conflict with the values of both sides.
+    """
+    wh, log = jobs._change_log(spark, sf_dir)
+    base = jobs.base_nodes(spark, sf_dir)
+    nodes = wh.replace_table("changes", "nodes", feed_sync.current_nodes(log, base))
+    versions = wh.replace_table("changes", "node_history", feed_sync.node_history(log, base))
+    merged = []
+    for spec in IMPORT_MAPPING.nodes:
+        own = nodes.where(F.col("label") == spec.label).select("node_id", "changed_at", *feed_sync.NODE_LABELS[spec.label])
+        past = versions.where(F.col("label") == spec.label)
+        merged.append(two_way.merge_label(own, movie_table(spark, sf_dir, spec.table), past, spec.keys[0]).withColumn("label", F.lit(spec.label)))
+    both = merged[0].unionByName(merged[1], allowMissingColumns=True)
+    # A new node gets a number that no node ever had.
+    fresh = mutate.fresh_numbers([versions.select(F.col("node_id").alias(ID))], nodes.schema["node_id"].dataType)
+    both = wh.replace_table("changes", "merged", both.withColumn(ID, F.coalesce("node_id", fresh)))
+    wh.replace_table(QUARANTINE_NS, "conflicts", both.where("conflict"))
+    g = Graph({n.label: both.where(F.col("label") == n.label).select(ID, *n.columns.values()) for n in IMPORT_MAPPING.nodes})
+    stored = graph_io.save_graph(g, wh, GRAPH_NS)
+    for exported, loaded in zip(MOVIE_MAPPING.nodes, IMPORT_MAPPING.nodes):  # with all columns that the loads have
+        wh.replace_table(EXPORT_NS, exported.table, graph_io.node_table_rows(stored, loaded))
+    return both.select("node_id", "label", "name", "born", "country", "title", "released", "tagline", "source", "conflict")
+
+
 # ---------------------------------------------------------------- streamed loads
 def _take_in(spark: SparkSession, sf_dir: str, wh: Warehouse, table: str) -> DataFrame:
     """The rows of an import table that decide so far, streamed into the warehouse; later calls go on where this one ended."""

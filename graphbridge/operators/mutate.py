@@ -122,7 +122,7 @@ def resolve_endpoints(
 
 
 # -- upserts ------------------------------------------------------------
-def _fresh_numbers(tables: Iterable[DataFrame], id_type: T.DataType) -> Column:
+def fresh_numbers(tables: Iterable[DataFrame], id_type: T.DataType) -> Column:
     """New ids above the largest number that any of the tables uses as an id."""
     numbered = [df for df in tables if ID in df.columns and isinstance(df.schema[ID].dataType, T.IntegralType)]
     tops = reduce(DataFrame.unionByName, [df.agg(F.max(ID).cast("long").alias("top")) for df in numbered])
@@ -140,7 +140,7 @@ def _new_id(g: Graph, old: DataFrame | None, best: DataFrame, keys: Sequence[str
         return key
     if not isinstance(id_type, T.IntegralType):
         raise TypeError(f"cannot number new nodes with id type {id_type.simpleString()}")
-    return _fresh_numbers(g.nodes.values(), id_type)
+    return fresh_numbers(g.nodes.values(), id_type)
 
 
 def _merge_by_key(
@@ -247,7 +247,7 @@ def upsert_edges(
     best = greatest_per_key(resolved.select(SRC, DST, *order_by, *props), [SRC, DST], order_by).drop(*order_by)
     old = g.edges.get(kind)
     numbered = old is not None and ID in old.columns and isinstance(old.schema[ID].dataType, T.IntegralType)
-    new_id = _fresh_numbers(g.edges.values(), old.schema[ID].dataType) if numbered else None
+    new_id = fresh_numbers(g.edges.values(), old.schema[ID].dataType) if numbered else None
     merged = _merge_by_key(old, best, [SRC, DST], props, new_id, update_existing, existed_flag)
     return g.with_edges(kind, merged)
 

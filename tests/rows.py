@@ -14,6 +14,7 @@ GRAPH_TABLES = [
     "person_nodes", "movie_nodes", "acted_in_rels", "directed_rels",
     "person_rows", "movie_rows", "acted_in_rows", "directed_rows", "graph_changes",
 ]
+ORDER_TABLES = ["customer", "orders", "lineitem", "part", "supplier", "nation", "region"]
 
 
 def _norm(v):
@@ -41,7 +42,7 @@ def bag(rows: Iterable) -> Counter:
 def duck(folder: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in GRAPH_TABLES:
+    for t in GRAPH_TABLES + ORDER_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con.execute(sql).fetchall()
 

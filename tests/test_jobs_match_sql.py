@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from graphbridge import copy_jobs, jobs
+from graphbridge import copy_jobs, jobs, order_jobs
 from graphbridge.sql import expected_sql
 from tests.rows import bag, diff, duck, spark_rows
 
-JOBS = {name: getattr(jobs, name, None) or getattr(copy_jobs, name, None) for name in expected_sql()}
+JOBS = {name: next((getattr(m, name) for m in (jobs, copy_jobs, order_jobs) if hasattr(m, name)), None) for name in expected_sql()}
 CASES = sorted(name for name, job in JOBS.items() if job)
 
 
