@@ -10,7 +10,9 @@ from graphbridge import jobs
 from graphbridge.model import DST, ID, SRC, Graph
 from graphbridge.operators import mutate
 from graphbridge.plans import graph_io
+from graphbridge.session import fresh_path
 from graphbridge.sources.movies import ACTED, DIRECTS, MOVIE, PERSON
+from graphbridge.sources.warehouse import Warehouse
 
 T0, T1 = (datetime(2024, month, 1, tzinfo=timezone.utc) for month in (1, 2))
 
@@ -51,3 +53,12 @@ def test_jobs_form_new_pairs_last(spark, sf_small, monkeypatch, job, kind):
     monkeypatch.setattr(graph_io, "save_graph", lambda g, *args, **named: saved.append(g) or save(g, *args, **named))
     job(spark, sf_small)
     assert not shuffled_after_pairing(saved[-1].edges[kind])
+
+
+def test_numbers_of_new_edges_take_little_room(spark):
+    edges = spark.range(1_000_000, 1_200_000, numPartitions=1).selectExpr(f"id AS {ID}", f"1L AS {SRC}", f"2L AS {DST}")
+    wh = Warehouse(spark, fresh_path(spark, "t"))
+    graph_io.save_graph(Graph({}, {DIRECTS: edges}), wh, "ns")
+    files = wh.table_files("ns", "rel_DIRECTED__Person__Movie").collect()
+    assert sum(f["row_count"] for f in files) == 200_000
+    assert sum(f["file_size"] for f in files) < 200_000
