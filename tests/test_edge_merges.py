@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 import pytest
 
-from graphbridge import jobs
+from graphbridge import copy_jobs, jobs
 from graphbridge.model import DST, ID, SRC, Graph
 from graphbridge.operators import mutate
 from graphbridge.plans import graph_io
@@ -46,7 +46,7 @@ def test_rows_merge_by_key_as_they_do_by_node_pair(spark):
 
 
 @pytest.mark.parametrize("job, kind", [
-    (jobs.upsert_acted_in_edges, ACTED), (jobs.upsert_directed_edges, DIRECTS)])
+    (jobs.upsert_acted_in_edges, ACTED), (jobs.upsert_directed_edges, DIRECTS), (copy_jobs.stream_acted_in_loads, ACTED)])
 def test_jobs_form_new_pairs_last(spark, sf_small, monkeypatch, job, kind):
     saved = []
     save = graph_io.save_graph
