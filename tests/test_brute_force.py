@@ -300,3 +300,11 @@ def test_most_similar_is_exact_at_every_limit(spark, frequent):
         others = sorted((-len(cast & c) / len(cast | c), o) for o, c in casts.items() if o != m and cast & c)
         want |= {(m, i, o, len(cast & casts[o]), -s) for i, (s, o) in enumerate(others[:4], 1)}
     assert {(r["_dst"], r["place"], r["similar"], r["shared"], r["similarity"]) for r in got.collect()} == want
+
+
+def test_lists_of_frequent_sources_are_compared_once_for_all_sizes(spark):
+    sets = spark.range(200).selectExpr("id AS _dst", "id % 50 + 2 AS size", "IF(id < 100, array(1L), array(1L, 2L)) AS common")
+    near = analytics.nearest_by_common(sets, 3)
+    got = sorted((tuple(r["to"]), r["shared"], r["size"], r["similar"]) for r in near.collect())
+    first = [((1,), 1, 2, 0), ((1,), 1, 2, 50), ((1,), 1, 2, 100)]
+    assert got == first + [((1, 2), 1, 2, 0), ((1, 2), 1, 2, 50), ((1, 2), 1, 3, 1), ((1, 2), 2, 2, 100), ((1, 2), 2, 2, 150), ((1, 2), 2, 3, 101)]
