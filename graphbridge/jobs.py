@@ -688,7 +688,8 @@ def node_pagerank(spark: SparkSession, sf_dir: str) -> DataFrame:
     g = movie_graph(spark, sf_dir)
     one_way = g.edges[ACTED].select(SRC, DST).unionByName(g.edges[DIRECTS].select(SRC, DST))
     links = one_way.unionByName(one_way.select(F.col(DST).alias(SRC), F.col(SRC).alias(DST)))
-    return algorithms.pagerank(_all_node_ids(g), links).select(F.col(ID).alias("node_id"), "score")
+    nodes = g.node(PERSON).select(ID, F.lit(True).alias("person")).unionByName(g.node(MOVIE).select(ID, F.lit(False).alias("person")))
+    return algorithms.pagerank(nodes, links, between="person").select(F.col(ID).alias("node_id"), "score")
 
 
 # ---------------------------------------------------------------- approximate
