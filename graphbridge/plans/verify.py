@@ -26,22 +26,14 @@ def diff_rows(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Data
     """Rows whose multiplicity differs between the sides: `left_count`, `right_count`.
 
     Rows compare whole: nulls equal nulls, lists by length, elements and order.
-    Each side is first reduced to (row, count), so a row repeated a million
-    times crosses the shuffle as one row per task.
+    Both sides are counted together in one aggregate, so a row repeated a million
+    times crosses the shuffle as one row per task, and no join follows.
     """
-    a = left.groupBy(*columns).agg(F.count(F.lit(1)).alias("left_count"))
-    b = right.groupBy(*columns).agg(F.count(F.lit(1)).alias("right_count"))
-    cond = [a[c].eqNullSafe(b[c]) for c in columns]
-    joined = a.join(b, cond, "full_outer")
-    # A row absent on the left has all left columns null; take the right's values then.
-    present_left = F.col("left_count").isNotNull()
-    cols = [F.when(present_left, a[c]).otherwise(b[c]).alias(c) for c in columns]
-    out = joined.select(
-        *cols,
-        F.coalesce("left_count", F.lit(0)).cast("bigint").alias("left_count"),
-        F.coalesce("right_count", F.lit(0)).cast("bigint").alias("right_count"),
-    )
-    return out.where(F.col("left_count") != F.col("right_count"))
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    sides = left.select(*columns, one.alias("left_count"), none.alias("right_count")).unionByName(
+        right.select(*columns, none.alias("left_count"), one.alias("right_count")))
+    counted = sides.groupBy(*columns).agg(F.sum("left_count").alias("left_count"), F.sum("right_count").alias("right_count"))
+    return counted.where(F.col("left_count") != F.col("right_count"))
 
 
 def compare_keys(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,6 +10,10 @@ from graphbridge.operators import analytics
 from graphbridge.plans import verify
 
 
+def _plan(df) -> tuple[str, str]:
+    return df._jdf.queryExecution().sparkPlan().toString(), df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_pairs_are_spread_by_their_number(spark, monkeypatch):
     monkeypatch.setattr(analytics, "PAIRS_PER_TASK", 100)
     casts = {100: range(30), 101: range(20, 45), 102: [1, 2]}
@@ -18,3 +22,13 @@ def test_pairs_are_spread_by_their_number(spark, monkeypatch):
     want = Counter(pair for cast in casts.values() for pair in combinations(cast, 2))
     assert {(r["a"], r["b"]): r["shared"] for r in found.collect()} == want
     assert found.rdd.getNumPartitions() == 1 + (435 + 300 + 1) // 100
+
+
+def test_rows_are_compared_without_a_join(spark):
+    columns = "name string, roles array<string>"
+    left = spark.createDataFrame([("a", ["x"]), ("a", ["x"]), ("b", None), (None, []), ("c", ["x", None])], columns)
+    right = spark.createDataFrame([("a", ["x"]), ("b", None), (None, None), ("c", ["x", None])], columns)
+    found = verify.diff_rows(left, right, ["name", "roles"])
+    assert Counter((r[0], None if r[1] is None else tuple(r[1]), r[2], r[3]) for r in found.collect()) == Counter(
+        [("a", ("x",), 2, 1), (None, (), 1, 0), (None, None, 0, 1)])
+    assert "Join" not in _plan(found)[0]
