@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from graphbridge.functions.rows import greatest_per_key
 from graphbridge.model import DST, ID, SRC, EdgeKind, Graph, parse_key_spec
+from graphbridge.session import fresh_path
 
 EXISTED = "existed"
 
@@ -121,6 +122,30 @@ def resolve_endpoints(
     return resolved, rejected
 
 
+def _unknown_keys(rows: DataFrame, pairs: list[tuple[str, str]], nodes: DataFrame) -> DataFrame:
+    """The keys without null parts that `rows` hold and no node has, stored so that Spark knows how few they are."""
+    keys = [c for c, _ in pairs]
+    path = fresh_path(rows.sparkSession, "unknown")
+    known = nodes.select(*[F.col(p).alias(c) for c, p in pairs])
+    split_null_keys(rows.select(*keys), keys)[0].distinct().join(known, keys, "left_anti").write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def unmatched_rows(g: Graph, df: DataFrame, source: str, source_keys, target: str, target_keys) -> DataFrame:
+    """The `rejected` rows of `resolve_endpoints`, found by the keys that no node has.
+
+    These are looked up first. Where they are few, as is usual, Spark sends them to the rows and shuffles no row.
+    """
+    flagged, bad = df, {}
+    for flag, label, spec in (("_s_bad", source, source_keys), ("_d_bad", target, target_keys)):
+        pairs = parse_key_spec(spec)
+        unknown = _unknown_keys(df, pairs, g.node(label)).withColumn(flag, F.lit(True))
+        flagged = flagged.join(unknown, [c for c, _ in pairs], "left")
+        bad[flag] = reduce(Column.__or__, [F.col(c).isNull() for c, _ in pairs], F.col(flag).isNotNull())
+    reason = F.when(bad["_s_bad"] & bad["_d_bad"], "both").when(bad["_s_bad"], "source").otherwise("target")
+    return flagged.where(bad["_s_bad"] | bad["_d_bad"]).select(*df.columns, reason.alias("reason"))
+
+
 # -- upserts ------------------------------------------------------------
 def fresh_numbers(tables: Iterable[DataFrame], id_type: T.DataType) -> Column:
     """New ids above the largest number that any of the tables uses as an id."""
@@ -163,7 +188,8 @@ def _merge_by_key(
         *[F.col(k).alias(f"_bk_{k}") for k in keys], *[F.col(c).alias(f"_b_{c}") for c in props]
     ).withColumn("_hit", F.lit(True))
     if old is None:
-        old = best.sparkSession.createDataFrame([], best.select(*keys, *props).schema)
+        # Known to be empty when the plan is made, so the join below costs nothing.
+        old = best.sparkSession.createDataFrame([], best.select(*keys, *props).schema).where(F.lit(False))
         if new_id is not None:
             old = old.select(F.lit(None).cast(best.schema[keys[0]].dataType if len(keys) == 1 else
                                               best.select(F.struct(*keys)).schema[0].dataType).alias(ID), *old.columns)
@@ -233,6 +259,7 @@ def upsert_edges(
     properties: Sequence[str] | None = None,
     update_existing: bool = True,
     existed_flag: bool = False,
+    target_keys: Sequence[str] = (),
 ) -> Graph:
     """Merge resolved edge rows (with `_src`, `_dst`) into a type: one merge per node pair.
 
@@ -241,10 +268,12 @@ def upsert_edges(
     pair, parallel ones included, takes the batch properties, nulls included;
     otherwise existing edges stay unchanged. A batch pair without an edge gets
     exactly one new edge, numbered above all edges where the type has numeric ids.
-    Repeating the same batch changes nothing.
+    Repeating the same batch changes nothing. `target_keys` names the columns by which the rows found their
+    target node; rows just joined by them are collapsed where they are, without another shuffle.
     """
     props = list(properties if properties is not None else [c for c in resolved.columns if c not in (SRC, DST)])
-    best = greatest_per_key(resolved.select(SRC, DST, *order_by, *props), [SRC, DST], order_by).drop(*order_by)
+    found_by = [c for c in target_keys if c not in props and c not in order_by]  # the same for all rows of a pair
+    best = greatest_per_key(resolved.select(SRC, DST, *found_by, *order_by, *props), [SRC, DST, *found_by], order_by).drop(*order_by, *found_by)
     old = g.edges.get(kind)
     numbered = old is not None and ID in old.columns and isinstance(old.schema[ID].dataType, T.IntegralType)
     new_id = fresh_numbers(g.edges.values(), old.schema[ID].dataType) if numbered else None

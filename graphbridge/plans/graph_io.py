@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from graphbridge.model import EdgeKind, EdgeTable, Graph, Mapping, NodeTable, parse_key_spec
 from graphbridge.operators.counts import stack_counts
-from graphbridge.operators.mutate import resolve_endpoints, split_null_keys, upsert_edges, upsert_nodes
+from graphbridge.operators.mutate import resolve_endpoints, split_null_keys, unmatched_rows, upsert_edges, upsert_nodes
 from graphbridge.operators.patterns import match_edges, project_properties
 from graphbridge.sources.warehouse import Warehouse
 
@@ -152,8 +152,10 @@ def import_graph(
             rows = tables[spec.table]
             resolved, bad = resolve_endpoints(g, rows, spec.source, spec.source_keys, spec.target, spec.target_keys)
             order = [c for c in order_by if c in rows.columns]
-            g = upsert_edges(g, spec.kind, resolved, order_by=order, properties=list(spec.properties))
+            found_by = [c for c, _ in parse_key_spec(spec.target_keys)]
+            g = upsert_edges(g, spec.kind, resolved, order_by=order, properties=list(spec.properties), target_keys=found_by)
             if quarantine_namespace:
+                bad = unmatched_rows(g, rows, spec.source, spec.source_keys, spec.target, spec.target_keys)
                 bad = wh.replace_table(quarantine_namespace, f"rejected_{spec.table}", bad)
             rejected.append((spec.type, bad))
         g = save_graph(g, wh, namespace, labels=set(), kinds={e.kind for e in mapping.edges})

@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections import Counter
 from itertools import combinations
 
-from graphbridge.model import DST, SRC
-from graphbridge.operators import analytics
+from pyspark.sql import functions as F
+
+from graphbridge.model import DST, ID, SRC, EdgeKind, Graph
+from graphbridge.operators import analytics, mutate
 from graphbridge.plans import verify
 
 
@@ -32,3 +34,31 @@ def test_rows_are_compared_without_a_join(spark):
     assert Counter((r[0], None if r[1] is None else tuple(r[1]), r[2], r[3]) for r in found.collect()) == Counter(
         [("a", ("x",), 2, 1), (None, (), 1, 0), (None, None, 0, 1)])
     assert "Join" not in _plan(found)[0]
+
+
+def _people_and_films(spark) -> tuple[Graph, EdgeKind]:
+    persons = spark.createDataFrame([(1, "ann"), (2, "ann"), (3, "bob"), (4, None)], f"{ID} bigint, name string")
+    films = spark.createDataFrame([(11, "x"), (12, "y"), (13, "y")], f"{ID} bigint, title string")
+    return Graph({"P": persons, "F": films}), EdgeKind("IN", "P", "F")
+
+
+def test_rejected_rows_are_those_without_both_ends(spark):
+    g, _ = _people_and_films(spark)
+    rows = [("ann", "x", 1), ("ann", "x", 1), ("bob", "z", 2), ("bob", "z", 2), ("eve", "y", 3), ("eve", "z", 4), (None, "x", 5), (None, None, 6), ("bob", None, 7)]
+    rows = spark.createDataFrame(rows, "person string, film string, n int")
+    ends = ("P", "person:name", "F", "film:title")
+    found = Counter(map(tuple, mutate.unmatched_rows(g, rows, *ends).collect()))
+    assert found == Counter(map(tuple, mutate.resolve_endpoints(g, rows, *ends)[1].collect()))
+    assert found[("bob", "z", 2, "target")] == 2 and found[(None, "x", 5, "source")] == 1 and sum(found.values()) == 7
+
+
+def test_resolved_rows_are_merged_where_the_last_join_left_them(spark):
+    g, kind = _people_and_films(spark)
+    rows = spark.createDataFrame([("ann", "y", 1, "old"), ("ann", "y", 2, "new"), ("bob", "x", 1, None)], "person string, film string, at int, role string")
+    resolved, _ = mutate.resolve_endpoints(g, rows, "P", "person:name", "F", "film:title")
+    plain = mutate.upsert_edges(g, kind, resolved, ["at"], ["role"]).edges[kind]
+    near = mutate.upsert_edges(g, kind, resolved, ["at"], ["role"], target_keys=["film"]).edges[kind]
+    want = {(p, f, "new") for p in (1, 2) for f in (12, 13)} | {(3, 11, None)}
+    shape = [F.col(SRC), F.col(DST), F.col("role")]
+    assert {tuple(r) for r in plain.select(*shape).collect()} == {tuple(r) for r in near.select(*shape).collect()} == want
+    assert _plan(near)[1].count("Exchange") < _plan(plain)[1].count("Exchange")
