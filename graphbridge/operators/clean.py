@@ -44,7 +44,8 @@ def merge_shared_keys(g: Graph, keys: Mapping[str, str]) -> tuple[Graph, DataFra
         moved = moved.where(~lost).drop(SRC, DST).withColumnsRenamed({"_s": SRC, "_t": DST}).withColumn("_first", -F.col(ID))
         kept = greatest_per_key(moved, [SRC, DST], ["_first"]).drop("_first")
         clean = clean.with_edges(kind, kept.select(*edges.columns))
-        note(moved.join(kept.select(SRC, DST, F.col(ID).alias("_heir")), [SRC, DST]).where(F.col(ID) != F.col("_heir")), kind.type, "parallel", "_heir")
+        first = moved.groupBy(SRC, DST).agg(F.min(ID).alias("_heir"))  # the one that is kept, found without its properties
+        note(moved.join(first, [SRC, DST]).where(F.col(ID) != F.col("_heir")), kind.type, "parallel", "_heir")
     removed = gone[0]
     for part in gone[1:]:
         removed = removed.unionByName(part)
