@@ -91,6 +91,13 @@ def _key_match(nodes: DataFrame, pairs: list[tuple[str, str]], id_name: str) ->
     return nodes.select(F.col(ID).alias(id_name), *[F.col(p).alias(f"_k_{c}") for c, p in pairs])
 
 
+def _ids_are_keys(nodes: DataFrame, pairs: list[tuple[str, str]]) -> bool:
+    """Whether every node's id is its key, as in a label that was imported by key."""
+    if len(pairs) != 1 or nodes.schema[ID].dataType != nodes.schema[pairs[0][1]].dataType:
+        return False
+    return nodes.where(~F.col(ID).eqNullSafe(F.col(pairs[0][1]))).isEmpty()
+
+
 def resolve_endpoints(
     g: Graph, df: DataFrame, source: str, source_keys, target: str, target_keys
 ) -> tuple[DataFrame, DataFrame]:
@@ -100,8 +107,13 @@ def resolve_endpoints(
     one output row per matching node pair (a key shared by k nodes gives k rows).
     `rejected` holds each row that matches no pair, once, with `reason`
     `source`, `target` or `both`. A null key part never matches.
+    Where ids are keys, the rows hold them already, so only the keys that no node has are looked up.
     """
     src_pairs, dst_pairs = parse_key_spec(source_keys), parse_key_spec(target_keys)
+    if _ids_are_keys(g.node(source), src_pairs) and _ids_are_keys(g.node(target), dst_pairs):
+        flagged, s_bad, d_bad = _flag_unknown(g, df, source, source_keys, target, target_keys)
+        found = flagged.where(~(s_bad | d_bad)).select(*df.columns, F.col(src_pairs[0][0]).alias(SRC), F.col(dst_pairs[0][0]).alias(DST))
+        return found, _with_reason(df, flagged, s_bad, d_bad)
     src = _key_match(g.node(source), src_pairs, SRC)
     dst = _key_match(g.node(target), dst_pairs, DST)
 
@@ -116,13 +128,16 @@ def resolve_endpoints(
     src_keys = src.drop(SRC).distinct().withColumn("_s_ok", F.lit(True))
     dst_keys = dst.drop(DST).distinct().withColumn("_d_ok", F.lit(True))
     flagged = df.join(src_keys, on(src_pairs), "left").join(dst_keys, on(dst_pairs), "left")
-    s_bad, d_bad = F.col("_s_ok").isNull(), F.col("_d_ok").isNull()
+    return resolved, _with_reason(df, flagged, F.col("_s_ok").isNull(), F.col("_d_ok").isNull())
+
+
+def _with_reason(df: DataFrame, flagged: DataFrame, s_bad: Column, d_bad: Column) -> DataFrame:
+    """The rows of `df` that lack a source or target node, with the reason."""
     reason = F.when(s_bad & d_bad, "both").when(s_bad, "source").otherwise("target")
-    rejected = flagged.where(s_bad | d_bad).select(*df.columns, reason.alias("reason"))
-    return resolved, rejected
+    return flagged.where(s_bad | d_bad).select(*df.columns, reason.alias("reason"))
 
 
-def _unknown_keys(rows: DataFrame, pairs: list[tuple[str, str]], nodes: DataFrame) -> DataFrame:
+def unknown_keys(rows: DataFrame, pairs: list[tuple[str, str]], nodes: DataFrame) -> DataFrame:
     """The keys without null parts that `rows` hold and no node has, stored so that Spark knows how few they are."""
     keys = [c for c, _ in pairs]
     path = fresh_path(rows.sparkSession, "unknown")
@@ -131,19 +146,23 @@ def _unknown_keys(rows: DataFrame, pairs: list[tuple[str, str]], nodes: DataFram
     return rows.sparkSession.read.parquet(path)
 
 
-def unmatched_rows(g: Graph, df: DataFrame, source: str, source_keys, target: str, target_keys) -> DataFrame:
-    """The `rejected` rows of `resolve_endpoints`, found by the keys that no node has.
-
-    These are looked up first. Where they are few, as is usual, Spark sends them to the rows and shuffles no row.
-    """
+def _flag_unknown(g: Graph, df: DataFrame, source: str, source_keys, target: str, target_keys) -> tuple[DataFrame, Column, Column]:
+    """`df` with marks from the keys that no node has, and whether a row lacks its source or its target."""
     flagged, bad = df, {}
     for flag, label, spec in (("_s_bad", source, source_keys), ("_d_bad", target, target_keys)):
         pairs = parse_key_spec(spec)
-        unknown = _unknown_keys(df, pairs, g.node(label)).withColumn(flag, F.lit(True))
+        unknown = unknown_keys(df, pairs, g.node(label)).withColumn(flag, F.lit(True))
         flagged = flagged.join(unknown, [c for c, _ in pairs], "left")
         bad[flag] = reduce(Column.__or__, [F.col(c).isNull() for c, _ in pairs], F.col(flag).isNotNull())
-    reason = F.when(bad["_s_bad"] & bad["_d_bad"], "both").when(bad["_s_bad"], "source").otherwise("target")
-    return flagged.where(bad["_s_bad"] | bad["_d_bad"]).select(*df.columns, reason.alias("reason"))
+    return flagged, bad["_s_bad"], bad["_d_bad"]
+
+
+def unmatched_rows(g: Graph, df: DataFrame, source: str, source_keys, target: str, target_keys) -> DataFrame:
+    """The `rejected` rows of `resolve_endpoints`, found by the keys that no node has.
+
+    These are looked up first. Where they are few, as is usual, Spark sends them to the rows and shuffles no row.
+    """
+    return _with_reason(df, *_flag_unknown(g, df, source, source_keys, target, target_keys))
 
 
 # -- upserts ------------------------------------------------------------
@@ -273,7 +292,8 @@ def upsert_edges(
     """
     props = list(properties if properties is not None else [c for c in resolved.columns if c not in (SRC, DST)])
     found_by = [c for c in target_keys if c not in props and c not in order_by]  # the same for all rows of a pair
-    best = greatest_per_key(resolved.select(SRC, DST, *found_by, *order_by, *props), [SRC, DST, *found_by], order_by).drop(*order_by, *found_by)
+    # Stored in this order, the edges of a target are neighbours, which compress well.
+    best = greatest_per_key(resolved.select(SRC, DST, *found_by, *order_by, *props), [*found_by, DST, SRC], order_by).drop(*order_by, *found_by)
     old = g.edges.get(kind)
     numbered = old is not None and ID in old.columns and isinstance(old.schema[ID].dataType, T.IntegralType)
     new_id = fresh_numbers(g.edges.values(), old.schema[ID].dataType) if numbered else None
