@@ -770,9 +770,8 @@ def apply_node_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def apply_acted_in_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Current ACTED_IN relationships whose endpoints are present after the feed, as stored."""
     wh, log = _change_log(spark, sf_dir)
-    nodes = feed_sync.current_nodes(log, base_nodes(spark, sf_dir))
-    rels = feed_sync.present_rels(nodes, feed_sync.current_rels(log, base_acted_in(spark, sf_dir)))
-    return wh.replace_table("changes", "acted_in", rels)
+    nodes, rels = feed_sync.store_current(log, base_nodes(spark, sf_dir), base_acted_in(spark, sf_dir), wh, "changes")
+    return wh.replace_table("changes", "acted_in", feed_sync.present_rels(nodes, rels))
 
 
 def sync_export_from_changes(spark: SparkSession, sf_dir: str) -> DataFrame:

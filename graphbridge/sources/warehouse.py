@@ -26,6 +26,8 @@ from pyspark.sql import types as T
 
 HISTORY = "_history"
 NAMESPACES = "_namespaces"
+# Whole tables are written again and again, so files are kept small; a caller's own options go first.
+COMPRESSION = {"parquet": {"compression": "zstd"}}
 
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -120,7 +122,7 @@ class Warehouse:
         path = f"{self.root}/{namespace}/{name}/v_{uuid.uuid4().hex[:12]}"
         written = Observation()
         counted = df.observe(written, F.count(F.lit(1)).alias("rows"))
-        counted.write.mode("errorifexists").format(format).options(**(options or {})).partitionBy(*partition_by).save(path)
+        counted.write.mode("errorifexists").format(format).options(**{**COMPRESSION.get(format, {}), **(options or {})}).partitionBy(*partition_by).save(path)
         rows = written.get["rows"]  # counted while writing, without a second pass
         return {"table_name": name, "row_count": rows, "path": path, "format": format, "options": dict(options or {}), "columns": df.schema.json()}
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from graphbridge.operators.mutate import unknown_keys
 from graphbridge.sources.movies import SCHEMAS
 from graphbridge.sources.warehouse import Warehouse
 from graphbridge.streaming.epochs import EPOCH, EpochLog, take_in
@@ -69,7 +70,9 @@ def _log(wh: Warehouse, namespace: str) -> EpochLog:
 
 def _merged(copies: DataFrame) -> DataFrame:
     """Rows of the log reduced to one per change, with the columns of its first copy."""
-    one = copies.groupBy("change_id").agg(F.max("copy").alias("copy"), F.sum("deliveries").alias("deliveries"))
+    one = copies
+    if copies.select(EPOCH).distinct().count() > 1:  # a single micro-batch has one row for each change already
+        one = copies.groupBy("change_id").agg(F.max("copy").alias("copy"), F.sum("deliveries").alias("deliveries"))
     fields = [F.col(f"copy.{c}").alias(c) for c in _COPY_FIELDS]
     return one.select("change_id", *fields, F.timestamp_micros(-F.col("copy.earliness")).alias("first_received_at"), "deliveries")
 
@@ -152,11 +155,23 @@ def current_rels(log: DataFrame, base: DataFrame, label: str = "ACTED_IN") -> Da
     return kept.unionByName(changed)
 
 
+def store_current(log: DataFrame, base_nodes: DataFrame, base_rels: DataFrame, wh: Warehouse, namespace: str) -> tuple[DataFrame, DataFrame]:
+    """`current_nodes` and `current_rels`, stored so that all that follows from them applies the changes once."""
+    nodes = wh.replace_table(namespace, "nodes", current_nodes(log, base_nodes))
+    return nodes, wh.replace_table(namespace, "relationships", current_rels(log, base_rels))
+
+
 def present_rels(nodes: DataFrame, rels: DataFrame) -> DataFrame:
-    """Relationships whose person is a present Person node and movie a present Movie node."""
-    persons = nodes.where(F.col("label") == "Person").select(F.col("node_id").alias("person_id"))
-    movies = nodes.where(F.col("label") == "Movie").select(F.col("node_id").alias("movie_id"))
-    return rels.join(persons, "person_id", "left_semi").join(movies, "movie_id", "left_semi").select(*rels.columns)
+    """Relationships whose person is a present Person node and movie a present Movie node.
+
+    The ids that no node has are looked up first. Where they are few, as is usual, Spark sends them
+    to the relationships and shuffles none of these.
+    """
+    kept = rels
+    for end, label in (("person_id", "Person"), ("movie_id", "Movie")):
+        absent = unknown_keys(rels, [(end, "node_id")], nodes.where(F.col("label") == label))
+        kept = kept.where(F.col(end).isNotNull()).join(absent, end, "left_anti")
+    return kept.select(*rels.columns)
 
 
 def node_history(log: DataFrame, base: DataFrame) -> DataFrame:
@@ -177,12 +192,16 @@ def node_history(log: DataFrame, base: DataFrame) -> DataFrame:
 
 
 # -- an exported table that follows the feed ------------------------------------
-def acted_in_export(nodes: DataFrame, rels: DataFrame, keep_id: bool = False) -> DataFrame:
-    """The exported acted_in rows of the current graph: person name, movie title, roles."""
-    persons = nodes.where(F.col("label") == "Person").select(F.col("node_id").alias("person_id"), F.col("name").alias("person"))
-    movies = nodes.where(F.col("label") == "Movie").select(F.col("node_id").alias("movie_id"), F.col("title").alias("movie"))
-    out = rels.join(persons, "person_id").join(movies, "movie_id")
-    return out.select(*(["rel_id"] if keep_id else []), "person", "movie", "roles")
+def acted_in_export(nodes: DataFrame, rels: DataFrame) -> DataFrame:
+    """The exported acted_in row of each relationship: its id, person name, movie title, roles, and whether it is `present`.
+
+    A relationship is not present, and its row has no use but its id, while one of its ends names no node.
+    """
+    there = F.lit(True)
+    persons = nodes.where(F.col("label") == "Person").select(F.col("node_id").alias("person_id"), F.col("name").alias("person"), there.alias("_p"))
+    movies = nodes.where(F.col("label") == "Movie").select(F.col("node_id").alias("movie_id"), F.col("title").alias("movie"), there.alias("_m"))
+    out = rels.join(persons, "person_id", "left").join(movies, "movie_id", "left")
+    return out.select("rel_id", "person", "movie", "roles", (F.col("_p").isNotNull() & F.col("_m").isNotNull()).alias("present"))
 
 
 def refresh_export(wh: Warehouse, namespace: str, base_nodes: DataFrame, base_rels: DataFrame) -> DataFrame:
@@ -195,23 +214,25 @@ def refresh_export(wh: Warehouse, namespace: str, base_nodes: DataFrame, base_re
     """
     log, stored = _log(wh, namespace), EpochLog(wh.spark, f"{wh.root}/{namespace}/acted_in_export")
     if not stored.exists():
-        stored.write(acted_in_export(base_nodes, base_rels, keep_id=True).withColumn("present", F.lit(True)), -1)
+        stored.write(acted_in_export(base_nodes, base_rels).where("present"), -1)
     newest = log.read().agg(F.max(EPOCH)).first()[0]
     done = stored.read().agg(F.max(EPOCH)).first()[0]
-    if newest is not None and newest > (-1 if done is None else done):
+    done = -1 if done is None else done
+    if newest is not None and newest > done:
         news = log.read(after=done).select("change_id").distinct()
         # Every copy counts here: one that no longer decides may have named another node.
         named = log.read().join(news, "change_id", "left_semi").select("copy.*")
         nodes = _node_changes(named).select("node_id").distinct()
-        changes = change_log(wh, namespace)
-        rels = current_rels(changes, base_rels)
+        current, rels = store_current(change_log(wh, namespace), base_nodes, base_rels, wh, namespace)
         touched = _rel_changes(named, "ACTED_IN").select("rel_id")
         for end in ("person_id", "movie_id"):
             touched = touched.unionByName(rels.join(nodes.withColumnRenamed("node_id", end), end, "left_semi").select("rel_id"))
-        touched = touched.distinct()
-        live = acted_in_export(current_nodes(changes, base_nodes), rels.join(touched, "rel_id", "left_semi"), keep_id=True)
-        rows = touched.join(live.withColumn("_there", F.lit(True)), "rel_id", "left")
-        stored.write(rows.select("rel_id", "person", "movie", "roles", F.col("_there").isNotNull().alias("present")), newest)
+        # A relationship that was deleted has no ends, so its row isn't present.
+        stored.write(acted_in_export(current, touched.distinct().join(rels, "rel_id", "left")), newest)
+        done = newest
     rows = stored.read()
-    latest = rows.groupBy("rel_id").agg(F.max(EPOCH).alias(EPOCH))
-    return rows.where("present").join(latest, ["rel_id", EPOCH], "left_semi").select("rel_id", "person", "movie", "roles")
+    # Nothing replaces the rows of the last refresh, so only earlier ones are looked up among the later.
+    later = rows.where(F.col(EPOCH) > -1).select("rel_id", F.col(EPOCH).alias("_later"))
+    earlier = rows.where("present").where(F.col(EPOCH) < done)
+    earlier = earlier.join(later, (earlier["rel_id"] == later["rel_id"]) & (F.col(EPOCH) < F.col("_later")), "left_anti")
+    return earlier.unionByName(rows.where("present").where(F.col(EPOCH) == done)).select("rel_id", "person", "movie", "roles")

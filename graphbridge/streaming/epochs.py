@@ -27,7 +27,7 @@ class EpochLog:
 
     def write(self, rows: DataFrame, epoch: int) -> None:
         """Store what micro-batch `epoch` brought, in place of an unfinished attempt."""
-        rows.write.mode("overwrite").parquet(f"{self.path}/{EPOCH}={epoch}")
+        rows.write.mode("overwrite").option("compression", "zstd").parquet(f"{self.path}/{EPOCH}={epoch}")
 
     def exists(self) -> bool:
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)

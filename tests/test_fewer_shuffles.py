@@ -17,6 +17,46 @@ NODE_TYPES = "node_id bigint, label string, name string, born bigint, title stri
 REL_TYPES = "rel_id bigint, person_id bigint, movie_id bigint, roles array<string>"
 
 
+def _exchanges(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+
+def _nodes(spark):
+    rows = [(1, "Person", "ann", None, None, None, None), (2, "Person", None, None, None, None, None), (11, "Movie", None, None, "x", None, None)]
+    return spark.createDataFrame(rows, NODE_TYPES)
+
+
+def test_relationships_without_both_ends_go_without_shuffling_the_others(spark):
+    rels = spark.createDataFrame([(1, 1, 11, ["r"]), (2, 2, 11, None), (3, 3, 11, []), (4, 1, 12, []), (5, None, 11, []), (6, 11, 1, []), (7, 1, None, [])], REL_TYPES)
+    found = changes.present_rels(_nodes(spark), rels)
+    assert {r["rel_id"] for r in found.collect()} == {1, 2}
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def _change(number: int, minute: int, op: str, **fields) -> dict:
+    at = dt.datetime(2024, 1, 1, 0, minute, tzinfo=dt.timezone.utc)
+    kind, label = ("relationship", "ACTED_IN") if "rel_id" in fields else ("node", "Person")
+    return {"change_id": number, "tx_id": number, "committed_at": at, "received_at": at, "op": op, "kind": kind, "label": label, **fields}
+
+
+def test_export_follows_the_feed_over_several_refreshes(spark):
+    wh = Warehouse(spark, fresh_path(spark, "refreshes"))
+    inbox, nodes = fresh_path(spark, "inbox"), _nodes(spark)
+    rels = spark.createDataFrame([(1, 1, 11, ["r"]), (2, 2, 11, None), (3, 9, 11, ["late"]), (4, 1, 11, ["gone"])], REL_TYPES)
+    steps = [
+        ([], {(1, "ann", "x"), (2, None, "x"), (4, "ann", "x")}),
+        ([_change(1, 1, "delete", rel_id=4), _change(2, 1, "create", node_id=9, props={"name": "new"})], {(1, "ann", "x"), (2, None, "x"), (3, "new", "x")}),
+        ([_change(3, 2, "delete", node_id=1)], {(2, None, "x"), (3, "new", "x")}),
+        ([_change(4, 3, "create", node_id=1, props={"name": "eve"})], {(1, "eve", "x"), (2, None, "x"), (3, "new", "x")}),
+    ]
+    for news, want in steps:
+        spark.createDataFrame([{**dict.fromkeys(changes.FEED_SCHEMA.names), **c} for c in news], changes.FEED_SCHEMA).write.mode("append").parquet(inbox)
+        changes.sync_change_log(changes.read_stream(spark, inbox, changes.FEED_SCHEMA), wh, "changes", f"{wh.root}/_stream")
+        for _ in range(2):
+            got = changes.refresh_export(wh, "changes", nodes, rels)
+            assert sorted(map(str, (tuple(r)[:3] for r in got.collect()))) == sorted(map(str, want))
+
+
 def test_rows_that_name_nodes_by_their_ids_are_merged_after_one_shuffle(spark):
     named = {"P": ["ann", "bob"], "F": ["x", "y"]}
     g = Graph({label: spark.createDataFrame([(n, n) for n in names], f"{ID} string, name string") for label, names in named.items()})
