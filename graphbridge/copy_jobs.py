@@ -78,9 +78,9 @@ def describe_exported_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- versions of an export
 def graph_after_feed(spark: SparkSession, sf_dir: str) -> Graph:
     """The movie graph with the whole change feed applied; relationships without both ends are gone."""
-    _, log = jobs._change_log(spark, sf_dir)
-    nodes = feed_sync.current_nodes(log, jobs.base_nodes(spark, sf_dir))
-    acted = feed_sync.present_rels(nodes, feed_sync.current_rels(log, jobs.base_acted_in(spark, sf_dir)))
+    wh, log = jobs._change_log(spark, sf_dir)
+    nodes, acted = feed_sync.store_current(log, jobs.base_nodes(spark, sf_dir), jobs.base_acted_in(spark, sf_dir), wh, "changes")
+    acted = feed_sync.present_rels(nodes, acted)
     directed = feed_sync.present_rels(nodes, movie_table(spark, sf_dir, "directed_rels"))
     ends = {"rel_id": ID, "person_id": SRC, "movie_id": DST}
     labels = {label: nodes.where(F.col("label") == label).select(F.col("node_id").alias(ID), *own) for label, own in feed_sync.NODE_LABELS.items()}
