@@ -93,7 +93,7 @@ def diff_export_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     graph_io.export_graph(graph_after_feed(spark, sf_dir), MOVIE_MAPPING, wh, EXPORT_NS)
     parts = []
     for table, keys in KEYS.items():
-        found = verify.compare_keys(wh.table(EXPORT_NS, table, 1), wh.table(EXPORT_NS, table, 2), keys).where("change <> 'unchanged'")
+        found = verify.compare_keys(wh.table(EXPORT_NS, table, 1), wh.table(EXPORT_NS, table, 2), keys, keys[-1]).where("change <> 'unchanged'")
         person, movie = (F.col(k) if k else F.lit(None).cast("string") for k in {"person": ("name", None), "movie": (None, "title")}.get(table, keys))
         parts.append(found.select(F.lit(table).alias("table_name"), person.alias("person"), movie.alias("movie"), "change"))
     return _stack(parts)

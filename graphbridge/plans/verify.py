@@ -36,15 +36,19 @@ def diff_rows(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Data
     return counted.where(F.col("left_count") != F.col("right_count"))
 
 
-def compare_keys(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+def compare_keys(old: DataFrame, new: DataFrame, keys: Sequence[str], together: str | None = None) -> DataFrame:
     """What became of each key between two versions of a table: `keys` and `change`.
 
     `change` is `added`, `removed`, `changed` or `unchanged`. All rows of a key compare whole, with
     their number: nulls equal nulls, lists by elements and order. Null is a key like any
-    other. Rows are counted before they are compared, so a key with very many rows is never gathered.
+    other. Rows are counted before they are compared, so a key with very many rows is never held in memory.
+
+    Every row is shuffled once. `together` names the key column whose equal values meet in one task, where no value
+    has a large part of the rows. It saves most where the versions are stored in its order: equal neighbours compress well.
     """
     sides = old.withColumn("_old", F.lit(1)).withColumn("_new", F.lit(0)).unionByName(
         new.select(*old.columns).withColumn("_old", F.lit(0)).withColumn("_new", F.lit(1)))
+    sides = sides.repartition(*([together] if together else keys))  # both aggregates below find their rows in place
     rows = sides.groupBy(*old.columns).agg(F.sum("_old").alias("_old"), F.sum("_new").alias("_new"))
     each = rows.groupBy(*keys).agg(
         F.sum("_old").alias("_old"), F.sum("_new").alias("_new"), F.max(F.col("_old") != F.col("_new")).alias("_differs"))

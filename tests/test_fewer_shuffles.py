@@ -26,6 +26,17 @@ def _nodes(spark):
     return spark.createDataFrame(rows, NODE_TYPES)
 
 
+def test_versions_are_compared_after_one_shuffle(spark):
+    columns = "person string, movie string, roles array<string>"
+    old = spark.createDataFrame([("a", "x", ["r"]), ("a", "x", ["r"]), ("b", None, None), (None, None, []), ("c", "y", ["r"])], columns)
+    new = spark.createDataFrame([("a", "x", ["r"]), ("b", None, None), (None, None, None), ("d", "y", ["r"])], columns)
+    want = {("a", "x"): "changed", ("b", None): "unchanged", (None, None): "changed", ("c", "y"): "removed", ("d", "y"): "added"}
+    for together in (None, "movie"):
+        found = verify.compare_keys(old, new, ["person", "movie"], together)
+        assert _exchanges(found) == 1
+        assert {(r["person"], r["movie"]): r["change"] for r in found.collect()} == want
+
+
 def test_relationships_without_both_ends_go_without_shuffling_the_others(spark):
     rels = spark.createDataFrame([(1, 1, 11, ["r"]), (2, 2, 11, None), (3, 3, 11, []), (4, 1, 12, []), (5, None, 11, []), (6, 11, 1, []), (7, 1, None, [])], REL_TYPES)
     found = changes.present_rels(_nodes(spark), rels)
