@@ -112,7 +112,7 @@ def refresh_copy(tables: Mapping[str, DataFrame], copy: Warehouse) -> DataFrame:
     for element, old, new, keys in compared:
         counted = {name: F.count_if(F.col("change") == change) for name, change in
                    {"added": "added", "removed": "removed", "updated": "changed", "unchanged": "unchanged"}.items()}
-        found = verify.compare_keys(old, new, keys)
+        found = verify.compare_keys(old, new, keys, keys[-1])
         parts.append(found.agg(*[c.alias(n) for n, c in counted.items()]).select(F.lit(element).alias("element"), *counted))
     return _stack(parts)
 
@@ -194,7 +194,7 @@ def prove_copy(clean_graph: Graph, copy: Graph) -> DataFrame:
     """Per exported table how far `copy` (under RT labels) equals a clean graph: `clean_n`, `copy_n`, `differing`, `matches`."""
     original, copied, parts = graph_io.export_frames(clean_graph, MOVIE_MAPPING), graph_io.export_frames(copy, RT_MAPPING), []
     for table, keys in KEYS.items():
-        found = verify.compare_keys(original[table], copied[table], keys)
+        found = verify.compare_keys(original[table], copied[table], keys, keys[-1])
         counted = found.agg(F.count_if(F.col("change") != "added").alias("clean_n"), F.count_if(F.col("change") != "removed").alias("copy_n"),
                             F.count_if(F.col("change").isin("removed", "changed")).alias("differing"))
         matches = (F.col("clean_n") == F.col("copy_n")) & (F.col("differing") == 0)
