@@ -99,7 +99,7 @@ def _ids_are_keys(nodes: DataFrame, pairs: list[tuple[str, str]]) -> bool:
 
 
 def resolve_endpoints(
-    g: Graph, df: DataFrame, source: str, source_keys, target: str, target_keys
+    g: Graph, df: DataFrame, source: str, source_keys, target: str, target_keys, by_target: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Find each edge row's existing endpoint nodes by key; create none.
 
@@ -108,11 +108,15 @@ def resolve_endpoints(
     `rejected` holds each row that matches no pair, once, with `reason`
     `source`, `target` or `both`. A null key part never matches.
     Where ids are keys, the rows hold them already, so only the keys that no node has are looked up.
+    With `by_target`, the resolved rows of a target meet in one task there too, as they do after a join. Merging them
+    then sorts even parts of the rows; else it would first sort all that a task reads, and well-compressed files hold very many.
     """
     src_pairs, dst_pairs = parse_key_spec(source_keys), parse_key_spec(target_keys)
     if _ids_are_keys(g.node(source), src_pairs) and _ids_are_keys(g.node(target), dst_pairs):
         flagged, s_bad, d_bad = _flag_unknown(g, df, source, source_keys, target, target_keys)
-        found = flagged.where(~(s_bad | d_bad)).select(*df.columns, F.col(src_pairs[0][0]).alias(SRC), F.col(dst_pairs[0][0]).alias(DST))
+        found = flagged.where(~(s_bad | d_bad))
+        found = found.repartition(dst_pairs[0][0]) if by_target else found
+        found = found.select(*df.columns, F.col(src_pairs[0][0]).alias(SRC), F.col(dst_pairs[0][0]).alias(DST))
         return found, _with_reason(df, flagged, s_bad, d_bad)
     src = _key_match(g.node(source), src_pairs, SRC)
     dst = _key_match(g.node(target), dst_pairs, DST)

@@ -150,7 +150,7 @@ def import_graph(
     if "edges" in phases:
         for spec in mapping.edges:
             rows = tables[spec.table]
-            resolved, bad = resolve_endpoints(g, rows, spec.source, spec.source_keys, spec.target, spec.target_keys)
+            resolved, bad = resolve_endpoints(g, rows, spec.source, spec.source_keys, spec.target, spec.target_keys, by_target=True)
             order = [c for c in order_by if c in rows.columns]
             found_by = [c for c, _ in parse_key_spec(spec.target_keys)]
             g = upsert_edges(g, spec.kind, resolved, order_by=order, properties=list(spec.properties), target_keys=found_by)

@@ -62,3 +62,15 @@ def test_resolved_rows_are_merged_where_the_last_join_left_them(spark):
     shape = [F.col(SRC), F.col(DST), F.col("role")]
     assert {tuple(r) for r in plain.select(*shape).collect()} == {tuple(r) for r in near.select(*shape).collect()} == want
     assert _plan(near)[1].count("Exchange") < _plan(plain)[1].count("Exchange")
+
+
+def test_rows_that_hold_their_ends_are_dealt_by_target_before_they_are_merged(spark):
+    nodes = {label: spark.createDataFrame([(n, n) for n in names], f"{ID} string, name string") for label, names in {"P": "ab", "F": "xy"}.items()}
+    rows = spark.createDataFrame([("a", "x", "old"), ("a", "x", "new"), ("b", "x", None), ("b", "y", "new"), ("c", "y", "new")], "person string, film string, role string")
+    resolved, _ = mutate.resolve_endpoints(Graph(nodes, {}), rows, "P", "person:name", "F", "film:name", by_target=True)
+    kind = EdgeKind("IN", "P", "F")
+    merged = mutate.upsert_edges(Graph(nodes, {}), kind, resolved, properties=["role"], target_keys=["film"]).edges[kind]
+    plan = _plan(merged)[1]
+    # Read from the bottom up: the rows are dealt first, and both steps of the aggregate follow without another shuffle.
+    assert plan.count("hashpartitioning") == 1 and plan.rindex("SortAggregate") < plan.index("hashpartitioning")
+    assert {(r[SRC], r[DST], r["role"]) for r in merged.collect()} == {("a", "x", "old"), ("b", "x", None), ("b", "y", "new")}
