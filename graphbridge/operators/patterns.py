@@ -68,9 +68,12 @@ def match_edges(
     property as `t_<name>`. `how="left"` keeps an edge whose endpoint node is
     missing, with nulls for its properties; `source_nodes` and `target_nodes`
     replace a side with a filtered node set.
+
+    A whole label of sources is looked up by a hash of its nodes, so edges pass through without being sorted. A
+    source with a large part of all edges then takes no more memory than any other.
     """
     edges = g.edge(type_, source, target)
-    src = _side(source_nodes if source_nodes is not None else g.node(source), "s_")
+    src = _side(source_nodes if source_nodes is not None else g.node(source).hint("shuffle_hash"), "s_")
     dst = _side(target_nodes if target_nodes is not None else g.node(target), "t_")
     joined = edges.join(src, edges[SRC] == src[f"s_{ID}"], how).join(dst, edges[DST] == dst[f"t_{ID}"], how)
     return joined.drop(f"s_{ID}", f"t_{ID}")

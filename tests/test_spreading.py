@@ -8,7 +8,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from graphbridge.model import DST, ID, SRC, EdgeKind, Graph
-from graphbridge.operators import analytics, mutate
+from graphbridge.operators import analytics, mutate, patterns
 from graphbridge.plans import verify
 
 
@@ -64,6 +64,17 @@ def test_resolved_rows_are_merged_where_the_last_join_left_them(spark):
     assert _plan(near)[1].count("Exchange") < _plan(plain)[1].count("Exchange")
 
 
+def test_a_source_with_many_edges_is_matched_without_sorting_them(spark):
+    g, kind = _people_and_films(spark)
+    edges = spark.createDataFrame([(1, 11)] * 50 + [(4, 12), (9, 13), (None, 13), (3, 99)], f"{SRC} bigint, {DST} bigint")
+    g = g.with_edges(kind, edges)
+    for how, want in (("inner", {("ann", "x"): 50, (None, "y"): 1}), ("left", {("ann", "x"): 50, (None, "y"): 3, ("bob", None): 1})):
+        found = patterns.match_edges(g, "P", "IN", "F", how)
+        assert Counter((r["s_name"], r["t_title"]) for r in found.collect()) == want
+        by_source = [line for line in _plan(found)[0].splitlines() if "Join [" in line and SRC in line]
+        assert len(by_source) == 1 and "ShuffledHashJoin" in by_source[0]
+
+
 def test_rows_that_hold_their_ends_are_dealt_by_target_before_they_are_merged(spark):
     nodes = {label: spark.createDataFrame([(n, n) for n in names], f"{ID} string, name string") for label, names in {"P": "ab", "F": "xy"}.items()}
     rows = spark.createDataFrame([("a", "x", "old"), ("a", "x", "new"), ("b", "x", None), ("b", "y", "new"), ("c", "y", "new")], "person string, film string, role string")
