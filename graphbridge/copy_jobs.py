Find what cleaning keeps and removes in one pass over the graph

Symptom: clean_round_trip shuffled about 25 times the size of its input.
Evidence: Relationships were joined to the nodes that take them over once for the clean graph and three more times for the list of removed elements. The proof also joined the copy's relationships to nodes whose keys they hold already as ids.
Fix: merge_shared_keys stores nodes with their heirs and relationships with their new ends, and reads both results from there. The proof takes the keys of a copy imported by key from its ids and looks up only ids without a node.
Effect: at 1 GB of input CPU 2660 -> 2104 s, shuffle 15.04 -> 10.72 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 3.77 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 537 -> 604 MB; at 6 GB of input CPU 10918 -> 8447 s, shuffle 102.11 -> 71.41 GB, spill 0.50 -> 0.00 GB, read 19.07 -> 20.86 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 2337 -> 1868 s, shuffle 12.58 -> 8.80 GB, spill 0.13 -> 0.00 GB, read 3.07 -> 3.37 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 1376 -> 1141 MB.

@@ -192,7 +192,7 @@ def export_movie_documents(spark: SparkSession, sf_dir: str, format: str = "json
 # ---------------------------------------------------------------- cleaning and repairing
 def prove_copy(clean_graph: Graph, copy: Graph) -> DataFrame:
     """Per exported table how far `copy` (under RT labels) equals a clean graph: `clean_n`, `copy_n`, `differing`, `matches`."""
-    original, copied, parts = graph_io.export_frames(clean_graph, MOVIE_MAPPING), graph_io.export_frames(copy, RT_MAPPING), []
+    original, copied, parts = graph_io.export_frames(clean_graph, MOVIE_MAPPING), graph_io.export_frames(copy, RT_MAPPING, keyed=True), []
     for table, keys in KEYS.items():
         found = verify.compare_keys(original[table], copied[table], keys, keys[-1])
         counted = found.agg(F.count_if(F.col("change") != "added").alias("clean_n"), F.count_if(F.col("change") != "removed").alias("copy_n"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from graphbridge.functions.rows import greatest_per_key
 from graphbridge.functions.text import name_normal_form
 from graphbridge.model import DST, ID, SRC, Graph
+from graphbridge.session import stored
 
 
 def merge_shared_keys(g: Graph, keys: Mapping[str, str]) -> tuple[Graph, DataFrame]:
@@ -20,6 +21,8 @@ def merge_shared_keys(g: Graph, keys: Mapping[str, str]) -> tuple[Graph, DataFra
     relationships of the others; then, of relationships of one type between two nodes, the one
     with the least id stays. The second result has a row for each node or relationship that is gone: `element` (label
     or type), `id`, `reason` (`null key`, `shared key`, `endpoint removed`, `parallel`) and `kept_id`, what it merged into.
+
+    Nodes with their heirs, and relationships with their new ends, are stored, since both results are read from them.
     """
     clean, gone, heirs = Graph({}, {}), [], {}
 
@@ -30,15 +33,16 @@ def merge_shared_keys(g: Graph, keys: Mapping[str, str]) -> tuple[Graph, DataFra
     for label, nodes in g.nodes.items():
         key = keys[label]
         first = nodes.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(ID).alias("_heir"))
-        named = nodes.join(first, key)
+        named = stored(nodes.join(first, key))
         heirs[label] = named.select(ID, "_heir")
         clean = clean.with_nodes(label, named.where(F.col(ID) == F.col("_heir")).select(*nodes.columns))
         note(nodes.where(F.col(key).isNull()), label, "null key")
         note(named.where(F.col(ID) != F.col("_heir")), label, "shared key", "_heir")
     for kind, edges in g.edges.items():
-        source = heirs[kind.source].select(F.col(ID).alias(SRC), F.col("_heir").alias("_s"))
-        target = heirs[kind.target].select(F.col(ID).alias(DST), F.col("_heir").alias("_t"))
-        moved = edges.join(source, SRC, "left").join(target, DST, "left")
+        # Heirs grow with the graph, so they are never broadcast, however small their files. Hashed sources leave the relationships unsorted.
+        source = heirs[kind.source].select(F.col(ID).alias(SRC), F.col("_heir").alias("_s")).hint("shuffle_hash")
+        target = heirs[kind.target].select(F.col(ID).alias(DST), F.col("_heir").alias("_t")).hint("merge")
+        moved = stored(edges.join(source, SRC, "left").join(target, DST, "left"))
         lost = F.col("_s").isNull() | F.col("_t").isNull()
         note(moved.where(lost), kind.type, "endpoint removed")
         moved = moved.where(~lost).drop(SRC, DST).withColumnsRenamed({"_s": SRC, "_t": DST}).withColumn("_first", -F.col(ID))

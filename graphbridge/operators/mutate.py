@@ -91,7 +91,7 @@ def _key_match(nodes: DataFrame, pairs: list[tuple[str, str]], id_name: str) ->
     return nodes.select(F.col(ID).alias(id_name), *[F.col(p).alias(f"_k_{c}") for c, p in pairs])
 
 
-def _ids_are_keys(nodes: DataFrame, pairs: list[tuple[str, str]]) -> bool:
+def ids_are_keys(nodes: DataFrame, pairs: list[tuple[str, str]]) -> bool:
     """Whether every node's id is its key, as in a label that was imported by key."""
     if len(pairs) != 1 or nodes.schema[ID].dataType != nodes.schema[pairs[0][1]].dataType:
         return False
@@ -112,7 +112,7 @@ def resolve_endpoints(
     then sorts even parts of the rows; else it would first sort all that a task reads, and well-compressed files hold very many.
     """
     src_pairs, dst_pairs = parse_key_spec(source_keys), parse_key_spec(target_keys)
-    if _ids_are_keys(g.node(source), src_pairs) and _ids_are_keys(g.node(target), dst_pairs):
+    if ids_are_keys(g.node(source), src_pairs) and ids_are_keys(g.node(target), dst_pairs):
         flagged, s_bad, d_bad = _flag_unknown(g, df, source, source_keys, target, target_keys)
         found = flagged.where(~(s_bad | d_bad))
         found = found.repartition(dst_pairs[0][0]) if by_target else found

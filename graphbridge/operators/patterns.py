@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphbridge.model import DST, ID, SRC, Graph
+from graphbridge.operators.mutate import ids_are_keys, unknown_keys
 
 
 def node_scan(g: Graph, label: str) -> DataFrame:
@@ -60,6 +61,7 @@ def match_edges(
     how: str = "inner",
     source_nodes: DataFrame | None = None,
     target_nodes: DataFrame | None = None,
+    only: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Match `(s:source)-[e:type]->(t:target)`, one row per edge.
 
@@ -71,8 +73,16 @@ def match_edges(
 
     A whole label of sources is looked up by a hash of its nodes, so edges pass through without being sorted. A
     source with a large part of all edges then takes no more memory than any other.
+
+    With `only`, a source and a target property, a left match may leave out the other properties of the nodes. In a graph
+    imported by these keys the edges hold them as ids already, so only the ids that no node has are looked up.
     """
     edges = g.edge(type_, source, target)
+    if only and how == "left" and all(ids_are_keys(g.node(label), [(ID, key)]) for label, key in zip((source, target), only)):
+        for end, label, name in ((SRC, source, f"s_{only[0]}"), (DST, target, f"t_{only[1]}")):
+            absent = unknown_keys(edges, [(end, ID)], g.node(label)).withColumn("_absent", F.lit(True))
+            edges = edges.join(absent, end, "left").withColumn(name, F.when(F.col("_absent").isNull(), F.col(end))).drop("_absent")
+        return edges
     src = _side(source_nodes if source_nodes is not None else g.node(source).hint("shuffle_hash"), "s_")
     dst = _side(target_nodes if target_nodes is not None else g.node(target), "t_")
     joined = edges.join(src, edges[SRC] == src[f"s_{ID}"], how).join(dst, edges[DST] == dst[f"t_{ID}"], how)

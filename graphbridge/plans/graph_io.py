@@ -27,21 +27,24 @@ def node_table_rows(g: Graph, spec: NodeTable) -> DataFrame:
     return project_properties(g, spec.label, spec.columns)
 
 
-def edge_table_rows(g: Graph, spec: EdgeTable) -> DataFrame:
+def edge_table_rows(g: Graph, spec: EdgeTable, keyed: bool = False) -> DataFrame:
     """One row per edge: endpoint keys under their column names, then the properties.
 
-    Every edge gives a row: an endpoint node that is missing gives null keys.
+    Every edge gives a row: an endpoint node that is missing gives null keys. `keyed` tells that `g` was imported by
+    these keys, so that its edges hold them already.
     """
-    m = match_edges(g, spec.source, spec.type, spec.target, how="left")
-    src = [F.col(f"s_{p}").alias(c) for c, p in parse_key_spec(spec.source_keys)]
-    dst = [F.col(f"t_{p}").alias(c) for c, p in parse_key_spec(spec.target_keys)]
+    sources, targets = parse_key_spec(spec.source_keys), parse_key_spec(spec.target_keys)
+    only = (sources[0][1], targets[0][1]) if keyed and len(sources) == len(targets) == 1 else None
+    m = match_edges(g, spec.source, spec.type, spec.target, how="left", only=only)
+    src = [F.col(f"s_{p}").alias(c) for c, p in sources]
+    dst = [F.col(f"t_{p}").alias(c) for c, p in targets]
     return m.select(*src, *dst, *spec.properties)
 
 
-def export_frames(g: Graph, mapping: Mapping) -> dict[str, DataFrame]:
-    """The flattened table of every mapped label and relationship type, by table name."""
+def export_frames(g: Graph, mapping: Mapping, keyed: bool = False) -> dict[str, DataFrame]:
+    """The flattened table of every mapped label and relationship type, by table name; `keyed` as in `edge_table_rows`."""
     frames = {n.table: node_table_rows(g, n) for n in mapping.nodes}
-    frames.update({e.table: edge_table_rows(g, e) for e in mapping.edges})
+    frames.update({e.table: edge_table_rows(g, e, keyed) for e in mapping.edges})
     return frames
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the package is tuned for; every one is a public Spark option.
 RECOMMENDED_CONF = {
@@ -43,3 +43,10 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, prefix: str) -> str:
     """A new, unused folder under the shared root."""
     return f"{shared_root(spark)}/{prefix}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """The rows of `df`, written once under the shared root, for results that are used in several ways."""
+    path = fresh_path(df.sparkSession, "stored")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from graphbridge.model import DST, ID, SRC, EdgeKind, Graph
-from graphbridge.operators import mutate
+from graphbridge.operators import clean, mutate, patterns
 from graphbridge.plans import verify
 from graphbridge.session import fresh_path
 from graphbridge.sources.warehouse import Warehouse
@@ -82,3 +83,33 @@ def test_rows_that_name_nodes_by_their_ids_are_merged_after_one_shuffle(spark):
     other = g.with_nodes("P", spark.createDataFrame([("1", "ann"), ("2", "ann")], f"{ID} string, name string"))
     resolved, _ = mutate.resolve_endpoints(other, rows, "P", "person:name", "F", "film:name")
     assert sorted(r[SRC] for r in resolved.collect()) == ["1", "1", "2", "2"]
+
+
+def test_a_cleaned_graph_is_read_from_what_was_found_once(spark):
+    """Repeated ids, null names and ends that no node has are cleaned as any others; names are made up."""
+    persons = spark.createDataFrame([(1, "ann"), (2, "ann"), (3, None), (4, "bob"), (4, "bob")], f"{ID} bigint, name string")
+    films = spark.createDataFrame([(11, "x"), (12, "x")], f"{ID} bigint, name string")
+    rows = [(21, 1, 11, "a"), (22, 2, 12, "b"), (23, 3, 11, "c"), (24, 9, 11, "d"), (25, None, 11, "e"), (26, 4, 12, "f"), (27, 1, 11, None), (21, 2, 11, "z")]
+    kind = EdgeKind("IN", "P", "F")
+    g = Graph({"P": persons, "F": films}, {kind: spark.createDataFrame(rows, f"{ID} bigint, {SRC} bigint, {DST} bigint, role string")})
+    cleaned, removed = clean.merge_shared_keys(g, {"P": "name", "F": "name"})
+    assert {tuple(r) for r in cleaned.edges[kind].select(ID, SRC, DST, "role").collect()} == {(21, 1, 11, "z"), (26, 4, 11, "f")}
+    assert sorted(r[ID] for r in cleaned.node("P").collect()) == [1, 4, 4]
+    gone = [("F", 12, "shared key", 11), ("P", 2, "shared key", 1), ("P", 3, "null key", None), ("IN", 22, "parallel", 21), ("IN", 27, "parallel", 21)]
+    gone += [("IN", n, "endpoint removed", None) for n in (23, 24, 25)]
+    assert sorted(map(str, removed.select("element", "id", "reason", "kept_id").collect())) == sorted(str(Row(element=e, id=i, reason=r, kept_id=k)) for e, i, r, k in gone)
+    # No node is looked up again: one shuffle finds the relationships that stay, none the nodes.
+    assert _exchanges(cleaned.edges[kind]) == 1 and _exchanges(cleaned.node("P")) == 0
+
+
+def test_ends_of_keyed_relationships_are_taken_from_their_ids(spark):
+    nodes = {label: spark.createDataFrame([(n, n) for n in names], f"{ID} string, name string") for label, names in {"P": "ab", "F": "xy"}.items()}
+    rows = spark.createDataFrame([("a", "x"), ("a", "x"), ("b", "y"), ("c", "y"), (None, "x"), ("a", None), ("a", "z")], f"{SRC} string, {DST} string")
+    g = Graph(nodes, {EdgeKind("IN", "P", "F"): rows})
+    plain, near = (patterns.match_edges(g, "P", "IN", "F", "left", only=only) for only in (None, ("name", "name")))
+    ends = [sorted(map(str, m.select("s_name", "t_name").collect())) for m in (plain, near)]
+    assert ends[0] == ends[1] and len(ends[0]) == 7
+    assert "hashpartitioning" not in near._jdf.queryExecution().executedPlan().toString()
+    # A node whose name isn't its id is still looked up.
+    renamed = g.with_nodes("P", spark.createDataFrame([("a", "ann")], f"{ID} string, name string"))
+    assert {r["s_name"] for r in patterns.match_edges(renamed, "P", "IN", "F", "left", only=("name", "name")).collect()} == {"ann", None}
