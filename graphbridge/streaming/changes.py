Export relationships again only when a name in them changed

Symptom: sync_export_from_changes shuffled about 12 times the size of its input.
Evidence: A refresh rewrote the rows of every relationship whose person or movie was named by a change, though most changes touch only properties that the acted_in table doesn't hold. These rows were joined, written and matched with the earlier ones for nothing.
Fix: refresh_export compares the exported names of the nodes with those at the last refresh and rewrites only rows whose person or movie was added, removed or renamed, besides relationships that changed themselves.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1463 -> 1146 s, shuffle 9.38 -> 8.16 GB, spill 0.04 -> 0.00 GB, read 2.32 -> 2.22 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 789 -> 437 MB; at 6 GB of input CPU 5513 -> 3828 s, shuffle 57.28 -> 49.51 GB, spill 0.26 -> 0.03 GB, read 14.23 -> 13.62 GB, longest task 42 -> 15 s, peak JVM execution memory of a task 1409 -> 1409 MB; with hot keys, at 1 GB of input CPU 1404 -> 795 s, shuffle 9.07 -> 7.78 GB, spill 0.22 -> 0.00 GB, read 2.25 -> 2.15 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 1019 -> 839 MB.

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from graphbridge.operators.mutate import unknown_keys
+from graphbridge.plans.verify import compare_keys
+from graphbridge.session import stored as stored_rows
 from graphbridge.sources.movies import SCHEMAS
 from graphbridge.sources.warehouse import Warehouse
 from graphbridge.streaming.epochs import EPOCH, EpochLog, take_in
@@ -209,7 +211,8 @@ def refresh_export(wh: Warehouse, namespace: str, base_nodes: DataFrame, base_re
 
     The export holds one folder of rows for each refresh. A refresh looks only at changes taken in since
     the last one: it finds the relationships they name, and those whose person or movie they
-    name, and writes these rows anew, with `present` false for those that are gone. The latest row of
+    add, remove or rename, and writes these rows anew, with `present` false for those that are gone. A node's other
+    properties aren't exported, so changing them alone leaves its rows as they are. The latest row of
     a relationship counts. A refresh that stopped midway is repeated whole.
     """
     log, stored = _log(wh, namespace), EpochLog(wh.spark, f"{wh.root}/{namespace}/acted_in_export")
@@ -222,8 +225,11 @@ def refresh_export(wh: Warehouse, namespace: str, base_nodes: DataFrame, base_re
         news = log.read(after=done).select("change_id").distinct()
         # Every copy counts here: one that no longer decides may have named another node.
         named = log.read().join(news, "change_id", "left_semi").select("copy.*")
-        nodes = _node_changes(named).select("node_id").distinct()
         current, rels = store_current(change_log(wh, namespace), base_nodes, base_rels, wh, namespace)
+        before = current_nodes(_merged(log.read().where(F.col(EPOCH) <= done)), base_nodes)  # as the last refresh saw them
+        exported = ["node_id", "label", "name", "title"]
+        renamed = compare_keys(before.select(*exported), current.select(*exported), ["node_id"]).where("change <> 'unchanged'")
+        nodes = stored_rows(renamed.select("node_id")).hint("shuffle_hash")  # they grow with the feed, so they are never broadcast
         touched = _rel_changes(named, "ACTED_IN").select("rel_id")
         for end in ("person_id", "movie_id"):
             touched = touched.unionByName(rels.join(nodes.withColumnRenamed("node_id", end), end, "left_semi").select("rel_id"))

@@ -69,6 +69,26 @@ def test_export_follows_the_feed_over_several_refreshes(spark):
             assert sorted(map(str, (tuple(r)[:3] for r in got.collect()))) == sorted(map(str, want))
 
 
+def test_only_rows_whose_names_changed_are_exported_again(spark):
+    """Names are made up. Person 1 comes twice, and a change that keeps its name leaves it once."""
+    wh, inbox = Warehouse(spark, fresh_path(spark, "renames")), fresh_path(spark, "inbox")
+    people = [(n, "Person", name, None, None, None, None) for n, name in ((1, "ann"), (1, "ann"), (2, "bob"), (3, "cy"), (4, None))]
+    nodes = spark.createDataFrame([*people, (11, "Movie", None, None, "x", None, None)], NODE_TYPES)
+    rels = spark.createDataFrame([(n, n, 11, None) for n in (1, 2, 3, 4)], REL_TYPES)
+    steps = [
+        ([_change(1, 1, "update", node_id=2, props={"name": "bob", "born": 1970}), _change(2, 1, "update", node_id=3, props={"name": "di"})],
+         {3}, ["ann", "ann", "bob", "di", None]),
+        ([_change(3, 2, "update", node_id=1, props={"name": "ann"}), _change(4, 2, "update", node_id=3, props={"name": "di", "born": 1980}),
+          _change(5, 2, "update", node_id=4, props={"born": 1990})], {1}, ["ann", "bob", "di", None]),
+    ]
+    for epoch, (news, written, want) in enumerate(steps):
+        spark.createDataFrame([{**dict.fromkeys(changes.FEED_SCHEMA.names), **c} for c in news], changes.FEED_SCHEMA).write.mode("append").parquet(inbox)
+        changes.sync_change_log(changes.read_stream(spark, inbox, changes.FEED_SCHEMA), wh, "changes", f"{wh.root}/_stream")
+        got = changes.refresh_export(wh, "changes", nodes, rels)
+        assert sorted((r["person"] for r in got.collect()), key=str) == sorted(want, key=str)
+        assert {r["rel_id"] for r in spark.read.parquet(f"{wh.root}/changes/acted_in_export/epoch={epoch}").collect()} == written
+
+
 def test_rows_that_name_nodes_by_their_ids_are_merged_after_one_shuffle(spark):
     named = {"P": ["ann", "bob"], "F": ["x", "y"]}
     g = Graph({label: spark.createDataFrame([(n, n) for n in names], f"{ID} string, name string") for label, names in named.items()})
